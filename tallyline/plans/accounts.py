@@ -90,8 +90,13 @@ def latest_account_survivors(spark: SparkSession, base_dir: str, rules: Rules =
         "duplicate_keep_flag", "duplicate_exclude_flag", "manual_override")
 
 
-def snapshot_survivors(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    df = _survivor_input(snapshots(spark, base_dir), overrides(spark, base_dir), rules)
+def snapshot_survivors(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                       snapshot_date=None) -> DataFrame:
+    """Survivor rule within each (snapshot date, normalised name); optionally one date only."""
+    snaps = snapshots(spark, base_dir)
+    if snapshot_date is not None:
+        snaps = snaps.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+    df = _survivor_input(snaps, overrides(spark, base_dir), rules)
     return resolve_survivors(df, ["snapshot_date", "company_name_norm"], rules).select(
         "snapshot_date", "company_code", "company_name_norm", "group_size", "paid_count", "keep_rank",
         "duplicate_keep_flag", "duplicate_exclude_flag")
