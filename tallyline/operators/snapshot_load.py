@@ -165,4 +165,6 @@ def load_snapshots(
     except Exception as exc:
         runlog.append(spark, log_path, [runlog.entry(end, job_name, table_path, "FAIL", 0, 0, 0, str(exc)[:1000])])
         raise
+    if not path_exists(spark, table_path):
+        return conformed.where(F.lit(False)).select(*SNAPSHOT_COLUMNS)
     return spark.read.parquet(table_path).select(*SNAPSHOT_COLUMNS)

@@ -32,7 +32,7 @@ def merge_extracts(stored: DataFrame | None, extracts: DataFrame, key: str, colu
         return fresh.withColumn("_action", F.lit("insert"))
     neg_day = -_day_number(F.col(extract_col))
     newest = extracts.where(F.col(key).isNotNull() & F.col(version).isNotNull()).groupBy(key).agg(
-        F.max(F.struct(F.col(version).alias("_v"), neg_day.alias("_d"), *[F.col(c) for c in columns])).alias("_n"))
+        F.max(F.struct(F.col(version).alias("__version"), neg_day.alias("__extract"), *[F.col(c) for c in columns])).alias("_n"))
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in columns]).withColumn("_stored", F.lit(True))
     batch_keys = fresh.select(F.col(key).alias("_k"))
     joined = batch_keys.join(s, F.col("_k") == F.col(f"s_{key}"), "left") \
@@ -40,7 +40,7 @@ def merge_extracts(stored: DataFrame | None, extracts: DataFrame, key: str, colu
         .join(newest.withColumnRenamed(key, "_nk"), F.col("_k") == F.col("_nk"), "left")
     action = (
         F.when(F.col("_stored").isNull(), "insert")
-        .when(F.coalesce(F.col("_n._v") > F.col(f"s_{version}"), F.lit(False)), "update")
+        .when(F.coalesce(F.col("_n.__version") > F.col(f"s_{version}"), F.lit(False)), "update")
         .otherwise("keep")
     )
     return joined.select(

@@ -35,11 +35,12 @@ def newest_versions(extracts: DataFrame, key: str, columns: list[str], version:
     rows = extracts.where(F.col(key).isNotNull())
     neg_day = -_day_number(F.col(extract_col))
     agg = rows.groupBy(key).agg(
-        F.min(F.struct(F.col(extract_col).alias("d"), F.col(version).isNull().alias("v_null"))).alias("_first"),
-        F.max(F.struct(neg_day.alias("d"), *values)).alias("_first_row"),
-        F.max(F.when(F.col(version).isNotNull(), F.struct(F.col(version).alias("v"), neg_day.alias("d"), *values))).alias("_newest"),
+        F.min(F.struct(F.col(extract_col).alias("__extract"), F.col(version).isNull().alias("__no_version"))).alias("_first"),
+        F.max(F.struct(neg_day.alias("__extract"), *values)).alias("_first_row"),
+        F.max(F.when(F.col(version).isNotNull(),
+                     F.struct(F.col(version).alias("__version"), neg_day.alias("__extract"), *values))).alias("_newest"),
     )
-    first_only = F.col("_first.v_null")
+    first_only = F.col("_first.__no_version")
     return agg.select(*[
         F.when(first_only, F.col(f"_first_row.{c}")).otherwise(F.col(f"_newest.{c}")).alias(c) for c in columns
     ])
@@ -48,7 +49,7 @@ def newest_versions(extracts: DataFrame, key: str, columns: list[str], version:
 def reduce_batch(batch: DataFrame, key: str, columns: list[str], version: str = "updated_at") -> DataFrame:
     """One row per key of one extract: greatest version (NULL lowest), then greatest values."""
     rows = batch.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(F.max(F.struct(F.col(version).alias("_v"), *[F.col(c) for c in columns])).alias("_r"))
+    agg = rows.groupBy(key).agg(F.max(F.struct(F.col(version).alias("__version"), *[F.col(c) for c in columns])).alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
@@ -78,7 +79,7 @@ def merge_newer(stored: DataFrame, batch: DataFrame, key: str, columns: list[str
 def first_seen(extracts: DataFrame, key: str, columns: list[str], extract_col: str = "dt") -> DataFrame:
     """Append-only load: each key keeps the values of the earliest extract that carried it."""
     rows = extracts.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(F.min(F.struct(F.col(extract_col).alias("_d"), *[F.col(c) for c in columns])).alias("_r"))
+    agg = rows.groupBy(key).agg(F.min(F.struct(F.col(extract_col).alias("__extract"), *[F.col(c) for c in columns])).alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
