@@ -64,8 +64,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull())
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")) \
         .distinct().checkpoint(eager=True)
-    converged = False
-    for _ in range(max_rounds):
+    converged = e.limit(1).count() == 0
+    for _ in range(0 if converged else max_rounds):
         # Large star: every neighbour above u is re-attached to the smallest node around u.
         both = _both_ways(e)
         m = both.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
@@ -78,7 +78,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             m2.select("u", F.col("_m").alias("v")))
         nxt = small.where(F.col("u") != F.col("v")).select(
             F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             converged = True

@@ -24,6 +24,13 @@ def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_table(read_table(spark, base_dir, "account_snapshots"))
 
 
+def snapshot_date_range(spark: SparkSession, base_dir: str):
+    """First and last snapshot date of the feed; reads only two columns of the landing data."""
+    landing = read_table(spark, base_dir, "account_snapshots").where(F.col("company_code").isNotNull())
+    row = landing.agg(F.min(F.col("snapshot_date").cast("date")), F.max(F.col("snapshot_date").cast("date"))).first()
+    return row[0], row[1]
+
+
 def overrides(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "account_overrides")
 

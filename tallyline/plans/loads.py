@@ -64,6 +64,19 @@ def snapshot_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_snapshots(spark, landing, table, log, hi, hi, "snapshot_daily_load")
 
 
+def snapshot_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run log of loading the whole feed, then replaying its last upload date: the replay must
+    report 0 inserted and every row updated, and dates without an upload report EMPTY."""
+    landing = table_path(base_dir, "account_snapshots")
+    lo, hi = dt_range(read_table(spark, base_dir, "account_snapshots"))
+    root = fresh_path(spark, "snapshot_audit")
+    table, log = f"{root}/snapshots", f"{root}/run_log"
+    load_snapshots(spark, landing, table, log, lo, hi, "snapshot_backfill")
+    load_snapshots(spark, landing, table, log, hi, hi, "snapshot_replay")
+    return runlog.read(spark, log).select("job_name", "target_date", "status", "inserted_rows", "updated_rows",
+                                          "rejected_rows")
+
+
 def _partition_expr(spec):
     if spec is None:
         return None

@@ -17,21 +17,13 @@ from tallyline.config import DEFAULT_RULES, Rules
 from tallyline.functions.dates import week_start_thursday
 from tallyline.operators import accounts as acc
 from tallyline.operators import identity as ident
-from tallyline.plans.accounts import company_key_rows, overrides, snapshot_survivors, snapshots
+from tallyline.plans.accounts import company_key_rows, overrides, snapshot_date_range, snapshot_survivors, snapshots
 from tallyline.sources.tables import read_table
 from tallyline.sources.writers import write_report_csv
 
 POLICY_VERSION = "v4"
 
 
-def latest_snapshot_date(snaps: DataFrame) -> date:
-    return snaps.agg(F.max("snapshot_date")).first()[0]
-
-
-def first_snapshot_date(snaps: DataFrame) -> date:
-    return snaps.agg(F.min("snapshot_date")).first()[0]
-
-
 def admin_export_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return ident.clean_admin_export(read_table(spark, base_dir, "admin_export"))
 
@@ -40,7 +32,7 @@ def population(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEF
     """Non-test accounts on snapshot date ``snap`` (default the latest) with a signup date,
     carrying plan and identity columns."""
     snaps = snapshots(spark, base_dir)
-    snap = snap or latest_snapshot_date(snaps)
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
     rows = snaps.where(F.col("snapshot_date") == F.lit(snap).cast("date")).where(F.col("signup_date").isNotNull())
     rows = acc.with_test_flag(acc.with_identity(acc.with_plan(rows), rules), overrides(spark, base_dir), rules)
     return rows.where(~F.col("is_test_account"))
@@ -93,8 +85,7 @@ def report_week(snap: date, week=None) -> date:
 
 def weekly_signup_report(spark: SparkSession, base_dir: str, week=None, snap=None,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    snaps = snapshots(spark, base_dir)
-    snap = snap or latest_snapshot_date(snaps)
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
     _, _, kinds = classified_v4(spark, base_dir, snap, rules)
     device = admin_export_clean(spark, base_dir).select("company_code", "device_type")
@@ -131,8 +122,7 @@ def publish_weekly_report(report: DataFrame, path: str, snap: date, week: date)
 
 def weekly_signup_list(spark: SparkSession, base_dir: str, week=None, snap=None,
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    snaps = snapshots(spark, base_dir)
-    snap = snap or latest_snapshot_date(snaps)
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
     pop, prior, kinds = classified_v4(spark, base_dir, snap, rules)
     siblings = prior.groupBy("company_code").agg(
@@ -171,7 +161,7 @@ def prior_account_detail(spark: SparkSession, base_dir: str, snap=None, rules: R
 
 def signup_classify_v3(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     keyed = company_key_rows(spark, base_dir, rules)
-    snap = snap or latest_snapshot_date(snapshots(spark, base_dir))
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
     keyed = keyed.where((F.col("snapshot_date") == F.lit(snap).cast("date")) & F.col("signup_date").isNotNull())
     if rules.manual_test_codes:
         keyed = keyed.where(~F.col("company_code").isin(*rules.manual_test_codes))
@@ -193,7 +183,7 @@ def signup_trend(spark: SparkSession, base_dir: str, snap=None, rules: Rules = D
 def company_key_comparison(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     from tallyline.operators.survivors import resolve_keyed
 
-    snap = snap or latest_snapshot_date(snapshots(spark, base_dir))
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
     day = F.lit(snap).cast("date")
     keyed = resolve_keyed(company_key_rows(spark, base_dir, rules).where(F.col("snapshot_date") == day), rules)
     by_name = snapshot_survivors(spark, base_dir, rules, snapshot_date=snap).select(

@@ -45,6 +45,9 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     (``col=value``) that lose all rows and must be cleared explicitly, since a dynamic
     overwrite with no rows for a partition leaves it untouched.
     """
+    if not path_exists(spark, path):
+        df.repartition(*partition_by).write.partitionBy(*partition_by).parquet(path)
+        return
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.parquet(staging)
