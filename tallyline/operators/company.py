@@ -150,7 +150,8 @@ def trailing_activity(facts: DataFrame, days: int = 28) -> DataFrame:
 
 def app_logins_by_company(app_logins: DataFrame, users: DataFrame) -> DataFrame:
     """App logins with the company of their user, through ``user_uid``."""
-    owners = users.where(F.col("user_uid").isNotNull()).select("user_uid", "company_seq", "role_seq").distinct()
+    owners = users.where(F.col("user_uid").isNotNull() & F.col("company_seq").isNotNull()) \
+        .select("user_uid", "company_seq").distinct()
     return app_logins.join(owners, "user_uid")
 
 
