@@ -220,7 +220,9 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
     start = F.lit(first_day).cast("date")
 
     def daily(df: DataFrame, day: str, **aggs) -> DataFrame:
-        return df.where(F.col("company_seq").isNotNull()).withColumn("_day", F.greatest(F.col(day), start)) \
+        # Events without a date are not "on or before" any date, so they never count.
+        return df.where(F.col("company_seq").isNotNull() & F.col(day).isNotNull()) \
+            .withColumn("_day", F.greatest(F.col(day), start)) \
             .groupBy("company_seq", "_day").agg(*[v.alias(k) for k, v in aggs.items()])
 
     trips = daily(facts.where(F.col("is_countable")), "trip_date",
