@@ -54,6 +54,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         .where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex (edges stored smaller
+    first): no vertex is the larger end of two edges, or both a larger and a smaller end. Such a
+    graph is a fixed point of both star operations, so the rounds have converged."""
+    roles = edges.select(F.col("u").alias("n"), F.lit(1).alias("small"), F.lit(0).alias("big")).unionByName(
+        edges.select(F.col("v").alias("n"), F.lit(0).alias("small"), F.lit(1).alias("big")))
+    bad = roles.groupBy("n").agg(F.sum("small").alias("s"), F.sum("big").alias("b")) \
+        .where((F.col("b") > 1) | ((F.col("b") >= 1) & (F.col("s") >= 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component id (the smallest vertex) of every vertex; ``edges`` has columns ``u``, ``v``.
 
@@ -64,7 +75,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull())
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")) \
         .distinct().checkpoint(eager=True)
-    converged = e.limit(1).count() == 0
+    converged = _is_star_forest(e)
     for _ in range(0 if converged else max_rounds):
         # Large star: every neighbour above u is re-attached to the smallest node around u.
         both = _both_ways(e)
@@ -76,18 +87,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         m2 = low.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
         small = low.join(m2, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).unionByName(
             m2.select("u", F.col("_m").alias("v")))
-        nxt = small.where(F.col("u") != F.col("v")).select(
+        e = small.where(F.col("u") != F.col("v")).select(
             F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             converged = True
             break
     if not converged:
         raise RuntimeError(f"account linking did not converge within {max_rounds} rounds")
-    parent = _both_ways(e).groupBy("u").agg(F.min("v").alias("_p"))
-    return vertices.join(parent, vertices["company_code"] == parent["u"], "left").select(
-        "company_code", F.least(F.col("company_code"), F.coalesce(F.col("_p"), F.col("company_code"))).alias("component_id"))
+    # In a star forest each leaf has exactly one edge, to its component's smallest vertex.
+    parent = e.select(F.col("v").alias("_leaf"), F.col("u").alias("_root"))
+    return vertices.join(parent, vertices["company_code"] == parent["_leaf"], "left").select(
+        "company_code", F.coalesce(F.col("_root"), F.col("company_code")).alias("component_id"))
 
 
 def link_accounts(population: DataFrame, export: DataFrame, decisions: DataFrame) -> DataFrame:

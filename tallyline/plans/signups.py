@@ -17,6 +17,7 @@ from tallyline.config import DEFAULT_RULES, Rules
 from tallyline.functions.dates import week_start_thursday
 from tallyline.operators import accounts as acc
 from tallyline.operators import identity as ident
+from tallyline.session import work_root
 from tallyline.plans.accounts import company_key_rows, overrides, snapshot_date_range, snapshot_survivors, snapshots
 from tallyline.sources.tables import read_table
 from tallyline.sources.writers import write_report_csv
@@ -35,7 +36,10 @@ def population(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEF
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     rows = snaps.where(F.col("snapshot_date") == F.lit(snap).cast("date")).where(F.col("signup_date").isNotNull())
     rows = acc.with_test_flag(acc.with_identity(acc.with_plan(rows), rules), overrides(spark, base_dir), rules)
-    return rows.where(~F.col("is_test_account"))
+    # One row per account, read by the linking rounds, the sibling lookup and the classifier:
+    # materialised once in the shared checkpoint folder instead of recomputed by each.
+    work_root(spark)
+    return rows.where(~F.col("is_test_account")).drop("_name_nfkc").checkpoint(eager=True)
 
 
 def _components(spark: SparkSession, base_dir: str, pop: DataFrame) -> DataFrame:
