@@ -150,3 +150,95 @@ SELECT s.d AS snapshot_date, s.company_seq, s.plan_level, s.enabled_state, s.is_
   ap.app_login_count, py.payment_count_total, py.payment_amount_total, py.first_payment_date, py.last_payment_date
 FROM spine s JOIN t USING (company_seq, d) JOIN a USING (company_seq, d) JOIN ap USING (company_seq, d)
   JOIN py USING (company_seq, d)"""
+
+
+def _stage_inputs_cte() -> str:
+    from tallyline.plans.accounts_sql import nfkc
+
+    test = (f"(coalesce(contains(regexp_replace(lower(coalesce({nfkc('c.company_name')}, '')), '\\s', '', 'g') || ' ' || "
+            f"lower(coalesce(c.company_code, '')), '테스트'), false) OR "
+            f"coalesce(nullif(regexp_replace(c.company_number, '[^0-9]', '', 'g'), '') = '0000000000', false))")
+    return f"""{STAGE_CTE},
+ucount AS (
+  SELECT company_seq, count(*) AS user_count_total, count(*) FILTER (WHERE enabled_state = 'Y') AS active_count,
+    count(*) FILTER (WHERE role_seq IS DISTINCT FROM 0 AND enabled_state = 'Y') AS member_active_count
+  FROM musers WHERE company_seq IS NOT NULL GROUP BY company_seq
+),
+trips_by_actor AS (
+  SELECT company_seq, count(*) FILTER (WHERE actor = 'admin') AS admin_trip_count,
+    count(*) FILTER (WHERE actor = 'member') AS member_trip_count
+  FROM facts WHERE is_countable AND company_seq IS NOT NULL GROUP BY company_seq
+),
+active_members AS (
+  SELECT m.company_seq, count(*) AS n FROM (SELECT DISTINCT company_seq, user_uid FROM members WHERE user_uid IS NOT NULL) m
+  JOIN (SELECT DISTINCT company_seq, user_uid FROM facts WHERE is_countable AND actor = 'member') t USING (company_seq, user_uid)
+  GROUP BY m.company_seq
+),
+s AS (
+  SELECT st.*, coalesce(c.is_withdrawn, false) AS is_withdrawn, lic.license_count,
+    CASE WHEN lic.license_count <> 0 THEN coalesce(u.active_count, 0) / lic.license_count END AS license_fill_rate,
+    coalesce(u.user_count_total, 0) AS user_count_total,
+    coalesce(ta.admin_trip_count, 0) AS admin_trip_count, coalesce(ta.member_trip_count, 0) AS member_trip_count,
+    ms.first_payment AS first_payment_date, coalesce(ta.member_trip_count, 0) > 0 AS has_expanded,
+    CASE WHEN u.member_active_count > 0 THEN coalesce(am.n, 0) / u.member_active_count END AS member_activation_rate,
+    ms.admin_login, ms.admin_trip, ms.member_invite, ms.member_login, ms.member_trip, ms.signup_day
+  FROM stage st JOIN mcompanies c USING (company_seq) JOIN ms USING (company_seq)
+  LEFT JOIN lic USING (company_seq) LEFT JOIN ucount u USING (company_seq)
+  LEFT JOIN trips_by_actor ta USING (company_seq) LEFT JOIN active_members am USING (company_seq)
+  WHERE NOT {test}
+)"""
+
+
+STAGE_DISTRIBUTION_SQL = f"""WITH {_stage_inputs_cte()}
+SELECT is_single_seat, stage, count(*) AS companies, count(*) FILTER (WHERE NOT is_withdrawn) AS alive,
+  count(*) FILTER (WHERE first_payment_date IS NOT NULL) AS ever_paid,
+  round(avg(CAST((SELECT max(trip_date) FROM ttrips) - greatest(admin_login, admin_trip, member_invite, member_login,
+        member_trip, first_payment_date, signup_day) AS DOUBLE)), 0) AS avg_days_stuck,
+  round(avg(license_count), 1) AS avg_license
+FROM s GROUP BY 1, 2"""
+
+EXPANSION_RETENTION_SQL = f"""WITH {_stage_inputs_cte()}
+SELECT is_single_seat, has_expanded, count(*) AS companies, count(*) FILTER (WHERE is_withdrawn) AS withdrawn,
+  round(100.0 * count(*) FILTER (WHERE is_withdrawn) / count(*), 1) AS withdrawn_pct,
+  count(*) FILTER (WHERE first_payment_date IS NOT NULL) AS ever_paid, round(avg(license_count), 1) AS avg_license,
+  round(avg(member_activation_rate) * 100, 1) AS avg_member_activation_pct
+FROM s GROUP BY 1, 2"""
+
+EXPANSION_PAYMENT_ORDER_SQL = f"""WITH {_stage_inputs_cte()}
+SELECT expanded_before_payment, count(*) AS companies, count(*) FILTER (WHERE is_withdrawn) AS withdrawn,
+  round(avg(days_to_first_payment), 0) AS avg_days_to_payment, round(avg(days_to_member_trip), 0) AS avg_days_to_member_trip
+FROM s WHERE first_payment_date IS NOT NULL GROUP BY 1"""
+
+SEAT_MATRIX_SQL = f"""WITH {_stage_inputs_cte()}
+SELECT CASE WHEN license_count IS NULL THEN 'NULL' WHEN license_count <= 1 THEN '1' WHEN license_count <= 3 THEN '2-3'
+            WHEN license_count <= 10 THEN '4-10' ELSE '11+' END AS license_bucket,
+  CASE WHEN user_count_total = 0 THEN '0' WHEN user_count_total = 1 THEN '1' WHEN user_count_total <= 3 THEN '2-3'
+       ELSE '4+' END AS user_bucket,
+  count(*) AS companies, count(*) FILTER (WHERE is_withdrawn) AS withdrawn, count(*) FILTER (WHERE has_expanded) AS expanded,
+  count(*) FILTER (WHERE first_payment_date IS NOT NULL) AS ever_paid, round(avg(admin_trip_count), 0) AS avg_admin_trips,
+  round(avg(member_trip_count), 0) AS avg_member_trips
+FROM s GROUP BY 1, 2"""
+
+SEAT_SEGMENTS_SQL = f"""WITH {_stage_inputs_cte()}
+SELECT CASE WHEN is_single_seat THEN 'single_seat' WHEN expansion_stalled THEN 'stalled' WHEN has_expanded THEN 'expanded'
+            ELSE 'other' END AS segment,
+  count(*) AS companies, count(*) FILTER (WHERE is_withdrawn) AS withdrawn,
+  round(100.0 * count(*) FILTER (WHERE is_withdrawn) / count(*), 1) AS withdrawn_pct,
+  round(avg(license_count), 1) AS avg_license, round(avg(license_fill_rate) * 100, 1) AS avg_fill_pct
+FROM s GROUP BY 1"""
+
+AHA_THRESHOLD_SQL = f"""WITH {_stage_inputs_cte()},
+r AS (
+  SELECT company_seq, trip_date, row_number() OVER (PARTITION BY company_seq ORDER BY trip_date, start_time NULLS FIRST, trip_id) AS k
+  FROM facts WHERE is_countable AND company_seq IS NOT NULL AND trip_date >= DATE '2016-01-01'
+),
+lags AS (
+  SELECT s.is_withdrawn, n.n, CAST(r.trip_date - s.signup_day AS INTEGER) AS d
+  FROM s CROSS JOIN (VALUES (1), (3), (5), (10)) n(n) LEFT JOIN r ON r.company_seq = s.company_seq AND r.k = n.n
+)
+SELECT CAST(n AS INTEGER) AS n, count(*) FILTER (WHERE NOT is_withdrawn) AS alive, count(*) FILTER (WHERE is_withdrawn) AS churned,
+  CASE WHEN count(*) FILTER (WHERE NOT is_withdrawn) > 0 THEN round(100.0 * count(*) FILTER (WHERE NOT is_withdrawn AND d <= 30)
+       / count(*) FILTER (WHERE NOT is_withdrawn), 1) END AS alive_within_30d_pct,
+  CASE WHEN count(*) FILTER (WHERE is_withdrawn) > 0 THEN round(100.0 * count(*) FILTER (WHERE is_withdrawn AND d <= 30)
+       / count(*) FILTER (WHERE is_withdrawn), 1) END AS churned_within_30d_pct
+FROM lags GROUP BY n"""
