@@ -65,9 +65,10 @@ def prior_account_state(spark: SparkSession, base_dir: str, snap=None, rules: Ru
     return _prior(spark, base_dir, population(spark, base_dir, snap, rules)).drop("_t_signup")
 
 
-def classified_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES, floor_date=None):
+def classified_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES, floor_date=None,
+                  pop: DataFrame | None = None):
     """(population, prior state, v4 classification) for one snapshot date."""
-    pop = population(spark, base_dir, snap, rules)
+    pop = pop if pop is not None else population(spark, base_dir, snap, rules)
     prior = _prior(spark, base_dir, pop, floor_date)
     return pop, prior, ident.classify_v4(pop, prior, rules.returning_gap_days)
 

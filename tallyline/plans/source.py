@@ -122,14 +122,22 @@ def company_adoption_stage(spark: SparkSession, base_dir: str, rules: Rules = DE
 
 def stage_inputs(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adoption stage per non-test company with withdrawal, licences, trips by actor and
-    member activation, the shared input of the adoption checks."""
-    stage = adoption_stage_rows(spark, base_dir, rules)
-    milestones = _milestones(spark, base_dir)
-    master = co.company_master(company_version_merge(spark, base_dir), rules)
+    member activation, the shared input of the adoption checks.
+
+    Each merged table is built once and passed down, so every sub-plan shares the same scans
+    and exchanges.
+    """
+    companies = company_version_merge(spark, base_dir)
     users = user_version_merge(spark, base_dir)
-    summary = co.user_summary(company_version_merge(spark, base_dir), users, payment_version_merge(spark, base_dir),
-                              F.lit(_latest_created(users)).cast("timestamp_ntz"), rules)
+    payments = payment_version_merge(spark, base_dir)
     facts = trip_facts(spark, base_dir)
+    milestones = co.adoption_milestones(companies, facts, users, admin_login_version_merge(spark, base_dir),
+                                        app_login_append(spark, base_dir), co.payment_ledger(payments))
+    licence = co.latest_complete_payment(payments)
+    stage = co.adoption_stage(milestones, co.nth_trip_dates(facts, scan_start=rules.scan_start), licence)
+    master = co.company_master(companies, rules)
+    # Only counts that do not depend on a cut-off date are read here, so none is needed.
+    summary = co.user_summary(companies, users, payments, F.lit(None).cast("timestamp_ntz"), rules)
     members = users.where(~co.is_admin_role(F.col("role_seq")) & F.col("user_uid").isNotNull()) \
         .select("company_seq", "user_uid").distinct()
     trip_uids = facts.where(F.col("is_countable") & (F.col("actor") == "member")) \
