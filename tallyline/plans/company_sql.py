@@ -41,8 +41,7 @@ logins AS (
 
 COMPANY_LOGIN_SUMMARY_SQL = f"WITH {LOGIN_CTE}\nSELECT * FROM logins"
 
-USER_SUMMARY_CTE = f"""{COMPANIES_CTE}, {USERS_CTE}, {PAYMENTS_CTE},
-uasof AS (SELECT max(created_at) AS t FROM musers),
+USER_SUMMARY_TAIL = """uasof AS (SELECT max(created_at) AS t FROM musers),
 lic AS (
   SELECT company_seq, license_count FROM mpayments WHERE state = 'Complete' AND company_seq IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY company_seq ORDER BY created_at DESC NULLS LAST, payment_id DESC) = 1
@@ -70,6 +69,7 @@ usum AS (
     CASE WHEN coalesce(admin_count, 0) <> 0 THEN (user_count_total - admin_count) / admin_count END AS members_per_admin
   FROM (SELECT DISTINCT company_seq FROM mcompanies) c LEFT JOIN u USING (company_seq) LEFT JOIN lic USING (company_seq)
 )"""
+USER_SUMMARY_CTE = f"{COMPANIES_CTE}, {USERS_CTE}, {PAYMENTS_CTE}, {USER_SUMMARY_TAIL}"
 
 COMPANY_USER_SUMMARY_SQL = f"WITH {USER_SUMMARY_CTE}\nSELECT * FROM usum"
 
@@ -242,3 +242,26 @@ SELECT CAST(n AS INTEGER) AS n, count(*) FILTER (WHERE NOT is_withdrawn) AS aliv
   CASE WHEN count(*) FILTER (WHERE is_withdrawn) > 0 THEN round(100.0 * count(*) FILTER (WHERE is_withdrawn AND d <= 30)
        / count(*) FILTER (WHERE is_withdrawn), 1) END AS churned_within_30d_pct
 FROM lags GROUP BY n"""
+
+
+ACTIVITY_BY_STATE_SQL = f"""WITH {LOGIN_CTE}, {PAYMENTS_CTE}, {USER_SUMMARY_TAIL}
+SELECT c.enabled_state, count(*) AS companies, count(*) FILTER (WHERE coalesce(us.active_count, 0) = 0) AS no_active_user,
+  count(*) FILTER (WHERE l.admin_success_count = 0 AND l.app_login_count = 0) AS never_logged_in,
+  round(avg(l.days_since_last_login), 0) AS avg_days_since_login
+FROM mcompanies c LEFT JOIN logins l USING (company_seq) LEFT JOIN usum us USING (company_seq)
+GROUP BY c.enabled_state"""
+
+
+def user_count_reconcile_sql() -> str:
+    from tallyline.plans.accounts_sql import LATEST_CTE, SNAP_CTE
+
+    return f"""WITH {USER_SUMMARY_CTE}, {SNAP_CTE}, {LATEST_CTE}
+SELECT c.company_code, us.user_count_total, us.active_count, us.pending_count, us.withdrawn_count,
+  l.user_count AS snapshot_user_count, us.user_count_total - l.user_count AS diff_total,
+  us.active_count - l.user_count AS diff_active
+FROM usum us JOIN mcompanies c USING (company_seq) JOIN latest l ON l.company_code = c.company_code
+WHERE us.user_count_total <> l.user_count
+ORDER BY abs(us.active_count - l.user_count) DESC, c.company_code LIMIT 50"""
+
+
+USER_COUNT_RECONCILE_SQL = user_count_reconcile_sql()

@@ -130,3 +130,65 @@ v3b AS (
 )
 SELECT coalesce(a.company_code, b.company_code) AS company_code, a.kind AS kind_v3, b.kind AS kind_v4
 FROM v3b a FULL JOIN v4 b USING (company_code) WHERE a.kind IS DISTINCT FROM b.kind"""
+
+
+WEEK_CTE = """wk AS (SELECT CAST(s - CAST((dayofweek(s) + 3) % 7 AS INTEGER) AS DATE) AS w
+                 FROM (SELECT max(snapshot_date) AS s FROM snap))"""
+
+_METRICS = [
+    ("new", "kind = 'new'"), ("new_pc", "kind = 'new' AND dev = 'PC'"), ("new_mobile", "kind = 'new' AND dev = 'mobile'"),
+    ("new_aos", "kind = 'new' AND dev = 'AOS'"), ("new_ios", "kind = 'new' AND dev = 'iOS'"),
+    ("new_web", "kind = 'new' AND dev IN ('PC', 'mobile')"), ("new_app", "kind = 'new' AND dev IN ('AOS', 'iOS')"),
+    ("new_unknown", "kind = 'new' AND dev = 'unknown'"), ("returning", "kind = 'returning'"), ("duplicate", "kind = 'duplicate'"),
+]
+
+WEEKLY_SIGNUP_REPORT_SQL = f"""WITH RECURSIVE {_v4_cte()}, {WEEK_CTE},
+k AS (SELECT v4.*, coalesce(e.device_type, 'unknown') AS dev,
+        signup_date BETWEEN (SELECT w FROM wk) AND (SELECT w FROM wk) + 6 AS this_wk,
+        signup_date BETWEEN (SELECT w FROM wk) - 7 AND (SELECT w FROM wk) - 1 AS last_wk
+      FROM v4 LEFT JOIN export e USING (company_code))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, count(*) FILTER (WHERE {c} AND this_wk) AS this_week, "
+    f"count(*) FILTER (WHERE {c} AND last_wk) AS last_week, "
+    f"count(*) FILTER (WHERE {c} AND this_wk) - count(*) FILTER (WHERE {c} AND last_wk) AS change FROM k"
+    for m, c in _METRICS)
+
+WEEKLY_SIGNUP_LIST_SQL = f"""WITH RECURSIVE {_v4_cte()}, {WEEK_CTE},
+sib AS (SELECT company_code, string_agg(prior_code, ' ' ORDER BY prior_signup_at DESC, prior_code) AS codes
+        FROM prior GROUP BY company_code)
+SELECT v.company_code, p.company_name, v.signup_date, v.kind, coalesce(sib.codes, '') AS sibling_codes, p.vehicle_count,
+  p.plan_detail, CASE WHEN e.device_type IN ('AOS', 'iOS') THEN 'app' WHEN e.device_type IN ('PC', 'mobile') THEN 'web'
+                      ELSE 'unknown' END AS origin
+FROM v4 v JOIN pop p USING (company_code) LEFT JOIN sib USING (company_code) LEFT JOIN export e USING (company_code)
+WHERE v.signup_date BETWEEN (SELECT w FROM wk) AND (SELECT w FROM wk) + 6"""
+
+
+def _company_key_comparison_sql() -> str:
+    from tallyline.plans.accounts_sql import name_norm, survivors
+
+    return f"""WITH {SNAP_CTE}, {PLAN_CTE}, {company_key_rows_cte()},
+day AS (SELECT max(snapshot_date) AS d FROM snap),
+k AS (
+  SELECT *, CASE WHEN company_key IS NULL OR n = 1 THEN false WHEN paid >= 2 THEN false
+       WHEN paid = 1 THEN NOT (is_paid OR coalesce(trip_count_recent_2w >= 14, false)) ELSE keep_rank > 1 END AS by_key
+  FROM (SELECT *, count(*) OVER w AS n, sum(CAST(is_paid AS BIGINT)) OVER w AS paid,
+          row_number() OVER (PARTITION BY coalesce(company_key, '#' || company_code) ORDER BY vehicle_count DESC NULLS LAST,
+            trip_count_total DESC NULLS LAST, total_distance DESC NULLS LAST, user_count DESC NULLS LAST, company_code) AS keep_rank
+        FROM keyed WHERE snapshot_date = (SELECT d FROM day) WINDOW w AS (PARTITION BY coalesce(company_key, '#' || company_code)))
+),
+named AS (SELECT p.*, {name_norm('p.company_name')} AS company_name_norm, o.override AS manual_override
+          FROM planned p LEFT JOIN account_overrides o USING (company_code) WHERE p.snapshot_date = (SELECT d FROM day)),
+byname AS ({survivors('named', 'company_name_norm')}),
+j AS (SELECT k.company_code, k.nm, k.num, k.by_key, coalesce(NOT b.duplicate_keep_flag, false) AS by_name
+      FROM k LEFT JOIN byname b USING (company_code))
+SELECT (SELECT d FROM day) AS snapshot_date,
+  (SELECT count(*) FROM (SELECT nm FROM j WHERE nm IS NOT NULL AND num IS NOT NULL GROUP BY nm HAVING count(DISTINCT num) >= 2))
+    AS same_name_diff_number,
+  (SELECT count(*) FROM (SELECT num FROM j WHERE nm IS NOT NULL AND num IS NOT NULL GROUP BY num HAVING count(DISTINCT nm) >= 2))
+    AS same_number_diff_name,
+  count(*) FILTER (WHERE by_name) AS excluded_by_name, count(*) FILTER (WHERE by_key) AS excluded_by_key,
+  count(*) FILTER (WHERE by_name AND NOT by_key) AS revived, count(*) FILTER (WHERE by_key AND NOT by_name) AS newly_excluded
+FROM j"""
+
+
+COMPANY_KEY_COMPARISON_SQL = _company_key_comparison_sql()
