@@ -150,15 +150,18 @@ def review_candidates(population: DataFrame, components: DataFrame, export: Data
 
 
 def prior_account_state(population: DataFrame, components: DataFrame, history: DataFrame,
-                        floor_date=None) -> DataFrame:
+                        floor_date=None, targets: DataFrame | None = None) -> DataFrame:
     """Each signup's strictly earlier same-company accounts, as they stood the day before it.
 
     ``history`` is the snapshot table with ``plan_detail``; the lookup is an equi-join on
     (account, date), exactly that day. ``floor_date`` clamps the lookup day from below.
+    ``targets`` (codes) restricts the signups looked up, e.g. to a report's weeks, so the pair
+    join grows with the period's signups rather than with every account.
     """
     acc = population.select("company_code", "signup_date").join(
         components.select("company_code", "component_id"), "company_code")
-    tgt = acc.select(F.col("company_code"), F.col("component_id"), F.col("signup_date").alias("_t_signup"))
+    tgt = acc if targets is None else acc.join(targets.select("company_code"), "company_code", "left_semi")
+    tgt = tgt.select(F.col("company_code"), F.col("component_id"), F.col("signup_date").alias("_t_signup"))
     sib = acc.select(F.col("company_code").alias("prior_code"), F.col("component_id"),
                      F.col("signup_date").alias("prior_signup_at"))
     pairs = tgt.join(sib, "component_id").where(F.col("prior_signup_at") < F.col("_t_signup"))

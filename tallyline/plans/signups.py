@@ -56,9 +56,10 @@ def review_candidates(spark: SparkSession, base_dir: str, snap=None, rules: Rule
                                    read_table(spark, base_dir, "match_decisions"))
 
 
-def _prior(spark: SparkSession, base_dir: str, pop: DataFrame, floor_date=None) -> DataFrame:
+def _prior(spark: SparkSession, base_dir: str, pop: DataFrame, floor_date=None,
+           targets: DataFrame | None = None) -> DataFrame:
     history = acc.with_plan(snapshots(spark, base_dir))
-    return ident.prior_account_state(pop, _components(spark, base_dir, pop), history, floor_date)
+    return ident.prior_account_state(pop, _components(spark, base_dir, pop), history, floor_date, targets)
 
 
 def prior_account_state(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -66,11 +67,21 @@ def prior_account_state(spark: SparkSession, base_dir: str, snap=None, rules: Ru
 
 
 def classified_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES, floor_date=None,
-                  pop: DataFrame | None = None):
-    """(population, prior state, v4 classification) for one snapshot date."""
+                  pop: DataFrame | None = None, signed_from=None, signed_to=None):
+    """(population, prior state, v4 classification) for one snapshot date.
+
+    With ``signed_from``/``signed_to`` only signups dated in that range are classified (their
+    earlier siblings still come from the whole population).
+    """
     pop = pop if pop is not None else population(spark, base_dir, snap, rules)
-    prior = _prior(spark, base_dir, pop, floor_date)
-    return pop, prior, ident.classify_v4(pop, prior, rules.returning_gap_days)
+    targets = pop
+    if signed_from is not None:
+        targets = targets.where(F.to_date("signup_date") >= F.lit(signed_from))
+    if signed_to is not None:
+        targets = targets.where(F.to_date("signup_date") <= F.lit(signed_to))
+    restricted = signed_from is not None or signed_to is not None
+    prior = _prior(spark, base_dir, pop, floor_date, targets if restricted else None)
+    return pop, prior, ident.classify_v4(targets, prior, rules.returning_gap_days)
 
 
 def signup_classify_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,7 +103,8 @@ def weekly_signup_report(spark: SparkSession, base_dir: str, week=None, snap=Non
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
-    _, _, kinds = classified_v4(spark, base_dir, snap, rules)
+    _, _, kinds = classified_v4(spark, base_dir, snap, rules, signed_from=start - timedelta(days=7),
+                                signed_to=start + timedelta(days=6))
     device = admin_export_clean(spark, base_dir).select("company_code", "device_type")
     df = kinds.join(device, "company_code", "left").withColumn(
         "device_type", F.coalesce(F.col("device_type"), F.lit("unknown")))
@@ -129,7 +141,8 @@ def weekly_signup_list(spark: SparkSession, base_dir: str, week=None, snap=None,
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
-    pop, prior, kinds = classified_v4(spark, base_dir, snap, rules)
+    pop, prior, kinds = classified_v4(spark, base_dir, snap, rules, signed_from=start,
+                                      signed_to=start + timedelta(days=6))
     siblings = prior.groupBy("company_code").agg(
         F.collect_list(F.struct(F.col("prior_signup_at"), F.col("prior_code"))).alias("_s"))
     # Newest sibling first; among equal signup times, codes ascend.
