@@ -188,3 +188,71 @@ SELECT weeks.week_start, weeks.week_start + 6 AS week_end, coalesce(new_companie
   (SELECT e FROM w0) - weeks.week_start < 21 AS immature
 FROM weeks LEFT JOIN newc USING (week_start) LEFT JOIN trc USING (week_start) LEFT JOIN pc USING (week_start)
   LEFT JOIN cv USING (week_start)""")
+
+WEEKLY_YTD_SQL = _override_sql(f"""
+, bounds AS (SELECT min(snapshot_date) AS f, max(snapshot_date) AS e FROM snap),
+yr AS (SELECT make_date(year(e), 1, 1) AS j, e, f FROM bounds),
+w0 AS (SELECT CAST(j + CAST((4 - dayofweek(j) + 7) % 7 AS INTEGER) AS DATE) AS w0, e,
+              CAST(f + CAST((4 - dayofweek(f) + 7) % 7 AS INTEGER) AS DATE) AS feed_start FROM yr),
+weeks AS (SELECT CAST(unnest(generate_series((SELECT w0 FROM w0), (SELECT e FROM w0), INTERVAL 7 DAY)) AS DATE) AS week_start),
+endv AS (SELECT company_code, coalesce(vehicle_count, 0) AS v FROM snap WHERE snapshot_date = (SELECT e FROM w0)),
+newc AS (
+  SELECT CAST(v4.signup_date - CAST((dayofweek(v4.signup_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,
+    count(*) AS new_companies, sum(coalesce(endv.v, 0)) AS new_vehicles
+  FROM v4 LEFT JOIN endv USING (company_code)
+  WHERE v4.kind = 'new' AND v4.signup_date BETWEEN (SELECT w0 FROM w0) AND (SELECT e FROM w0) GROUP BY 1
+),
+src90 AS (SELECT f.* FROM fpp f JOIN pop p USING (company_code) WHERE f.pay_date - CAST(p.signup_date AS DATE) + 1 <= 90),
+opp90 AS (
+  SELECT * FROM inf
+  UNION ALL
+  SELECT company_code, pay_date, vehicles, 'payments' FROM src90
+  WHERE CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) IN (SELECT w FROM covered)
+    AND company_code IN (SELECT company_code FROM pop) AND company_code NOT IN (SELECT company_code FROM inf)
+),
+dt_base AS (
+  SELECT company_code, snapshot_date, ({PLAN_DETAIL}) IN ('plus', 'premium') AS paid, coalesce(vehicle_count, 0) AS vehicles
+  FROM snap WHERE company_code NOT IN (SELECT company_code FROM tests)
+),
+dt_lag AS (
+  SELECT *, lag(snapshot_date) OVER w AS pd, lag(paid) OVER w AS pp, lag(vehicles) OVER w AS pv
+  FROM dt_base WINDOW w AS (PARTITION BY company_code ORDER BY snapshot_date)
+),
+dt_day AS (SELECT * FROM dt_lag WHERE pd = snapshot_date - 1),
+newpay AS (SELECT company_code, min(snapshot_date) AS pay_date, arg_min(vehicles, snapshot_date) AS vehicles
+           FROM dt_day WHERE NOT pp AND paid GROUP BY company_code),
+inf_all AS (
+  SELECT company_code, pay_date, vehicles FROM newpay
+  WHERE CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) NOT IN (SELECT w FROM covered)
+),
+opp_all AS (
+  SELECT * FROM inf_all
+  UNION ALL
+  SELECT company_code, pay_date, vehicles FROM fpp
+  WHERE CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) IN (SELECT w FROM covered)
+    AND company_code IN (SELECT company_code FROM pop) AND company_code NOT IN (SELECT company_code FROM inf_all)
+),
+moves AS (SELECT company_code, snapshot_date, vehicles - pv AS ch FROM dt_day WHERE pp AND paid AND vehicles <> pv),
+part AS (
+  SELECT company_code, min(snapshot_date) AS d FROM seq GROUP BY company_code
+  HAVING bool_or(rn = 1 AND paid AND instant_bank)
+),
+wk90 AS (SELECT CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,
+           count(*) AS c, sum(vehicles) AS v FROM opp90 GROUP BY 1),
+wkall AS (SELECT CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,
+            count(*) AS c, sum(vehicles) AS v FROM opp_all GROUP BY 1),
+wkpart AS (SELECT CAST(d - CAST((dayofweek(d) + 3) % 7 AS INTEGER) AS DATE) AS week_start, count(*) AS c FROM part GROUP BY 1),
+wkmove AS (SELECT CAST(snapshot_date - CAST((dayofweek(snapshot_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,
+             count(DISTINCT company_code) FILTER (WHERE ch > 0) AS ups, coalesce(sum(ch) FILTER (WHERE ch > 0), 0) AS added,
+             -coalesce(sum(ch) FILTER (WHERE ch < 0), 0) AS removed FROM moves GROUP BY 1)
+SELECT weeks.week_start, coalesce(newc.new_companies, 0) AS new_companies, coalesce(newc.new_vehicles, 0) AS new_vehicles,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wk90.c, 0) END AS paid90_companies,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wk90.v, 0) END AS paid90_vehicles,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkpart.c, 0) END AS partner_signups,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkall.c, 0) END AS paid_all_companies,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkall.v, 0) END AS paid_all_vehicles,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkmove.ups, 0) END AS upsell_accounts,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkmove.added, 0) END AS vehicles_added,
+  CASE WHEN weeks.week_start >= (SELECT feed_start FROM w0) THEN coalesce(wkmove.removed, 0) END AS vehicles_removed
+FROM weeks LEFT JOIN newc USING (week_start) LEFT JOIN wk90 USING (week_start) LEFT JOIN wkpart USING (week_start)
+  LEFT JOIN wkall USING (week_start) LEFT JOIN wkmove USING (week_start)""")
