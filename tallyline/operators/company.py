@@ -291,3 +291,82 @@ def adoption_stage(milestones: DataFrame, nth: DataFrame, licence: DataFrame) ->
         .when(F.col("member_trip").isNull(), F.lit(False))
         .otherwise(F.col("member_trip") < F.col("first_payment")).alias("expanded_before_payment"),
     )
+
+
+SCHEDULE_STATUS = {"R": "reserved", "Y": "success", "C": "cancel", "E": "fail"}
+
+
+def schedule_ledger(schedules: DataFrame) -> DataFrame:
+    """Pay-schedule rows in ledger form: always renewals, net amount only when successful,
+    dated by the scheduled pay date."""
+    status = F.lit("pending")
+    for code, name in reversed(list(SCHEDULE_STATUS.items())):
+        status = F.when(F.col("status") == code, name).otherwise(status)
+    return schedules.select(
+        F.col("schedule_id").alias("payment_id"), "company_seq", status.alias("result"),
+        F.lit("renewal").alias("attempt_type"),
+        F.when(F.col("status") == "Y", F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0)).alias("net_amount"),
+        plan_name(F.col("plan_level")).alias("plan_name"), "license_count",
+        F.to_date("pay_date").alias("event_date"),
+    )
+
+
+def payment_ledger_with_schedules(payments: DataFrame, schedules: DataFrame | None) -> DataFrame:
+    """The payment ledger, with scheduled renewals appended when a schedule extract exists."""
+    ledger = payment_ledger(payments)
+    if schedules is None:
+        return ledger
+    return ledger.unionByName(schedule_ledger(schedules).select(*ledger.columns))
+
+
+def payment_failures(schedules: DataFrame, top: int = 50) -> DataFrame:
+    """Most frequent error messages of failed scheduled payments."""
+    return schedules.where(F.col("status") == "E").groupBy("error_message").agg(
+        F.count(F.lit(1)).alias("row_cnt"), F.count_distinct("company_seq").alias("companies"),
+    ).orderBy(F.col("row_cnt").desc(), F.col("error_message").asc_nulls_last()).limit(top)
+
+
+def department_shape(departments: DataFrame) -> DataFrame:
+    """Department counts, roots, maximum depth and depth quartiles (one row)."""
+    q = F.percentile_approx(F.col("depth"), [0.25, 0.5, 0.75], 10000)
+    return departments.agg(
+        F.count(F.lit(1)).alias("departments"),
+        F.count_distinct("company_seq").alias("companies"),
+        F.count_if(F.col("parent_department_seq").isNull() | (F.col("parent_department_seq") == 0)).alias("roots"),
+        F.max("depth").alias("max_depth"),
+        q.alias("depth_quartiles"),
+    )
+
+
+def join_key_match(trips: DataFrame, purposes: DataFrame) -> DataFrame:
+    """Trip-weighted share of trips whose purpose code finds a purpose row under four candidate
+    keys: code alone, (company, code), and both again among live purposes only.
+
+    Trips are first counted per (company, code), so the join sees one row per pair.
+    """
+    counted = trips.where(F.col("purpose_code").isNotNull()).groupBy("company_seq", "purpose_code") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    live = purposes.where(F.coalesce(F.col("purpose_state"), F.lit("")) != "D")
+    keys = {
+        "code": (purposes.select("purpose_code").distinct(), ["purpose_code"]),
+        "company_code": (purposes.select("company_seq", "purpose_code").distinct(), ["company_seq", "purpose_code"]),
+        "live_code": (live.select("purpose_code").distinct(), ["purpose_code"]),
+        "live_company_code": (live.select("company_seq", "purpose_code").distinct(), ["company_seq", "purpose_code"]),
+    }
+    out = counted
+    for name, (side, cols) in keys.items():
+        out = out.join(side.withColumn(f"_{name}", F.lit(True)), cols, "left")
+    total = F.sum("_n")
+    return out.agg(
+        total.alias("trips_with_code"),
+        *[F.sum(F.when(F.col(f"_{name}"), F.col("_n")).otherwise(0)).alias(f"matched_{name}") for name in keys],
+    )
+
+
+def ambiguous_codes(purposes: DataFrame, top: int = 30, samples: int = 8) -> DataFrame:
+    """Purpose codes used with several names, with up to ``samples`` example names."""
+    per = purposes.where(F.col("purpose_code").isNotNull()).groupBy("purpose_code").agg(
+        F.count_distinct("purpose_name").alias("names"),
+        F.slice(F.sort_array(F.collect_set("purpose_name")), 1, samples).alias("sample_names"),
+    )
+    return per.where(F.col("names") > 1).orderBy(F.col("names").desc(), "purpose_code").limit(top)

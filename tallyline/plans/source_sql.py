@@ -186,3 +186,10 @@ FROM musers GROUP BY 1 ORDER BY users DESC, role LIMIT 30"""
 PURPOSE_USAGE_SQL = f"""WITH {TOMBSTONED_CTE}
 SELECT purpose_code, count(*) AS row_cnt, count(DISTINCT company_seq) AS companies
 FROM ttrips WHERE trip_date >= DATE '2016-01-01' GROUP BY 1 ORDER BY row_cnt DESC, purpose_code NULLS LAST LIMIT 40"""
+
+REFERER_EXPOSURE_SQL = f"""WITH {ADMIN_CTE}
+SELECT nullif(regexp_extract(referer, '^https?://([^/]+)', 1), '') AS host, count(*) AS row_cnt,
+  count(*) FILTER (WHERE regexp_matches(referer, '[?&]')) AS has_query_param,
+  count(*) FILTER (WHERE regexp_matches(referer, '@|token|email|passwd|pwd|key=')) AS looks_sensitive
+FROM madmin WHERE created_at >= TIMESTAMP '2016-01-01' AND referer IS NOT NULL
+GROUP BY 1 ORDER BY row_cnt DESC, host NULLS LAST LIMIT 30"""
