@@ -103,6 +103,16 @@ def company_master(companies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def with_pay_state(master: DataFrame, pay_state: DataFrame, as_of: Column) -> DataFrame:
+    """Adds the current contract from a pay-state extract: contract dates, days to contract end
+    at ``as_of``, auto-pay, and whether a trial was cancelled. One pay-state row per company."""
+    ps = pay_state.select(
+        "company_seq", "contract_begin_date", "contract_end_date", "is_auto_pay", "pay_method",
+        F.col("trial_cancel_date").isNotNull().alias("is_trial_cancelled"))
+    return master.join(ps, "company_seq", "left").withColumn(
+        "days_to_contract_end", F.datediff(F.col("contract_end_date"), F.to_date(as_of)))
+
+
 def nth_trip_dates(facts: DataFrame, ns=(1, 3, 5, 10), scan_start: date = DEFAULT_RULES.scan_start) -> DataFrame:
     """Date of each company's n-th countable trip.
 

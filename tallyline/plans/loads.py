@@ -151,7 +151,7 @@ def override_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return sync_overrides(spark, read_table(spark, base_dir, "account_overrides"), table)
 
 
-def _lenient_snapshot(landing: DataFrame) -> DataFrame:
+def coerce_lenient(landing: DataFrame) -> DataFrame:
     """Annual-load casts: values that do not cast become NULL; numeric flags are ``x = 1``."""
     from tallyline.functions.dates import parse_datetime
     from tallyline.schemas import SNAPSHOT_COUNTERS, SNAPSHOT_DATETIMES, SNAPSHOT_DISTANCES, SNAPSHOT_FLAGS
@@ -181,7 +181,7 @@ def _lenient_snapshot(landing: DataFrame) -> DataFrame:
 def annual_rows(landing: DataFrame, year: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per account that signed up in ``year`` (its latest row), with attribution,
     contract, usage and size fields; the annual load skips name normalisation."""
-    rows = _lenient_snapshot(landing).where(F.col("company_code").isNotNull() & F.col("snapshot_date").isNotNull())
+    rows = coerce_lenient(landing).where(F.col("company_code").isNotNull() & F.col("snapshot_date").isNotNull())
     latest = latest_per_account(rows).where(F.year("signup_date") == year)
     out = acc.with_size_segments(acc.with_usage(acc.with_plan(acc.with_attribution(latest, rules))))
     return out.withColumn("avg_distance_per_user", F.try_divide(F.col("total_distance").cast("double"), F.col("user_count"))) \
@@ -199,7 +199,7 @@ def annual_signup_load(spark: SparkSession, base_dir: str, year: int | None = No
     root = fresh_path(spark, f"annual_{year}")
     yearly = annual_rows(landing, year, rules)
     write_table(yearly, f"{root}/signups")
-    detail = _lenient_snapshot(landing).where(F.year("signup_date") == year)
+    detail = coerce_lenient(landing).where(F.year("signup_date") == year)
     write_table(detail, f"{root}/signup_detail", partition_by=["snapshot_date"])
     return spark.read.parquet(f"{root}/signups")
 

@@ -159,3 +159,17 @@ def test_components_match_closure_on_random_graphs(spark):
         e = spark.createDataFrame(edges, "u string, v string")
         got = {r.company_code: r.component_id for r in connected_components(v, e).collect()}
         assert got == _closure(nodes, edges)
+
+
+def test_company_day_partition_is_replaced(spark, data_dir):
+    """Writing one date twice leaves one copy, equal to that date's rows of the full table."""
+    from tallyline.plans.loads import company_daily_rows, write_company_day
+
+    root = fresh_path(spark, "test_company_day")
+    day = date(2024, 3, 1)
+    write_company_day(spark, data_dir, f"{root}/t", f"{root}/log", day)
+    write_company_day(spark, data_dir, f"{root}/t", f"{root}/log", day)
+    got = spark.read.parquet(f"{root}/t").drop("snapshot_date")
+    full = company_daily_rows(spark, data_dir).where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+    assert got.exceptAll(full.select(*got.columns)).count() == 0 and full.select(*got.columns).exceptAll(got).count() == 0
+    assert runlog.read(spark, f"{root}/log").count() == 2

@@ -97,3 +97,14 @@ def test_reconcile_reports_sides(spark):
     out = {r.k: (r.side, r.n_left, r.n_right) for r in reconcile_reports(left, right, ["k"]).collect()}
     assert out == {"b": ("changed", 2, 3), "d": ("right_only", None, 4)}
     assert reconcile_reports(left, left, ["k"]).where(F.col("side").isNotNull()).count() == 0
+
+
+def test_pay_state_branch(spark):
+    master = spark.createDataFrame([(1,), (2,)], "company_seq long")
+    ps = spark.createDataFrame([(1, date(2026, 1, 1), date(2026, 12, 31), True, "card", None),
+                                (2, date(2026, 1, 1), date(2026, 2, 1), False, "bank", date(2026, 1, 10))],
+                               "company_seq long, contract_begin_date date, contract_end_date date, is_auto_pay boolean, "
+                               "pay_method string, trial_cancel_date date")
+    out = {r.company_seq: (r.days_to_contract_end, r.is_trial_cancelled)
+           for r in co.with_pay_state(master, ps, F.lit(date(2026, 1, 31))).collect()}
+    assert out == {1: (334, False), 2: (1, True)}
