@@ -16,11 +16,19 @@ from tallyline.operators.history import account_milestones as milestones_of
 from tallyline.operators.history import latest_per_account, with_counter_delta
 from tallyline.operators.snapshot_load import snapshot_table
 from tallyline.operators.survivors import company_key, resolve_keyed, resolve_survivors
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, stored_table
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed snapshot table: every upload applied, latest upload per key wins."""
+    """The typed snapshot table: every upload applied, latest upload per key wins.
+
+    Read from the stored table when the session names one (``tallyline.table.snapshots``).
+    """
+    stored = stored_table(spark, "snapshots")
+    if stored is not None:
+        from tallyline.schemas import SNAPSHOT_COLUMNS
+
+        return stored.select(*SNAPSHOT_COLUMNS)
     return snapshot_table(read_table(spark, base_dir, "account_snapshots"))
 
 

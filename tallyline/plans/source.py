@@ -23,11 +23,23 @@ from tallyline.schemas import (
     USER_COLUMNS,
 )
 from tallyline.session import fresh_path
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, stored_table
+
+
+def _merged(spark: SparkSession, base_dir: str, name: str, key: str, columns, append_only: bool = False) -> DataFrame:
+    """A merged product-database table: the stored table when the session names one
+    (``tallyline.table.<name>``, written by the nightly merge), else merged from all extracts."""
+    stored = stored_table(spark, name)
+    if stored is not None:
+        return stored.select(*columns)
+    extracts = read_table(spark, base_dir, name)
+    if append_only:
+        return first_seen(extracts, key, list(columns))
+    return newest_versions(extracts, key, list(columns))
 
 
 def trip_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_versions(read_table(spark, base_dir, "trips"), "trip_id", list(TRIP_COLUMNS))
+    return _merged(spark, base_dir, "trips", "trip_id", TRIP_COLUMNS)
 
 
 def tombstone_apply(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,23 +47,23 @@ def tombstone_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def company_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_versions(read_table(spark, base_dir, "companies"), "company_seq", list(COMPANY_COLUMNS))
+    return _merged(spark, base_dir, "companies", "company_seq", COMPANY_COLUMNS)
 
 
 def user_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_versions(read_table(spark, base_dir, "company_users"), "user_id", list(USER_COLUMNS))
+    return _merged(spark, base_dir, "company_users", "user_id", USER_COLUMNS)
 
 
 def payment_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_versions(read_table(spark, base_dir, "payments"), "payment_id", list(PAYMENT_COLUMNS))
+    return _merged(spark, base_dir, "payments", "payment_id", PAYMENT_COLUMNS)
 
 
 def admin_login_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return newest_versions(read_table(spark, base_dir, "admin_logins"), "login_id", list(ADMIN_LOGIN_COLUMNS))
+    return _merged(spark, base_dir, "admin_logins", "login_id", ADMIN_LOGIN_COLUMNS)
 
 
 def app_login_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_seen(read_table(spark, base_dir, "app_logins"), "login_id", list(APP_LOGIN_COLUMNS))
+    return _merged(spark, base_dir, "app_logins", "login_id", APP_LOGIN_COLUMNS, append_only=True)
 
 
 def trip_facts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,3 +43,14 @@ def dt_range(df: DataFrame) -> tuple[date, date]:
     """First and last upload date of a landing dataset (a two-value aggregate)."""
     row = df.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     return row["lo"], row["hi"]
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """A table already written by the load jobs, when the session names its path in
+    ``tallyline.table.<name>`` (for example ``tallyline.table.snapshots``); else None.
+
+    Reports then read the stored table, with column and partition pruning, instead of
+    re-deriving it from the raw uploads or extracts.
+    """
+    path = spark.conf.get(f"tallyline.table.{name}", None)
+    return spark.read.parquet(path) if path else None

@@ -18,7 +18,7 @@ from tallyline.operators.table_merge import merge_extracts, upsert_table
 from tallyline.operators.version_merge import newest_versions
 from tallyline.plans.loads import sync_overrides
 from tallyline.session import fresh_path
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import dt_range, read_table
 
 
 def test_snapshot_load_twice_counts_and_keeps(spark, data_dir):
@@ -173,3 +173,26 @@ def test_company_day_partition_is_replaced(spark, data_dir):
     full = company_daily_rows(spark, data_dir).where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
     assert got.exceptAll(full.select(*got.columns)).count() == 0 and full.select(*got.columns).exceptAll(got).count() == 0
     assert runlog.read(spark, f"{root}/log").count() == 2
+
+
+def test_reports_read_stored_tables(spark, data_dir):
+    """With stored tables named in the session, reports read them and give the same result."""
+    from tallyline.plans import checks, loads, monthly
+
+    expected_summary = monthly.monthly_signup_summary(spark, data_dir).collect()
+    expected_gps = checks.gps_coverage(spark, data_dir).collect()
+    lo, hi = dt_range(read_table(spark, data_dir, "account_snapshots"))
+    root = fresh_path(spark, "test_stored")
+    load_snapshots(spark, os.path.join(data_dir, "account_snapshots.parquet"), f"{root}/snapshots", f"{root}/log", lo, hi)
+    tlo, thi = dt_range(read_table(spark, data_dir, "trips"))
+    loads.merge_source_day(spark, data_dir, f"{root}/source", thi, start=tlo)
+    try:
+        spark.conf.set("tallyline.table.snapshots", f"{root}/snapshots")
+        spark.conf.set("tallyline.table.trips", f"{root}/source/trips")
+        assert monthly.monthly_signup_summary(spark, data_dir).collect() == expected_summary
+        assert sorted(checks.gps_coverage(spark, data_dir).collect()) == sorted(expected_gps)
+        plan = checks.gps_coverage(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema: struct<distance:bigint,gps_distance:bigint,trip_date:date" in plan or "trip_month" in plan
+    finally:
+        spark.conf.unset("tallyline.table.snapshots")
+        spark.conf.unset("tallyline.table.trips")
