@@ -12,15 +12,14 @@ version only ever grows, the final row is:
   version (nothing can ever replace it);
 * otherwise the reduced row of the earliest extract holding the key's greatest version.
 
-Both candidates and the case flag are ordinary aggregates, so the whole merge is one
-aggregation per key with map-side reduction, however many extracts there are.
+Both cases are resolved inside one sort per key, however many extracts there are.
 
 ``merge_newer`` is the incremental form used by the nightly job: a stored table and one batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,20 +29,29 @@ def _day_number(col):
 
 def newest_versions(extracts: DataFrame, key: str, columns: list[str], version: str = "updated_at",
                     extract_col: str = "dt") -> DataFrame:
-    """The stored table after applying every extract in ascending ``extract_col`` order."""
-    values = [F.col(c) for c in columns]
+    """The stored table after applying every extract in ascending ``extract_col`` order.
+
+    One shuffle by key, then one sort inside each key: whole-key windows find the key's first
+    extract and whether any of its rows there has a version; the per-key case then fixes the
+    order in which the winning row comes first (first extract's greatest row, or the greatest
+    version's earliest extract, then greatest values) and ``row_number`` keeps it.
+    """
     rows = extracts.where(F.col(key).isNotNull())
-    neg_day = -_day_number(F.col(extract_col))
-    agg = rows.groupBy(key).agg(
-        F.min(F.struct(F.col(extract_col).alias("__extract"), F.col(version).isNull().alias("__no_version"))).alias("_first"),
-        F.max(F.struct(neg_day.alias("__extract"), *values)).alias("_first_row"),
-        F.max(F.when(F.col(version).isNotNull(),
-                     F.struct(F.col(version).alias("__version"), neg_day.alias("__extract"), *values))).alias("_newest"),
-    )
-    first_only = F.col("_first.__no_version")
-    return agg.select(*[
-        F.when(first_only, F.col(f"_first_row.{c}")).otherwise(F.col(f"_newest.{c}")).alias(c) for c in columns
-    ])
+    whole = Window.partitionBy(key)
+    rows = rows.withColumn("__day", _day_number(F.col(extract_col))) \
+        .withColumn("__first_day", F.min("__day").over(whole))
+    in_first = F.col("__day") == F.col("__first_day")
+    rows = rows.withColumn(
+        "__first_only", ~F.max(F.when(in_first, F.col(version).isNotNull())).over(whole))
+    first_only = F.col("__first_only")
+    order = [
+        F.when(first_only, F.col("__day")).otherwise(F.col(version).isNull().cast("int")).asc(),
+        F.when(first_only, F.lit(0)).otherwise(-F.unix_micros(F.col(version).cast("timestamp"))).asc_nulls_last(),
+        F.when(first_only, F.lit(0)).otherwise(F.col("__day")).asc(),
+        *[F.col(c).desc_nulls_last() for c in columns],
+    ]
+    ranked = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("__rank") == 1).select(*columns)
 
 
 def reduce_batch(batch: DataFrame, key: str, columns: list[str], version: str = "updated_at") -> DataFrame:
