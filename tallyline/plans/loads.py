@@ -215,7 +215,6 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
     """
     companies = src.company_version_merge(spark, base_dir).select("company_seq", "plan_level", "enabled_state", "is_withdrawn")
     facts = src.trip_facts(spark, base_dir)
-    last_day = last_day or facts.agg(F.max("trip_date")).first()[0]
     users = src.user_version_merge(spark, base_dir)
     start = F.lit(first_day).cast("date")
 
@@ -239,7 +238,13 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
               p_first=F.min("event_date"), p_last=F.max("event_date"))
     events = trips.join(a, ["company_seq", "_day"], "full").join(p_app, ["company_seq", "_day"], "full") \
         .join(p, ["company_seq", "_day"], "full")
-    days = spark.range(1).select(F.explode(F.sequence(start, F.lit(last_day).cast("date"))).alias("_day"))
+    # The calendar comes from a one-row aggregate, so the job stays lazy; it is bounded by the
+    # number of days and broadcast to every company.
+    if last_day is not None:
+        bound = spark.range(1).select(F.lit(last_day).cast("date").alias("_last"))
+    else:
+        bound = facts.agg(F.max("trip_date").alias("_last"))
+    days = bound.select(F.explode(F.sequence(start, F.col("_last"))).alias("_day"))
     spine = companies.crossJoin(F.broadcast(days))
     df = spine.join(events, ["company_seq", "_day"], "left")
     from pyspark.sql import Window
@@ -257,7 +262,7 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
         running("a_n").alias("admin_login_count"), running("app_n").alias("app_login_count"),
         running("p_n").alias("payment_count_total"), running("p_amt").alias("payment_amount_total"),
         F.min("p_first").over(w).alias("first_payment_date"), F.max("p_last").over(w).alias("last_payment_date"),
-    ).where(F.col("snapshot_date") <= F.lit(last_day))
+    )
 
 
 def company_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
