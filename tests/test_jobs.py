@@ -61,13 +61,28 @@ def test_plan_level_quartiles_are_observed_values(spark, data_dir):
             assert _rank_ok(vals, got, q)
 
 
-def test_aha_lag_quartiles_are_observed_values(spark, data_dir):
-    rows = checks.aha_lag_quartiles(spark, data_dir).collect()
-    assert {r.status for r in rows} <= {"retained", "withdrawn"}
-    for r in rows:
-        for arr in (r.days_to_trip_1_q, r.days_to_trip_5_q, r.days_to_member_trip_q):
-            if arr is not None:
-                assert len(arr) == 5 and arr == sorted(arr)
+def test_aha_lag_quartiles_match_brute_force(spark, data_dir):
+    """Each quartile is an observed lag within the rank tolerance; ends are exact; counts agree."""
+    from tallyline.operators import company as co
+
+    rows = {r.status: r for r in checks.aha_lag_quartiles(spark, data_dir).collect()}
+    s = source.stage_inputs(spark, data_dir).where(~F.col("is_single_seat"))
+    nth = co.nth_trip_dates(source.trip_facts(spark, data_dir))
+    pdf = s.join(nth, "company_seq", "left").select(
+        "is_withdrawn", "reached_aha",
+        F.datediff("trip_1_date", "signup_day").alias("t1"), F.datediff("trip_5_date", "signup_day").alias("t5"),
+        F.datediff("member_trip", "admin_trip").alias("am")).toPandas()
+    for status, group in pdf.groupby(pdf.is_withdrawn.map({True: "withdrawn", False: "retained"})):
+        r = rows[status]
+        assert r.companies == len(group) and r.reached_trip_5 == int(group.reached_aha.sum())
+        for col, arr in (("t1", r.days_to_trip_1_q), ("t5", r.days_to_trip_5_q), ("am", r.days_admin_to_member_q)):
+            vals = [int(v) for v in group[col].dropna()]
+            if not vals:
+                assert arr is None
+                continue
+            assert (arr[0], arr[4]) == (min(vals), max(vals))
+            for q, got in zip((0.25, 0.5, 0.75), arr[1:4]):
+                assert _rank_ok(vals, got, q)
 
 
 def test_signup_attribution_patterns(spark):
@@ -92,3 +107,19 @@ def test_annual_load_writes_one_row_per_signup(spark, data_dir):
     assert {"signup_source", "subscribe_status", "vehicle_segment", "avg_distance_per_user"} <= set(yearly.columns)
     pdf: pd.DataFrame = yearly.select("is_test_account").toPandas()
     assert pdf.is_test_account.notna().all()
+
+
+def test_load_audit_replay_counts(spark, data_dir):
+    rows = loads.snapshot_load_audit(spark, data_dir).collect()
+    replay = [r for r in rows if r.job_name == "snapshot_replay"]
+    backfill = [r for r in rows if r.job_name == "snapshot_backfill"]
+    assert len(replay) == 1 and replay[0].inserted_rows == 0 and replay[0].updated_rows > 0
+    assert any(r.status == "EMPTY" for r in backfill) or all(r.status == "SUCCESS" for r in backfill)
+    total = sum(r.inserted_rows for r in backfill)
+    assert total == source_rows(spark, data_dir)
+
+
+def source_rows(spark, data_dir) -> int:
+    from tallyline.plans.accounts import snapshots
+
+    return snapshots(spark, data_dir).count()
