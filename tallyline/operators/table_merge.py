@@ -144,7 +144,11 @@ def mark_tombstones(spark: SparkSession, tombstones: DataFrame, trips_path: str,
     months = [r[0] for r in hit.select(month_col).distinct().collect()]
     affected = 0
     if months:
-        part = stored.where(F.col(month_col).isin(months))
+        known = [m for m in months if m is not None]
+        in_months = F.col(month_col).isin(known) if known else F.lit(False)
+        if None in months:
+            in_months = in_months | F.col(month_col).isNull()
+        part = stored.where(in_months)
         dead_flag = dead.withColumn("_dead", F.lit(True))
         updated = part.join(dead_flag, "trip_id", "left").withColumn(
             "is_deleted", F.when(F.col("_dead"), F.lit(True)).otherwise(F.col("is_deleted"))).drop("_dead")

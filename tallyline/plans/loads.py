@@ -99,7 +99,10 @@ def merge_source_day(spark: SparkSession, base_dir: str, warehouse: str, day: da
     tomb_path = f"{warehouse}/trip_tombstones"
     upsert_table(spark, tomb, tomb_path, log, "trip_id", list(TOMBSTONE_COLUMNS), day, "merge_trip_tombstones")
     # Every stored tombstone is applied, so a later trip update cannot undo an earlier deletion.
-    mark_tombstones(spark, spark.read.parquet(tomb_path), f"{warehouse}/trips", log, day)
+    if path_exists(spark, tomb_path):
+        mark_tombstones(spark, spark.read.parquet(tomb_path), f"{warehouse}/trips", log, day)
+    else:
+        runlog.append(spark, log, [runlog.entry(day, "tombstones", f"{warehouse}/trips", "EMPTY")])
     return runlog.read(spark, log).where(F.col("target_date") == F.lit(day))
 
 

@@ -50,7 +50,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
         return
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     (
         staged.select(*df.columns)
         .repartition(*partition_by)

@@ -16,9 +16,16 @@ from tallyline.session import fresh_path
 from tallyline.sources.tables import dt_range, read_table
 
 
-def test_nightly_merge_equals_set_wise_merge(spark, data_dir):
+import os
+
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nightly_merge_equals_set_wise_merge(spark, folder):
     """Initial load of all but the last extract date, then the nightly run: the stored trips
-    equal the set-wise merge with every tombstone applied."""
+    equal the set-wise merge with every tombstone applied (also with NULL trip dates)."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lo, hi = dt_range(read_table(spark, data_dir, "trips"))
     warehouse = fresh_path(spark, "test_source")
     loads.merge_source_day(spark, data_dir, warehouse, hi - timedelta(days=1), start=lo)
