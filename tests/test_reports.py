@@ -122,3 +122,22 @@ def test_keep_override_never_clears_test(spark):
     ov = spark.createDataFrame([("T1", "keep", "made up")], "company_code string, override string, reason string")
     r = judge_months(df, ov).first()
     assert (r.exclude_reason, r.is_counted) == ("test", False)
+
+
+def test_weekly_report_is_published_in_order_with_stamp(spark):
+    import csv
+    import glob
+
+    from tallyline.plans.signups import publish_weekly_report
+    from tallyline.session import fresh_path
+
+    report = spark.createDataFrame([("duplicate", 1, 0, 1), ("new", 3, 2, 1), ("returning", 0, 1, -1)],
+                                   "metric string, this_week long, last_week long, change long")
+    path = fresh_path(spark, "test_publish")
+    publish_weekly_report(report, path, date(2026, 10, 28), date(2026, 10, 22))
+    rows = []
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part, encoding="utf-8") as fh:
+            rows += list(csv.DictReader(fh))
+    assert [r["metric"] for r in rows] == ["new", "returning", "duplicate"]
+    assert {r["policy_version"] for r in rows} == {"v4"} and {r["snapshot_date"] for r in rows} == {"2026-10-28"}
