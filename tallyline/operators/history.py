@@ -103,14 +103,3 @@ def month_end_state(snapshots: DataFrame) -> DataFrame:
         .drop("_m", "_next_m", "_first")
         .withColumn("state_date", F.col("snapshot_date"))
     )
-
-
-def latest_in_group(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``keys``: the one with the greatest ``_rank_key`` struct (an aggregate, reduced map-side)."""
-    others = [c for c in df.columns if c not in keys and c != "_rank_key"]
-    packed = F.struct(F.col("_rank_key"), *[F.col(c) for c in others])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(packed).alias("_r"))
-        .select(*[F.col(k) for k in keys], F.col("_r._rank_key").alias("_rank_key"), *[F.col(f"_r.{c}").alias(c) for c in others])
-    )

@@ -15,15 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` where NULL matches NULL; right-hand keys are renamed first so a
-    self-join of one lineage cannot resolve both sides to the same attribute."""
-    renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
-                           *[F.col(c) for c in right.columns if c not in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols]
-    return left.join(renamed, cond, how).drop(*[f"_k_{c}" for c in cols])
-
-
 def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column], out: str,
                    hot_rows: int = 1_000_000, aggregates: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``out`` (int): 1-based position of each row within its group under ``order``,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import runlog
-from tallyline.operators.version_merge import newest_versions
+from tallyline.operators.version_merge import insert_new, newest_versions
 from tallyline.sources.writers import overwrite_partitions, path_exists
 
 
@@ -67,12 +67,7 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
         stored_rows = stored.select(*columns) if stored is not None else None
         batch_keys = extracts.select(key).distinct()
         if append_only:
-            from tallyline.operators.version_merge import first_seen
-
-            arriving = first_seen(extracts, key, columns)
-            if stored_rows is not None:
-                arriving = arriving.join(stored_rows.select(key), key, "left_anti")
-            merged = arriving.withColumn("_action", F.lit("insert"))
+            merged = insert_new(stored_rows, extracts, key, columns).withColumn("_action", F.lit("insert"))
         else:
             old = stored_rows.join(batch_keys, key, "left_semi") if stored_rows is not None else None
             merged = merge_extracts(old, extracts, key, columns, version)

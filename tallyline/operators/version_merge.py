@@ -91,11 +91,12 @@ def first_seen(extracts: DataFrame, key: str, columns: list[str], extract_col: s
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def insert_new(stored: DataFrame, batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Rows of one extract whose key is not stored yet (one per key); stored rows are never touched."""
-    fresh = batch.where(F.col(key).isNotNull()).join(stored.select(key), key, "left_anti")
-    agg = fresh.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in columns])).alias("_r"))
-    return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+def insert_new(stored: DataFrame | None, batch: DataFrame, key: str, columns: list[str],
+               extract_col: str = "dt") -> DataFrame:
+    """Rows of a batch (one or more extracts) whose key is not stored yet, one per key from the
+    earliest extract carrying it; stored rows are never touched."""
+    fresh = first_seen(batch, key, columns, extract_col)
+    return fresh if stored is None else fresh.join(stored.select(key), key, "left_anti")
 
 
 def apply_tombstones(facts: DataFrame, tombstones: DataFrame, key: str = "trip_id",
@@ -110,8 +111,3 @@ def apply_tombstones(facts: DataFrame, tombstones: DataFrame, key: str = "trip_i
     return facts.join(dead, key, "left").select(
         *[F.when(F.col("_dead"), F.lit(True)).otherwise(F.col(flag)).alias(flag) if c == flag else F.col(c) for c in cols]
     )
-
-
-def latest_tombstones(tombstones: DataFrame, columns: list[str]) -> DataFrame:
-    """The tombstone table itself: one row per trip id with its newest ``updated_at``."""
-    return reduce_batch(tombstones, "trip_id", columns, "updated_at")

@@ -116,10 +116,6 @@ def source_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_source_day(spark, base_dir, warehouse, hi)
 
 
-def stored_trips(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/trips").select(*TRIP_COLUMNS)
-
-
 def sync_overrides(spark: SparkSession, declared: DataFrame, table: str) -> DataFrame:
     """Make the stored override table equal ``declared``: insert, update and delete.
 

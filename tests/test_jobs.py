@@ -36,6 +36,11 @@ def test_nightly_merge_equals_set_wise_merge(spark, folder):
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
     companies = spark.read.parquet(f"{warehouse}/companies")
     assert companies.exceptAll(source.company_version_merge(spark, data_dir)).count() == 0
+    from tallyline.schemas import APP_LOGIN_COLUMNS
+
+    app = spark.read.parquet(f"{warehouse}/app_logins").select(*APP_LOGIN_COLUMNS)
+    expected_app = source.app_login_append(spark, data_dir)
+    assert app.exceptAll(expected_app).count() == 0 and expected_app.exceptAll(app).count() == 0
 
 
 def _rank_ok(values: list[int], got: int, q: float) -> bool:

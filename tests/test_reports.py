@@ -141,3 +141,23 @@ def test_weekly_report_is_published_in_order_with_stamp(spark):
             rows += list(csv.DictReader(fh))
     assert [r["metric"] for r in rows] == ["new", "returning", "duplicate"]
     assert {r["policy_version"] for r in rows} == {"v4"} and {r["snapshot_date"] for r in rows} == {"2026-10-28"}
+
+
+def test_ytd_is_published_with_notes(spark):
+    import csv
+    import glob
+
+    from tallyline.session import fresh_path
+
+    cols = ["new_companies", "new_vehicles", "paid90_companies", "paid90_vehicles", "partner_signups",
+            "paid_all_companies", "paid_all_vehicles", "upsell_accounts", "vehicles_added", "vehicles_removed"]
+    ytd = spark.createDataFrame([(date(2026, 1, 1), 1, 2) + (None,) * 8, (date(2026, 7, 2), 1, 1) + (0,) * 8],
+                                "week_start date, " + ", ".join(f"{c} long" for c in cols))
+    path = fresh_path(spark, "test_ytd")
+    cv.publish_weekly_ytd(ytd, path, date(2026, 7, 2))
+    rows = []
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part, encoding="utf-8") as fh:
+            rows += list(csv.DictReader(fh))
+    assert [r["week_start"] for r in rows] == ["2026-01-01", "2026-07-02"]
+    assert rows[0]["paid90_companies"] == "" and "before the daily feed" in rows[0]["notes"]

@@ -108,3 +108,15 @@ def test_pay_state_branch(spark):
     out = {r.company_seq: (r.days_to_contract_end, r.is_trial_cancelled)
            for r in co.with_pay_state(master, ps, F.lit(date(2026, 1, 31))).collect()}
     assert out == {1: (334, False), 2: (1, True)}
+
+
+def test_ledger_with_schedules_keeps_columns(spark):
+    pays = spark.createDataFrame([(1, 10, "Complete", 100, None, "OFFICIAL", 3, 1, datetime(2026, 1, 1))],
+                                 "payment_id long, company_seq long, state string, amount long, refund_amount long, "
+                                 "contract_type string, plan_level long, license_count long, created_at timestamp_ntz")
+    sched = spark.createDataFrame([(7, 10, 50, 3, 1, "Y", None, datetime(2026, 2, 1))],
+                                  "schedule_id long, company_seq long, amount long, plan_level long, license_count long, "
+                                  "status string, error_message string, pay_date timestamp_ntz")
+    out = co.payment_ledger_with_schedules(pays, sched)
+    assert out.columns == co.payment_ledger(pays).columns
+    assert sorted((r.payment_id, r.result, r.net_amount) for r in out.collect()) == [(1, "success", 100), (7, "success", 50)]
