@@ -18,9 +18,14 @@ SESSION_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply the job settings; ``shuffle_partitions`` sets the initial shuffle width, which
+    adaptive execution then coalesces to the data actually shuffled."""
     for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(shuffle_partitions))
     return spark
 
 
