@@ -106,6 +106,70 @@ def merge_source_day(spark: SparkSession, base_dir: str, warehouse: str, day: da
     return runlog.read(spark, log).where(F.col("target_date") == F.lit(day))
 
 
+def merge_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Load one product-database table the way the nightly job does: every extract but the last
+    date as one batch into a new table, then the last date as the nightly batch; returns the
+    stored table. Writes are partitioned as the table requires, NULL keys are rejected and
+    counted, and each run appends its affected-row counts to the table's run log."""
+    key, columns, part, append_only = SOURCE_TABLES[name]
+    extracts = read_table(spark, base_dir, name)
+    lo, hi = dt_range(extracts)
+    root = fresh_path(spark, f"{name}_merge")
+    table, log = f"{root}/{name}", f"{root}/run_log"
+    if lo < hi:
+        upsert_table(spark, extracts.where(F.col("dt") < F.lit(hi)), table, log, key, list(columns),
+                     hi - timedelta(days=1), f"merge_{name}", _partition_expr(part), append_only=append_only)
+    upsert_table(spark, extracts.where(F.col("dt") == F.lit(hi)), table, log, key, list(columns), hi,
+                 f"merge_{name}", _partition_expr(part), append_only=append_only)
+    return spark.read.parquet(table).select(*columns)
+
+
+def trip_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "trips")
+
+
+def company_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "companies")
+
+
+def user_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "company_users")
+
+
+def payment_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "payments")
+
+
+def admin_login_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "admin_logins")
+
+
+def app_login_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_table_job(spark, base_dir, "app_logins")
+
+
+def tombstone_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trip table after the nightly merges with every stored tombstone applied: the
+    tombstone table is upserted (newest ``updated_at`` per trip id) and trips are only flagged,
+    never removed."""
+    lo, hi = dt_range(read_table(spark, base_dir, "trips"))
+    warehouse = fresh_path(spark, "tombstones")
+    for start, end in ((lo, hi - timedelta(days=1)), (hi, hi)):
+        if start > end:
+            continue
+        key, columns, part, _ = SOURCE_TABLES["trips"]
+        trips = read_table(spark, base_dir, "trips").where(F.col("dt").between(F.lit(start), F.lit(end)))
+        upsert_table(spark, trips, f"{warehouse}/trips", f"{warehouse}/run_log", key, list(columns), end,
+                     "merge_trips", _partition_expr(part))
+        tomb = read_table(spark, base_dir, "trip_tombstones").where(F.col("dt").between(F.lit(start), F.lit(end)))
+        upsert_table(spark, tomb, f"{warehouse}/trip_tombstones", f"{warehouse}/run_log", "trip_id",
+                     list(TOMBSTONE_COLUMNS), end, "merge_trip_tombstones")
+        if path_exists(spark, f"{warehouse}/trip_tombstones"):
+            mark_tombstones(spark, spark.read.parquet(f"{warehouse}/trip_tombstones"), f"{warehouse}/trips",
+                            f"{warehouse}/run_log", end)
+    return spark.read.parquet(f"{warehouse}/trips").select(*TRIP_COLUMNS)
+
+
 def source_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Initial load of all extracts but the last day, then the nightly merge of the last day;
     returns the last run's per-table log (affected rows)."""
