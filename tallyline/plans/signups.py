@@ -50,10 +50,12 @@ def account_components(spark: SparkSession, base_dir: str, snap=None, rules: Rul
     return _components(spark, base_dir, population(spark, base_dir, snap, rules))
 
 
-def review_candidates(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def review_candidates(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES,
+                      new_since=None) -> DataFrame:
+    """Pairs for a person to judge; ``new_since`` limits the newer side to recent signups."""
     pop = population(spark, base_dir, snap, rules)
     return ident.review_candidates(pop, _components(spark, base_dir, pop), admin_export_clean(spark, base_dir),
-                                   read_table(spark, base_dir, "match_decisions"))
+                                   read_table(spark, base_dir, "match_decisions"), new_since)
 
 
 def _prior(spark: SparkSession, base_dir: str, pop: DataFrame, floor_date=None,

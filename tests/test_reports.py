@@ -161,3 +161,18 @@ def test_ytd_is_published_with_notes(spark):
             rows += list(csv.DictReader(fh))
     assert [r["week_start"] for r in rows] == ["2026-01-01", "2026-07-02"]
     assert rows[0]["paid90_companies"] == "" and "before the daily feed" in rows[0]["notes"]
+
+
+def test_review_pairs_window_keeps_recent_targets(spark):
+    pop = spark.createDataFrame(
+        [("N1", "가나", "가나", None, datetime(2026, 2, 1)), ("P1", "가나", "가나", None, datetime(2026, 1, 1)),
+         ("N2", "가나", "가나", None, datetime(2026, 1, 15))],
+        "company_code string, company_name string, company_name_norm string, corporate_number_norm string, "
+        "signup_date timestamp_ntz")
+    comps = pop.select("company_code", F.col("company_code").alias("component_id"))
+    export = spark.createDataFrame([], "company_code string, login_id string")
+    decided = spark.createDataFrame([], "new_code string, prior_code string, answer string")
+    every = {(r.new_code, r.prior_code) for r in ident.review_candidates(pop, comps, export, decided).collect()}
+    recent = {(r.new_code, r.prior_code) for r in ident.review_candidates(pop, comps, export, decided,
+                                                                           date(2026, 1, 20)).collect()}
+    assert every == {("N1", "P1"), ("N1", "N2"), ("N2", "P1")} and recent == {("N1", "P1"), ("N1", "N2")}
