@@ -40,10 +40,12 @@ def snapshot_date_range(spark: SparkSession, base_dir: str):
 
 
 def overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The declared manual decisions per account (test, exclude, keep)."""
     return read_table(spark, base_dir, "account_overrides")
 
 
 def plan_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot row: plan, paid status, subscription status, contract term and the licence count that may be summed."""
     return acc.with_plan(snapshots(spark, base_dir)).select(
         "snapshot_date", "company_code", "plan_detail", "plan_status", "is_paid",
         "license_count_adjusted", "subscribe_status", "contract_term",
@@ -51,15 +53,18 @@ def plan_classification(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's newest snapshot row."""
     return latest_per_account(snapshots(spark, base_dir))
 
 
 def company_identity(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per account (latest row): normalised company name, digits-only registration number and the generic-name flag."""
     return acc.with_identity(latest_rows(spark, base_dir), rules).select(
         "company_code", "company_name", "company_name_norm", "corporate_number_norm", "is_generic_name")
 
 
 def test_account_flags(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per account (latest row): whether it is a test account (keywords, test override, fake number) and its override."""
     latest = latest_rows(spark, base_dir).select("company_code", "company_name", "corporate_number")
     return acc.with_test_flag(latest, overrides(spark, base_dir), rules).select(
         "company_code", "is_test_account", "manual_override", "manual_override_reason")
@@ -73,6 +78,7 @@ def signup_attribution(spark: SparkSession, base_dir: str, rules: Rules = DEFAUL
 
 
 def account_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot row: usage ratios, distance added since the previous observation and tenure in days."""
     df = with_counter_delta(snapshots(spark, base_dir), "total_distance", "distance_delta")
     df = acc.with_usage(df).withColumn(
         "avg_distance_per_user", F.try_divide(F.col("distance_delta").cast("double"), F.col("user_count")))
@@ -84,10 +90,12 @@ def account_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def account_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: first paid and first churned snapshot, days from signup, and churn before first trip."""
     return milestones_of(acc.with_plan(snapshots(spark, base_dir)))
 
 
 def size_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account (latest row): size codes 0 to 4 for vehicles, users, trips and distance."""
     return acc.with_size_segments(latest_rows(spark, base_dir)).select(
         "company_code", "vehicle_segment", "user_segment", "trip_segment", "distance_segment")
 
@@ -99,6 +107,7 @@ def _survivor_input(df: DataFrame, ov: DataFrame, rules: Rules) -> DataFrame:
 
 
 def latest_account_survivors(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Duplicate survivor rule on each account's latest row, grouped by normalised name, with group evidence."""
     df = _survivor_input(latest_rows(spark, base_dir), overrides(spark, base_dir), rules)
     return resolve_survivors(df, ["company_name_norm"], rules).select(
         "company_code", "company_name_norm", "group_size", "paid_count", "keep_rank",
@@ -150,6 +159,7 @@ def company_key_rows(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
 
 
 def company_key_dedup(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per snapshot date: duplicate exclusion within groups keyed by registration number, else normalised name."""
     return resolve_keyed(company_key_rows(spark, base_dir, rules), rules).select(
         "snapshot_date", "company_code", "company_key", "key_source", "account_count", "paid_count",
         "keep_rank", "duplicate_exclude_flag")

@@ -125,26 +125,32 @@ def merge_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def trip_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trip table built by the nightly merge job (month partitions, run log)."""
     return merge_table_job(spark, base_dir, "trips")
 
 
 def company_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The company table built by the nightly merge job (run log)."""
     return merge_table_job(spark, base_dir, "companies")
 
 
 def user_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user table built by the nightly merge job (run log)."""
     return merge_table_job(spark, base_dir, "company_users")
 
 
 def payment_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payment table built by the nightly merge job (run log)."""
     return merge_table_job(spark, base_dir, "payments")
 
 
 def admin_login_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The console login table built by the nightly merge job (month partitions, run log)."""
     return merge_table_job(spark, base_dir, "admin_logins")
 
 
 def app_login_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app login table built append-only by the nightly job (run log)."""
     return merge_table_job(spark, base_dir, "app_logins")
 
 
@@ -329,6 +335,7 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
 
 
 def company_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every (date, company) from 2024-01-01 with activity accumulated up to that date."""
     return company_daily_rows(spark, base_dir)
 
 

@@ -24,6 +24,7 @@ def plan_order():
 
 
 def month_end_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's state at every month end (last observation on or before the month's last date)."""
     return month_end_rows(snapshots(spark, base_dir)).select(
         "ref_month", "ref_date", "company_code", "state_date", "pricing_plan", "is_trial_active",
         "license_count", "vehicle_count", "user_count", "trip_count_total", "trip_count_recent_2w")
@@ -45,10 +46,12 @@ def judge_months(month_rows: DataFrame, ov: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def judged_months(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Month-end rows judged as counted or excluded, with every intermediate column."""
     return judge_months(month_end_rows(snapshots(spark, base_dir)), overrides(spark, base_dir), rules)
 
 
 def monthly_account_judgement(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per account and month end: counted or excluded (test, withdrawn, manual, duplicate)."""
     return judged_months(spark, base_dir, rules).select(
         "ref_month", "company_code", "signup_year_month", "plan_detail", "license_count_adjusted",
         "vehicle_count", "user_count", "group_size", "paid_count", "keep_rank", "duplicate_exclude_flag",
@@ -56,6 +59,7 @@ def monthly_account_judgement(spark: SparkSession, base_dir: str, rules: Rules =
 
 
 def counted_signups(judged: DataFrame) -> DataFrame:
+    """Counted accounts that signed up in the month being reported."""
     return judged.where(F.col("is_counted") & (F.col("signup_year_month") == F.col("ref_month")))
 
 
@@ -82,6 +86,7 @@ def monthly_summary(judged: DataFrame) -> DataFrame:
 
 
 def monthly_by_plan(judged: DataFrame) -> DataFrame:
+    """Counted signups per month and plan with company, licence, vehicle and user totals."""
     out = counted_signups(judged).groupBy("ref_month", "plan_detail").agg(
         F.count(F.lit(1)).alias("company_count"),
         F.sum("license_count_adjusted").cast("long").alias("license_total"),
@@ -96,6 +101,7 @@ def monthly_by_plan(judged: DataFrame) -> DataFrame:
 
 
 def exclusion_list(judged: DataFrame) -> DataFrame:
+    """Excluded signups per month with reason and duplicate-group evidence."""
     return (
         judged.where((F.col("signup_year_month") == F.col("ref_month")) & F.col("exclude_reason").isNotNull())
         .select("ref_month", "company_code", "exclude_reason", "plan_detail", "group_size", "paid_count",
@@ -105,12 +111,15 @@ def exclusion_list(judged: DataFrame) -> DataFrame:
 
 
 def monthly_signup_summary(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Headline KPI: real companies signed up per month, paid share, licences and vehicles."""
     return monthly_summary(judged_months(spark, base_dir, rules))
 
 
 def monthly_plan_breakdown(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each month's counted signups split by plan; totals add up to the monthly summary."""
     return monthly_by_plan(judged_months(spark, base_dir, rules))
 
 
 def monthly_exclusion_list(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every excluded signup of each month with its reason."""
     return exclusion_list(judged_months(spark, base_dir, rules))

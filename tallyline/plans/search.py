@@ -17,6 +17,7 @@ def _ratio(num: str, den: str):
 
 
 def page_daily(search: DataFrame) -> DataFrame:
+    """Per date, page, country and device: clicks, impressions, click rate and position (ratios of sums)."""
     out = search.groupBy("data_date", "url", "country", "device").agg(
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("impressions").cast("long").alias("impressions"),
@@ -28,6 +29,7 @@ def page_daily(search: DataFrame) -> DataFrame:
 
 
 def monthly(search: DataFrame) -> DataFrame:
+    """Site-wide clicks, impressions, click rate and weighted position per month."""
     out = search.groupBy(F.date_format("data_date", "yyyy-MM").alias("ym")).agg(
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("impressions").cast("long").alias("impressions"),
@@ -70,17 +72,21 @@ def dashboard(daily: DataFrame, yoy: DataFrame) -> DataFrame:
 
 
 def search_page_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search traffic per date, page, country and device."""
     return page_daily(read_table(spark, base_dir, "search_stats"))
 
 
 def search_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site-wide search traffic per calendar month."""
     return monthly(read_table(spark, base_dir, "search_stats")).orderBy("ym")
 
 
 def search_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month against the same month a year earlier."""
     return year_over_year(monthly(read_table(spark, base_dir, "search_stats")))
 
 
 def search_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily page rows with their month's year-over-year comparison."""
     search = read_table(spark, base_dir, "search_stats")
     return dashboard(page_daily(search), year_over_year(monthly(search)))

@@ -26,6 +26,7 @@ POLICY_VERSION = "v4"
 
 
 def admin_export_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per account from the console export, with login id and device type."""
     return ident.clean_admin_export(read_table(spark, base_dir, "admin_export"))
 
 
@@ -47,6 +48,7 @@ def _components(spark: SparkSession, base_dir: str, pop: DataFrame) -> DataFrame
 
 
 def account_components(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per account: the company it is linked into (smallest code) and that company's size."""
     return _components(spark, base_dir, population(spark, base_dir, snap, rules))
 
 
@@ -65,6 +67,7 @@ def _prior(spark: SparkSession, base_dir: str, pop: DataFrame, floor_date=None,
 
 
 def prior_account_state(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each signup's earlier same-company accounts as they stood the day before it."""
     return _prior(spark, base_dir, population(spark, base_dir, snap, rules)).drop("_t_signup")
 
 
@@ -87,6 +90,7 @@ def classified_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules =
 
 
 def signup_classify_v4(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current policy: each signup as new, duplicate or returning from its earlier siblings."""
     return classified_v4(spark, base_dir, snap, rules)[2]
 
 
@@ -103,6 +107,7 @@ def report_week(snap: date, week=None) -> date:
 
 def weekly_signup_report(spark: SparkSession, base_dir: str, week=None, snap=None,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """This week against last week: new signups by device, returning and duplicate signups."""
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
     _, _, kinds = classified_v4(spark, base_dir, snap, rules, signed_from=start - timedelta(days=7),
@@ -141,6 +146,7 @@ def publish_weekly_report(report: DataFrame, path: str, snap: date, week: date)
 
 def weekly_signup_list(spark: SparkSession, base_dir: str, week=None, snap=None,
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each signup of the report week with its kind, earlier siblings, vehicles, plan and origin."""
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     start = report_week(snap, week)
     pop, prior, kinds = classified_v4(spark, base_dir, snap, rules, signed_from=start,
@@ -168,6 +174,7 @@ def weekly_signup_list(spark: SparkSession, base_dir: str, week=None, snap=None,
 
 
 def prior_account_detail(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Earlier accounts of each non-new signup: paid, trips, signup date and idle days."""
     _, prior, kinds = classified_v4(spark, base_dir, snap, rules)
     gaps = ident.sibling_gaps(prior)
     return gaps.join(kinds.where(F.col("kind") != "new").select("company_code", "kind"), "company_code").select(
@@ -180,6 +187,7 @@ def prior_account_detail(spark: SparkSession, base_dir: str, snap=None, rules: R
 
 
 def signup_classify_v3(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each signup as new, returning or duplicate by earlier accounts sharing its company key."""
     keyed = company_key_rows(spark, base_dir, rules)
     snap = snap or snapshot_date_range(spark, base_dir)[1]
     keyed = keyed.where((F.col("snapshot_date") == F.lit(snap).cast("date")) & F.col("signup_date").isNotNull())
@@ -189,6 +197,7 @@ def signup_classify_v3(spark: SparkSession, base_dir: str, snap=None, rules: Rul
 
 
 def signup_trend(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Monthly and weekly signups, new companies, returning and duplicate signups (policy v3)."""
     v3 = signup_classify_v3(spark, base_dir, snap, rules)
     month = v3.withColumn("grain", F.lit("month")).withColumn("period_start", F.trunc("signup_date", "month"))
     week = v3.withColumn("grain", F.lit("week")).withColumn("period_start", week_start_thursday(F.col("signup_date")))
@@ -201,6 +210,7 @@ def signup_trend(spark: SparkSession, base_dir: str, snap=None, rules: Rules = D
 
 
 def company_key_comparison(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How the registration-number key differs from name-only duplicate grouping."""
     from tallyline.operators.survivors import resolve_keyed
 
     snap = snap or snapshot_date_range(spark, base_dir)[1]
@@ -228,6 +238,7 @@ def company_key_comparison(spark: SparkSession, base_dir: str, snap=None, rules:
 
 
 def policy_reconcile(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accounts whose signup kind differs between policies v3 and v4, or that only one classifies."""
     v3 = signup_classify_v3(spark, base_dir, snap, rules).select("company_code", F.col("kind").alias("kind_v3"))
     v4 = signup_classify_v4(spark, base_dir, snap, rules).select("company_code", F.col("kind").alias("kind_v4"))
     return v3.join(v4, "company_code", "full").where(~F.col("kind_v3").eqNullSafe(F.col("kind_v4")))

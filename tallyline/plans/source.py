@@ -39,52 +39,64 @@ def _merged(spark: SparkSession, base_dir: str, name: str, key: str, columns, ap
 
 
 def trip_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips after every extract, newest version per trip (strictly newer versions win)."""
     return _merged(spark, base_dir, "trips", "trip_id", TRIP_COLUMNS)
 
 
 def tombstone_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged trips with every tombstoned id flagged deleted; no row removed."""
     return apply_tombstones(trip_version_merge(spark, base_dir), read_table(spark, base_dir, "trip_tombstones"))
 
 
 def company_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current company rows after every extract."""
     return _merged(spark, base_dir, "companies", "company_seq", COMPANY_COLUMNS)
 
 
 def user_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current user rows after every extract."""
     return _merged(spark, base_dir, "company_users", "user_id", USER_COLUMNS)
 
 
 def payment_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current payment rows after every extract."""
     return _merged(spark, base_dir, "payments", "payment_id", PAYMENT_COLUMNS)
 
 
 def admin_login_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Console login rows after every extract."""
     return _merged(spark, base_dir, "admin_logins", "login_id", ADMIN_LOGIN_COLUMNS)
 
 
 def app_login_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App login rows, each from the earliest extract that carried it."""
     return _merged(spark, base_dir, "app_logins", "login_id", APP_LOGIN_COLUMNS, append_only=True)
 
 
 def trip_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trip: countability, actor and feature-use flags."""
     return co.trip_facts(tombstone_apply(spark, base_dir))
 
 
 def payment_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment: result, attempt type, net amount, plan and event date."""
     return co.payment_ledger(payment_version_merge(spark, base_dir))
 
 
 def company_master(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One current row per company: plan, normalised identity, test and restricted-logging flags."""
     return co.company_master(company_version_merge(spark, base_dir), rules).select(
         "company_seq", "company_code", "plan_name", "company_name_norm", "company_number_norm",
         "is_generic_name", "is_test_account", "has_restricted_logging", "is_withdrawn", "signup_date")
 
 
 def nth_trip_dates(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per company: dates of its 1st, 3rd, 5th and 10th countable trip."""
     return co.nth_trip_dates(trip_facts(spark, base_dir), scan_start=rules.scan_start)
 
 
 def trailing_activity(spark: SparkSession, base_dir: str, days: int = 28) -> DataFrame:
+    """Per company and day: countable trips to date and over the trailing 28 days."""
     return co.trailing_activity(trip_facts(spark, base_dir), days)
 
 
@@ -95,6 +107,7 @@ def _latest_created(*frames: DataFrame) -> datetime:
 
 
 def company_login_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per company: console and app login activity, last result and blocked flag."""
     admin = admin_login_version_merge(spark, base_dir)
     app = app_login_append(spark, base_dir)
     as_of = as_of or _latest_created(admin, app)
@@ -103,6 +116,7 @@ def company_login_summary(spark: SparkSession, base_dir: str, as_of=None) -> Dat
 
 
 def company_user_summary(spark: SparkSession, base_dir: str, as_of=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per company: users by state and role, recent additions, portal mail and seat ratios."""
     users = user_version_merge(spark, base_dir)
     as_of = as_of or _latest_created(users)
     return co.user_summary(company_version_merge(spark, base_dir), users, payment_version_merge(spark, base_dir),
@@ -116,6 +130,7 @@ def _milestones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def adoption_stage_rows(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per company: furthest adoption milestone, days to each and expansion and stall flags."""
     licence = co.latest_complete_payment(payment_version_merge(spark, base_dir))
     return co.adoption_stage(_milestones(spark, base_dir), nth_trip_dates(spark, base_dir, rules), licence)
 
@@ -129,6 +144,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def company_adoption_stage(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The adoption stages, written once under the work folder for the checks that read them."""
     return materialize(spark, adoption_stage_rows(spark, base_dir, rules), "company_adoption_stage")
 
 
