@@ -8,6 +8,7 @@ labels.parquet and benchmark.parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tallyline.session import fresh_path
@@ -15,8 +16,9 @@ from tallyline.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; it learns from the labelled ones among them."""
-    return quality.without_poor_texts(docs, read_table(spark, sf_dir, "labels"), docs["doc_id"].isNotNull())
+    """Drop the documents that the quality classifier rejects; it learns from two thirds of the labels, the rest can
+    serve to test it."""
+    return quality.without_poor_texts(docs, read_table(spark, sf_dir, "labels"), quality.fold(F.col("doc_id"), 3) != 1)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
