@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.shingles import SHINGLE_WORDS, MinHasher, set_batches, sketch_batches
@@ -35,7 +35,7 @@ class Similarity:
     """percent: smallest Jaccard similarity of a link, in hundredths. miss: accepted chance, for
     each batch of hashes, that pruning drops a pair of just that similarity. bucket_rows: buckets
     over this size are linked whole. block_shingles: about how many shingles one task compares at
-    once. With 16 bands of 5 rows a pair of similarity 0.85 shares no band once in 12,000 times,
+    once. flag_bits: 2^flag_bits bits tell every task which texts may be in a group. With 16 bands of 5 rows a pair of similarity 0.85 shares no band once in 12,000 times,
     one of 0.8 once in 600."""
 
     percent: int = 80
@@ -46,6 +46,7 @@ class Similarity:
     miss: float = 1e-5
     bucket_rows: int = 256
     block_shingles: int = 1 << 19
+    flag_bits: int = 26
 
 
 def least_matches(n: int, percent: int, miss: float, chance: float = 1 / 256) -> int:
@@ -158,6 +159,26 @@ def exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], type=pa.int64()) for i in (0, 1)], names=["u", "v"])
 
 
+def _bitmap(ids: DataFrame, slot: Column, bits: int) -> np.ndarray:
+    """2^bits flags, one set for the slot of each id. Their size doesn't depend on the number of ids: the more
+    there are, the more other ids share a flag."""
+    flags = ids.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("flags"))
+    out = np.zeros((max(1, (1 << bits) >> 15), 4096), dtype=np.uint8)
+    for row in flags.toLocalIterator():
+        out[row["part"] - 1] = np.frombuffer(row["flags"], dtype=np.uint8)
+    return out.ravel()
+
+
+def flagged_sets(batches: Iterator[pa.RecordBatch], flags, width: int) -> Iterator[pa.RecordBatch]:
+    """(text, id, slot) to (id, set) of the rows whose slot is flagged."""
+    def wanted() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((flags.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
+    return set_batches(wanted(), width)
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """(id, root) of every node of some edges."""
     nodes = edges.select(F.col("u").alias("company_code")).union(edges.select("v")).distinct()
@@ -198,8 +219,12 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     sized = grouped.join(classes.select(F.col("first_id").alias("id"), "n_shingles"), "id")
     blocks = sized.groupBy("root").agg(F.ceil(F.sum("n_shingles") / similarity.block_shingles).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    sets = texts.join(grouped.join(blocks, "root"), "id").select("text", "id", "root", "blocks", block.alias("block")) \
-        .mapInArrow(lambda batches: set_batches(batches, width), "id long, root long, blocks int, block int, shingles binary")
+    # Only texts that may be in a group are cut into sets and shuffled.
+    slot = F.shiftrightunsigned(F.xxhash64("id"), 64 - similarity.flag_bits)
+    flags = documents.sparkSession.sparkContext.broadcast(_bitmap(grouped.select("id"), slot, similarity.flag_bits))
+    sets = texts.select("text", "id", slot.alias("slot")) \
+        .mapInArrow(lambda batches: flagged_sets(batches, flags, width), "id long, shingles binary") \
+        .join(grouped.join(blocks, "root"), "id").select("id", "root", "blocks", block.alias("block"), "shingles")
     meets = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                                   lambda other: F.struct(F.least(other, "block").alias("a"), F.greatest(other, "block").alias("b"))))
     links = sets.select("root", "id", "shingles", meets.alias("meeting")).groupBy("root", "meeting") \
