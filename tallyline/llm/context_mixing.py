@@ -39,10 +39,11 @@ PLACES = 25  # of a prediction in the last table
 
 @dataclass(frozen=True)
 class Model:
-    """orders: context lengths in bytes, at most 6. slot_bits: each has a table of 2^slot_bits counts.
+    """orders: context lengths in bytes, at most 6; 0 is the current word so far, within the longest of
+    the others. slot_bits: each has a table of 2^slot_bits counts.
     common_bits: share from which words are common, 2^-common_bits."""
 
-    orders: tuple[int, ...] = (1, 2, 3, 5)
+    orders: tuple[int, ...] = (0, 2, 3, 5)
     slot_bits: int = 19
     segment_bits: int = 13
     common_bits: int = 20
@@ -74,9 +75,18 @@ def runs(texts: Texts, longest: int) -> tuple[np.ndarray, np.ndarray]:
     return key[used], np.concatenate([[0], np.cumsum(sizes + 1)])
 
 
+def word_so_far(key: np.ndarray, longest: int) -> np.ndarray:
+    """The context bytes of each run after the last space or line break among them."""
+    keep = np.full(len(key), (1 << (8 * longest)) - 1, dtype=np.uint64)
+    for back in range(longest, 0, -1):
+        byte = (key >> np.uint64(8 * (back - 1))) & np.uint64(255)
+        keep[(byte == 32) | (byte == 10)] = (1 << (8 * back)) - 1
+    return key & keep
+
+
 def slots(key: np.ndarray, order: int, longest: int, place: int, slot_bits: int) -> np.ndarray:
     """Table entries of one predictor for the bit at a place of the byte, given the bits before it."""
-    context = key & np.uint64((1 << (8 * order)) - 1)
+    context = key & np.uint64((1 << (8 * order)) - 1) if order else word_so_far(key, longest)
     bits_before = (key >> np.uint64(8 * longest + 8 - place)) | np.uint64(1 << place)
     return (mix(context | (bits_before << np.uint64(48)) ^ np.uint64(order << 58)) >> np.uint64(64 - slot_bits)).astype(np.int64)
 
