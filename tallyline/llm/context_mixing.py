@@ -5,11 +5,12 @@ predictor for each context length looks up how often the next bit was 0 or 1 aft
 bytes, in a hashed table. Their predictions are added in the logistic domain with weights that a
 gate chooses, by the longest context seen before and the place of the bit in its byte; a last
 table refines the sum by how such predictions turned out. The weights are learnt online over the
-training texts, each slice of texts predicted from counts without its own, and then frozen, so a
-score doesn't depend on the order of the documents.
+training texts, each prediction made from counts without the bit itself, and then frozen, so a score
+doesn't depend on the order of the documents.
 
-All that a prediction depends on is the last few bytes, so each distinct run of bytes in a slice
-of texts is predicted once.
+All that a prediction depends on is the last few bytes. Training therefore counts the distinct
+runs of bytes in all texts and learns from each with its count, and scoring predicts each distinct
+run in a slice of texts once.
 
 Word counts of the training texts give a plain unigram score beside it. Words that make up at
 least one in 2^20 of the training words go to every task, which can't be more than 2^20 words;
@@ -84,38 +85,41 @@ def word_so_far(key: np.ndarray, longest: int) -> np.ndarray:
     return key & keep
 
 
-def slots(key: np.ndarray, order: int, longest: int, place: int, slot_bits: int) -> np.ndarray:
-    """Table entries of one predictor for the bit at a place of the byte, given the bits before it."""
-    context = key & np.uint64((1 << (8 * order)) - 1) if order else word_so_far(key, longest)
-    bits_before = (key >> np.uint64(8 * longest + 8 - place)) | np.uint64(1 << place)
-    return (mix(context | (bits_before << np.uint64(48)) ^ np.uint64(order << 58)) >> np.uint64(64 - slot_bits)).astype(np.int64)
+def contexts(key: np.ndarray, model: Model) -> list[np.ndarray]:
+    """A hash of what each predictor knows of each run."""
+    longest = max(model.orders)
+    known = (key & np.uint64((1 << (8 * order)) - 1) if order else word_so_far(key, longest) for order in model.orders)
+    return [mix(k ^ np.uint64((order + 1) << 56)) for k, order in zip(known, model.orders, strict=True)]
+
+
+def slots(context: np.ndarray, key: np.ndarray, place: int, model: Model) -> np.ndarray:
+    """Table entries for the bit at a place of the last byte, given its context and the bits before it."""
+    bits_before = (key >> np.uint64(8 * max(model.orders) + 8 - place)) | np.uint64(1 << place)
+    return ((context + bits_before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - model.slot_bits)).astype(np.int64)
 
 
 def tally(key: np.ndarray, times: np.ndarray, model: Model) -> np.ndarray:
     """Counts of 0 and 1 bits in all tables, for runs that occur so many times."""
     longest = max(model.orders)
     out = np.zeros(model.shape, dtype=np.float32)
+    known = contexts(key, model)
     for place in range(8):
         bit = (key >> np.uint64(8 * longest + 7 - place)) & np.uint64(1) == 1
-        for k, order in enumerate(model.orders):
-            at = slots(key, order, longest, place, model.slot_bits)
+        for k, context in enumerate(known):
+            at = slots(context, key, place, model)
             for value, chosen in ((0, ~bit), (1, bit)):
                 out[k, value] += np.bincount(at[chosen], times[chosen], minlength=1 << model.slot_bits)
     return out
 
 
-def inputs(key: np.ndarray, place: int, tables: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bit at a place of each run, what the predictors say about it (and a constant), and its gate."""
-    longest = max(model.orders)
-    bit = ((key >> np.uint64(8 * longest + 7 - place)) & np.uint64(1)).astype(np.float64)
-    said = np.full((len(key), len(model.orders) + 1), 0.3)
-    gate = np.zeros(len(key), dtype=np.int64)
-    for k, order in enumerate(model.orders):
-        at = slots(key, order, longest, place, model.slot_bits)
-        zeros, ones = np.maximum(tables[k, 0, at], 0), np.maximum(tables[k, 1, at], 0)
-        said[:, k] = np.log((ones + 0.2) / (zeros + 0.2))
-        gate += zeros + ones > 1.5
-    return bit, said, gate * 8 + place
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """What counts say about the next bit; 0 where nothing was seen."""
+    return np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
+
+
+def gates(said: np.ndarray, place: int) -> np.ndarray:
+    """The set of weights for each row of predictions: by how many predictors know the context, and the place."""
+    return np.count_nonzero(said[:, :-1], axis=1) * 8 + place
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -131,23 +135,57 @@ def first_weights(model: Model) -> np.ndarray:
     return np.tile(np.append(np.full(n, 1.0 / n), 0.0), (8 * (n + 1), 1))
 
 
-def slice_counts(texts: Texts, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    key, _ = runs(texts, max(model.orders))
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    key, times = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
     codes, distinct = pd.factorize(key)
-    return distinct, np.bincount(codes, minlength=len(distinct)).astype(np.float64)
+    return distinct, np.bincount(codes, times, minlength=len(distinct)).astype(np.int64)
 
 
-def table_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Texts to their bit counts: compressed pieces of the tables, numbered."""
-    total = np.zeros(model.shape, dtype=np.float32)
+def run_batches(batches: Iterator[pa.RecordBatch], model: Model, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Texts to (run, count), summed as far as most distinct runs fit in memory."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for texts in slices(batch.column(0)):
-            total += tally(*slice_counts(texts, model), model)
+            codes, distinct = pd.factorize(runs(texts, max(model.orders))[0])
+            held.append((distinct, np.bincount(codes, minlength=len(distinct))))
+            if sum(len(h[0]) for h in held) > most:
+                held = [_merged(held)]
+                if len(held[0][0]) > most // 2:
+                    yield _counted(*held.pop())
+    if held:
+        yield _counted(*_merged(held))
+
+
+def _counted(key: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], names=["run", "n"])
+
+
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.float64)
+
+
+def table_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """(run, count) to bit counts: compressed pieces of the tables, numbered."""
+    total = np.zeros(model.shape, dtype=np.float32)
+    for batch in _larger(batches):
+        total += tally(*_columns(batch), model)
     for i, piece in enumerate(total.reshape(-1, 1 << model.segment_bits)):
         if piece.any():
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(piece.tobytes(), 1)])], names=["piece", "counts"])
 
 
+def _larger(batches: Iterator[pa.RecordBatch], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def summed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of the tables to one sum for each piece number in the partition."""
     sums: dict[int, np.ndarray] = {}
@@ -160,35 +198,48 @@ def summed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def weight_batches(batches: Iterator[pa.RecordBatch], tables, model: Model) -> Iterator[pa.RecordBatch]:
-    """Texts to the weights learnt online over them and how their predictions turned out; one row a partition."""
+    """(run, count) to the weights learnt online over them and how their predictions turned out; one row a
+    partition. Each run is predicted from counts that are without one occurrence of itself."""
     weights, turned = first_weights(model), np.zeros((8, PLACES, 2))
-    seen = 0
-    for batch in batches:
-        for texts in slices(batch.column(0)):
-            key, times = slice_counts(texts, model)
-            others = tables.value - tally(key, times, model)
-            seen += len(texts.data)
-            for place in range(8):
-                bit, said, gate = inputs(key, place, others, model)
-                for low in range(0, len(key), 4096):
-                    b, x, g, n = bit[low : low + 4096], said[low : low + 4096], gate[low : low + 4096], times[low : low + 4096]
-                    total = (weights[g] * x).sum(axis=1)
-                    off = (b - _squash(total)) * n
-                    step = np.column_stack([np.bincount(g, off * x[:, k], minlength=len(weights)) for k in range(x.shape[1])])
-                    weights += model.rate * step / np.maximum(np.bincount(g, n, minlength=len(weights)), 1)[:, None]
-                    np.add.at(turned[place], (_place_of(total), b.astype(int)), n)
+    longest, seen = max(model.orders), 0.0
+    for batch in _larger(batches):
+        key, times = _columns(batch)
+        seen += times.sum()
+        known = contexts(key, model)
+        for place in range(8):
+            bit = ((key >> np.uint64(8 * longest + 7 - place)) & np.uint64(1)).astype(np.int64)
+            said = np.full((len(key), len(known) + 1), 0.3)
+            for k, context in enumerate(known):
+                at = slots(context, key, place, model)
+                zeros, ones = (np.maximum(tables.value[k, value, at] - (bit == value), 0) for value in (0, 1))
+                said[:, k] = log_odds(zeros, ones)
+            gate = gates(said, place)
+            for low in range(0, len(key), 4096):
+                b, x, g, n = bit[low : low + 4096], said[low : low + 4096], gate[low : low + 4096], times[low : low + 4096]
+                total = (weights[g] * x).sum(axis=1)
+                off = (b - _squash(total)) * n
+                step = np.column_stack([np.bincount(g, off * x[:, k], minlength=len(weights)) for k in range(x.shape[1])])
+                weights += model.rate * step / np.maximum(np.bincount(g, n, minlength=len(weights)), 1)[:, None]
+                np.add.at(turned[place], (_place_of(total), b), n)
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([weights.ravel()]), pa.array([turned.ravel()])], names=["seen", "weights", "turned"])
 
 
-def log_probability(key: np.ndarray, tables: np.ndarray, weights: np.ndarray, refined: np.ndarray, model: Model) -> np.ndarray:
-    """Decimal logarithm of the chance of the last byte of each run."""
+def log_probability(key: np.ndarray, odds: np.ndarray, weights: np.ndarray, refined: np.ndarray, model: Model) -> np.ndarray:
+    """Decimal logarithm of the chance of the last byte of each run; odds are the log_odds of the tables."""
     out = np.zeros(len(key))
-    for place in range(8):
-        bit, said, gate = inputs(key, place, tables, model)
-        total = (weights[gate] * said).sum(axis=1)
-        one = 0.5 * _squash(total) + 0.5 * refined[place, _place_of(total)]
-        out += np.log10(np.where(bit == 1, one, 1 - one))
+    longest = max(model.orders)
+    for low in range(0, len(key), 1 << 15):  # few enough for the processor's cache
+        part = key[low : low + (1 << 15)]
+        known = contexts(part, model)
+        said = np.full((len(part), len(known) + 1), 0.3, dtype=np.float32)
+        for place in range(8):
+            for k, context in enumerate(known):
+                said[:, k] = odds[k][slots(context, part, place, model)]
+            total = np.einsum("ij,ij->i", weights[gates(said, place)], said)
+            one = 0.5 * _squash(total) + 0.5 * refined[place, _place_of(total)]
+            bit = (part >> np.uint64(8 * longest + 7 - place)) & np.uint64(1) == 1
+            out[low : low + (1 << 15)] += np.log10(np.where(bit, one, 1 - one))
     return out
 
 
@@ -206,11 +257,12 @@ def score_batches(batches: Iterator[pa.RecordBatch], tables, common, weights: np
     of log10(count + 1) over them, and the hashes of its other words."""
     words, counts = common.value
     logs = np.log10(counts + 1.0)
+    odds = log_odds(tables.value[:, 0], tables.value[:, 1])
     for batch in batches:
         for texts in slices(batch.column(0)):
             key, at = runs(texts, max(model.orders))
             codes, distinct = pd.factorize(key)
-            score = np.concatenate([[0], np.cumsum(log_probability(distinct, tables.value, weights, refined, model)[codes])])
+            score = np.concatenate([[0], np.cumsum(log_probability(distinct, odds, weights, refined, model)[codes])])
             hashes = texts.hashes()
             place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
             known = words[place] == hashes
@@ -247,14 +299,16 @@ def text_scores(documents: DataFrame, learn_from: Column, id_column: str = "doc_
     end_log = float(np.log10((ends["n"] if ends else 0) + 1.0))
 
     tables = np.zeros((np.prod(model.shape) >> model.segment_bits, 1 << model.segment_bits), dtype=np.float32)
-    pieces = training.mapInArrow(lambda batches: table_batches(batches, model), "piece long, counts binary")
+    counted = training.mapInArrow(lambda batches: run_batches(batches, model), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
+    gathered = counted.coalesce(max(8, counted.rdd.getNumPartitions() // 8))  # each task sends whole tables
+    pieces = gathered.mapInArrow(lambda batches: table_batches(batches, model), "piece long, counts binary")
     for salted in (["piece", F.pmod(F.spark_partition_id(), F.lit(32))], ["piece"]):
         pieces = pieces.repartition(*salted).mapInArrow(summed_batches, "piece long, counts binary")
     for row in pieces.toLocalIterator():
         tables[row["piece"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.float32)
     shared = spark.sparkContext.broadcast(tables.reshape(model.shape))
 
-    learnt = training.mapInArrow(lambda batches: weight_batches(batches, shared, model), "seen long, weights array<double>, turned array<double>")
+    learnt = counted.mapInArrow(lambda batches: weight_batches(batches, shared, model), "seen double, weights array<double>, turned array<double>")
     sums = learnt.select("seen", F.posexplode(F.arrays_zip("weights", "turned")).alias("i", "v")).groupBy("i").agg(
         (F.sum(F.col("v.weights") * F.col("seen")) / F.sum("seen")).alias("weight"), F.sum("v.turned").alias("turned")).orderBy("i").toPandas()
     weights, turned = first_weights(model), np.zeros((8, PLACES, 2))
