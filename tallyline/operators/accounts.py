@@ -35,6 +35,22 @@ def plan_detail(pricing_plan: Column, is_trial_active: Column) -> Column:
     )
 
 
+def with_annual_contract(df: DataFrame) -> DataFrame:
+    """Subscription status and contract term by the yearly load's rules: bank transfer is a status
+    of its own and doesn't make the term a year."""
+    ctype, period = F.col("contract_type"), F.col("contract_period")
+    return df.withColumn(
+        "subscribe_status",
+        F.when(ctype.isNull() | ctype.rlike(r"^\s*$"), F.lit(None))
+        .when(ctype.contains("O"), "subscribe")
+        .when(ctype.contains("X"), "unsubscribe")
+        .when(ctype.contains("계좌"), "transfer"),
+    ).withColumn(
+        "contract_term",
+        F.when(period.contains("무료"), "trial").when(period.contains("12"), "year").when(period.contains("1"), "month").otherwise("free"),
+    )
+
+
 def with_plan(df: DataFrame) -> DataFrame:
     """Plan, paid status, subscription status, contract term and the summable licence count."""
     detail = plan_detail(F.col("pricing_plan"), F.col("is_trial_active"))

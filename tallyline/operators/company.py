@@ -330,53 +330,47 @@ def payment_ledger_with_schedules(payments: DataFrame, schedules: DataFrame | No
 
 
 def payment_failures(schedules: DataFrame, top: int = 50) -> DataFrame:
-    """Most frequent error messages of failed scheduled payments."""
-    return schedules.where(F.col("status") == "E").groupBy("error_message").agg(
-        F.count(F.lit(1)).alias("row_cnt"), F.count_distinct("company_seq").alias("companies"),
-    ).orderBy(F.col("row_cnt").desc(), F.col("error_message").asc_nulls_last()).limit(top)
+    """Most frequent error messages of scheduled payments that failed; messages compare as they are."""
+    return schedules.where((F.col("status") == "E") & F.col("error_message").isNotNull()) \
+        .groupBy("error_message").agg(F.count(F.lit(1)).alias("row_cnt")) \
+        .orderBy(F.col("row_cnt").desc(), "error_message").limit(top)
 
 
 def department_shape(departments: DataFrame) -> DataFrame:
-    """Department counts, roots, maximum depth and depth quartiles (one row)."""
-    q = F.percentile_approx(F.col("depth"), [0.25, 0.5, 0.75], 10000)
+    """One row: departments, companies that have any, roots, and the spread of depths."""
+    depth = F.col("depth").cast("long")
+    quartile = F.percentile_approx(depth, [0.25, 0.5, 0.75], 10000)
     return departments.agg(
-        F.count(F.lit(1)).alias("departments"),
-        F.count_distinct("company_seq").alias("companies"),
-        F.count_if(F.col("parent_department_seq").isNull() | (F.col("parent_department_seq") == 0)).alias("roots"),
-        F.max("depth").alias("max_depth"),
-        q.alias("depth_quartiles"),
-    )
+        F.count(F.lit(1)).alias("departments"), F.count_distinct("company_seq").alias("companies_with_department"),
+        F.count_if(depth == 0).alias("root_departments"), F.max(depth).alias("max_depth"), F.min(depth).alias("depth_q0"), quartile.alias("_q"),
+    ).select("departments", "companies_with_department", "root_departments", "max_depth", "depth_q0",
+             *[F.get("_q", F.lit(k)).alias(f"depth_q{k + 1}") for k in range(3)], F.col("max_depth").alias("depth_q4"))
 
 
 def join_key_match(trips: DataFrame, purposes: DataFrame) -> DataFrame:
-    """Trip-weighted share of trips whose purpose code finds a purpose row under four candidate
-    keys: code alone, (company, code), and both again among live purposes only.
+    """One row: how many trips with a purpose code find it among their own company's purpose codes,
+    types and names, and among the codes of any company.
 
-    Trips are first counted per (company, code), so the join sees one row per pair.
+    Trips are first counted per (company, code), so the joins see one row per pair.
     """
-    counted = trips.where(F.col("purpose_code").isNotNull()).groupBy("company_seq", "purpose_code") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    live = purposes.where(F.coalesce(F.col("purpose_state"), F.lit("")) != "D")
-    keys = {
-        "code": (purposes.select("purpose_code").distinct(), ["purpose_code"]),
-        "company_code": (purposes.select("company_seq", "purpose_code").distinct(), ["company_seq", "purpose_code"]),
-        "live_code": (live.select("purpose_code").distinct(), ["purpose_code"]),
-        "live_company_code": (live.select("company_seq", "purpose_code").distinct(), ["company_seq", "purpose_code"]),
-    }
-    out = counted
-    for name, (side, cols) in keys.items():
-        out = out.join(side.withColumn(f"_{name}", F.lit(True)), cols, "left")
-    total = F.sum("_n")
-    return out.agg(
-        total.alias("trips_with_code"),
-        *[F.sum(F.when(F.col(f"_{name}"), F.col("_n")).otherwise(0)).alias(f"matched_{name}") for name in keys],
-    )
+    out = trips.where(F.col("purpose_code").isNotNull()).groupBy("company_seq", "purpose_code").agg(F.count(F.lit(1)).alias("_n"))
+    own = {"match_by_code": "purpose_code", "match_by_type": "purpose_type", "match_by_name": "purpose_name"}
+    for name, column in own.items():
+        side = purposes.select("company_seq", F.col(column).alias("purpose_code")).distinct().withColumn(name, F.lit(True))
+        out = out.join(side, ["company_seq", "purpose_code"], "left")
+    out = out.join(purposes.select("purpose_code").distinct().withColumn("match_by_code_only", F.lit(True)), "purpose_code", "left")
+    return out.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"),
+                   *[F.coalesce(F.sum(F.when(F.col(c), F.col("_n"))), F.lit(0)).alias(c) for c in (*own, "match_by_code_only")])
 
 
 def ambiguous_codes(purposes: DataFrame, top: int = 30, samples: int = 8) -> DataFrame:
-    """Purpose codes used with several names, with up to ``samples`` example names."""
-    per = purposes.where(F.col("purpose_code").isNotNull()).groupBy("purpose_code").agg(
-        F.count_distinct("purpose_name").alias("names"),
-        F.slice(F.sort_array(F.collect_set("purpose_name")), 1, samples).alias("sample_names"),
-    )
-    return per.where(F.col("names") > 1).orderBy(F.col("names").desc(), "purpose_code").limit(top)
+    """Purpose codes that go by several names, with how many companies use them and a few of the names."""
+    place = F.row_number().over(Window.partitionBy("purpose_code").orderBy("purpose_name"))
+    names = purposes.where(F.col("purpose_name").isNotNull()).select("purpose_code", "purpose_name").distinct().withColumn("_place", place) \
+        .groupBy("purpose_code").agg(F.count(F.lit(1)).alias("distinct_names"),
+                                     F.collect_list(F.when(F.col("_place") <= samples, F.col("purpose_name"))).alias("sample_names")) \
+        .where(F.col("distinct_names") > 1).alias("n")
+    companies = purposes.groupBy("purpose_code").agg(F.count_distinct("company_seq").alias("companies")).alias("c")
+    return names.join(companies, F.col("n.purpose_code").eqNullSafe(F.col("c.purpose_code"))) \
+        .select("n.purpose_code", "distinct_names", "companies", "sample_names") \
+        .orderBy(F.col("distinct_names").desc(), F.col("purpose_code").asc_nulls_last()).limit(top)

@@ -228,7 +228,7 @@ def classify_v3(keyed: DataFrame) -> DataFrame:
     only strictly earlier accounts, replacing a self-join. NULL keys get a per-account key.
     """
     group = F.coalesce(F.col("company_key"), F.concat(F.lit("#"), F.col("company_code")))
-    t = F.unix_micros(F.col("signup_date").cast("timestamp"))
+    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("signup_date").cast("timestamp_ntz"))
     df = keyed.withColumn("_g", group).withColumn("_t", t)
     w = Window.partitionBy("_g").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("prior_count", F.count(F.lit(1)).over(w)) \

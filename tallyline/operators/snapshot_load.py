@@ -163,7 +163,7 @@ def load_snapshots(
                                         rejects.get(d, 0)))
         runlog.append(spark, log_path, entries)
     except Exception as exc:
-        runlog.append(spark, log_path, [runlog.entry(end, job_name, table_path, "FAIL", 0, 0, 0, str(exc)[:1000])])
+        runlog.append(spark, log_path, [runlog.entry(end, job_name, table_path, "FAIL", 0, 0, 0, str(exc))])
         raise
     if not path_exists(spark, table_path):
         return conformed.where(F.lit(False)).select(*SNAPSHOT_COLUMNS)

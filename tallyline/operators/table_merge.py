@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import runlog
 from tallyline.operators.version_merge import insert_new, newest_versions
-from tallyline.sources.writers import overwrite_partitions, path_exists
+from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists
 
 
 def _day_number(col: Column) -> Column:
@@ -50,14 +50,25 @@ def merge_extracts(stored: DataFrame | None, extracts: DataFrame, key: str, colu
     )
 
 
+def replace_rows(stored: DataFrame | None, rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Rows that are final as they are, with ``_action``: insert, update where they differ from the stored row, or keep."""
+    new = rows.select(*columns)
+    if stored is None:
+        return new.withColumn("_action", F.lit("insert"))
+    old = stored.select(key, F.struct(*columns).alias("_old"))
+    same = F.col("_old").eqNullSafe(F.struct(*columns))
+    return new.join(old, key, "left").select(*columns, F.when(F.col("_old").isNull(), "insert").when(same, "keep").otherwise("update").alias("_action"))
+
+
 def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_path: str, key: str,
                  columns: list[str], run_date: date, job: str, partition: tuple[str, Column] | None = None,
-                 version: str = "updated_at", append_only: bool = False) -> dict:
+                 version: str = "updated_at", append_only: bool = False, final: bool = False) -> dict:
     """Merge ``extracts`` into the table at ``table_path`` and log affected rows.
 
     ``partition`` is (column name, expression) for a derived partition column such as the month
     of ``trip_date``. Rows with a NULL key are rejected and counted. With ``append_only`` stored
-    keys are never updated (first arrival wins). Returns the logged counts.
+    keys are never updated (first arrival wins). With ``final`` there is one row per key, already
+    merged, that replaces the stored one. Returns the logged counts.
     """
     try:
         rejected = extracts.where(F.col(key).isNull()).count()
@@ -68,6 +79,8 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
         batch_keys = extracts.select(key).distinct()
         if append_only:
             merged = insert_new(stored_rows, extracts, key, columns).withColumn("_action", F.lit("insert"))
+        elif final:
+            merged = replace_rows(stored_rows, extracts, key, columns)
         else:
             old = stored_rows.join(batch_keys, key, "left_semi") if stored_rows is not None else None
             merged = merge_extracts(old, extracts, key, columns, version)
@@ -96,21 +109,21 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
                     rewrite = keep.unionByName(changed.select(*columns, name))
                 else:
                     rewrite = changed.select(*columns, name)
-                emptied = [f"{name}={t}" for t in set(touched_old) - set(touched_new) if t is not None]
+                emptied = [partition_folder(name, t) for t in set(touched_old) - set(touched_new)]
                 overwrite_partitions(spark, rewrite, table_path, [name], emptied=_still_empty(rewrite, name, emptied))
         merged.unpersist()
         status = "SUCCESS" if inserted + updated > 0 else "EMPTY"
         runlog.append(spark, log_path, [runlog.entry(run_date, job, table_path, status, inserted, updated, rejected)])
         return {"table": table_path, "status": status, "inserted": inserted, "updated": updated, "rejected": rejected}
     except Exception as exc:
-        runlog.append(spark, log_path, [runlog.entry(run_date, job, table_path, "FAIL", 0, 0, 0, str(exc)[:1000])])
+        runlog.append(spark, log_path, [runlog.entry(run_date, job, table_path, "FAIL", 0, 0, 0, str(exc))])
         raise
 
 
 def _still_empty(rewrite: DataFrame, name: str, candidates: list[str]) -> list[str]:
     if not candidates:
         return []
-    present = {f"{name}={r[0]}" for r in rewrite.select(name).distinct().collect()}
+    present = {partition_folder(name, r[0]) for r in rewrite.select(name).distinct().collect()}
     return [c for c in candidates if c not in present]
 
 

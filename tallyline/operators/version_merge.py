@@ -46,7 +46,7 @@ def newest_versions(extracts: DataFrame, key: str, columns: list[str], version:
     first_only = F.col("__first_only")
     order = [
         F.when(first_only, F.col("__day")).otherwise(F.col(version).isNull().cast("int")).asc(),
-        F.when(first_only, F.lit(0)).otherwise(-F.unix_micros(F.col(version).cast("timestamp"))).asc_nulls_last(),
+        F.when(~first_only, F.col(version)).desc_nulls_last(),
         F.when(first_only, F.lit(0)).otherwise(F.col("__day")).asc(),
         *[F.col(c).desc_nulls_last() for c in columns],
     ]

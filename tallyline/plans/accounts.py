@@ -6,7 +6,7 @@ lazy DataFrame; the snapshot table itself is derived by the loader's latest-uplo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT_RULES, Rules
@@ -94,6 +94,37 @@ def account_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     return milestones_of(acc.with_plan(snapshots(spark, base_dir)))
 
 
+def account_first_app_login(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: first snapshot with an app login and days from signup to it, beside first paid and churned."""
+    rows = acc.with_plan(snapshots(spark, base_dir))
+    login = rows.groupBy("company_code").agg(F.min(F.when(F.col("has_app_login"), F.col("snapshot_date"))).alias("app_first_login_date"))
+    return milestones_of(rows).join(login, "company_code").select(
+        "company_code", "signup_date", "app_first_login_date",
+        F.datediff("app_first_login_date", "signup_date").alias("days_to_first_app_login"), "paid_first_snapshot_date", "churned_date")
+
+
+def account_activity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account snapshot: days since the last trip and console login, and 0/1 usage flags."""
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("int")
+
+    return snapshots(spark, base_dir).select(
+        "snapshot_date", "company_code",
+        F.datediff("snapshot_date", F.to_date("last_trip_date_start")).alias("days_since_last_trip"),
+        F.datediff("snapshot_date", F.to_date("pc_last_login_date")).alias("days_since_last_login"),
+        flag(F.col("total_distance") > 0).alias("has_distance"), flag(F.col("first_trip_date_start").isNotNull()).alias("has_first_trip"),
+        flag(F.col("trip_count_total") >= 2).alias("is_repeat_trip"), flag(F.col("is_trial_active")).alias("is_trial"),
+        flag(F.col("has_app_login")).alias("has_app_login"),
+        flag(F.col("is_booking_date").isNotNull() & F.col("is_trial_active")).alias("is_pre_paid"))
+
+
+def annual_contract_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account snapshot: subscription status and contract term by the yearly load's rules."""
+    return acc.with_annual_contract(snapshots(spark, base_dir)).select(
+        "snapshot_date", "company_code", "subscribe_status", "contract_term",
+        F.try_divide(F.col("total_distance").cast("double"), F.col("user_count")).alias("avg_distance_per_user"))
+
+
 def size_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account (latest row): size codes 0 to 4 for vehicles, users, trips and distance."""
     return acc.with_size_segments(latest_rows(spark, base_dir)).select(

@@ -84,6 +84,12 @@ def _partition_expr(spec):
     return name, F.date_format(F.col(col), "yyyy-MM")
 
 
+def _extract_range(spark: SparkSession, base_dir: str, names: list[str]) -> tuple[date, date]:
+    """First and last extract date over several tables."""
+    ranges = [r for r in (dt_range(read_table(spark, base_dir, name)) for name in names) if r[0] is not None]
+    return min(lo for lo, _ in ranges), max(hi for _, hi in ranges)
+
+
 def merge_source_day(spark: SparkSession, base_dir: str, warehouse: str, day: date,
                      start: date | None = None) -> DataFrame:
     """Merge the extracts dated ``start..day`` (default: only ``day``) of every product-database
@@ -158,7 +164,7 @@ def tombstone_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trip table after the nightly merges with every stored tombstone applied: the
     tombstone table is upserted (newest ``updated_at`` per trip id) and trips are only flagged,
     never removed."""
-    lo, hi = dt_range(read_table(spark, base_dir, "trips"))
+    lo, hi = _extract_range(spark, base_dir, ["trips", "trip_tombstones"])
     warehouse = fresh_path(spark, "tombstones")
     for start, end in ((lo, hi - timedelta(days=1)), (hi, hi)):
         if start > end:
@@ -178,8 +184,9 @@ def tombstone_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Initial load of all extracts but the last day, then the nightly merge of the last day;
-    returns the last run's per-table log (affected rows)."""
-    lo, hi = dt_range(read_table(spark, base_dir, "trips"))
+    returns the last run's per-table log (affected rows). The first load starts at the oldest
+    extract of any table, since companies and users are older than their first trip."""
+    lo, hi = _extract_range(spark, base_dir, [*SOURCE_TABLES, "trip_tombstones"])
     warehouse = fresh_path(spark, "source")
     if lo < hi:
         merge_source_day(spark, base_dir, warehouse, hi - timedelta(days=1), start=lo)
@@ -252,7 +259,7 @@ def annual_rows(landing: DataFrame, year: int, rules: Rules = DEFAULT_RULES) ->
     contract, usage and size fields; the annual load skips name normalisation."""
     rows = coerce_lenient(landing).where(F.col("company_code").isNotNull() & F.col("snapshot_date").isNotNull())
     latest = latest_per_account(rows).where(F.year("signup_date") == year)
-    out = acc.with_size_segments(acc.with_usage(acc.with_plan(acc.with_attribution(latest, rules))))
+    out = acc.with_size_segments(acc.with_usage(acc.with_annual_contract(acc.with_plan(acc.with_attribution(latest, rules)))))
     return out.withColumn("avg_distance_per_user", F.try_divide(F.col("total_distance").cast("double"), F.col("user_count"))) \
         .withColumn("signup_year", F.lit(year)).withColumn(
             "is_test_account", F.coalesce(F.col("company_name").contains("테스트"), F.lit(False)))

@@ -38,6 +38,11 @@ def _merged(spark: SparkSession, base_dir: str, name: str, key: str, columns, ap
     return newest_versions(extracts, key, list(columns))
 
 
+def current_rows(spark: SparkSession, base_dir: str, name: str, key: str) -> DataFrame:
+    """Current rows of a change extract with all its own columns."""
+    return _merged(spark, base_dir, name, key, [c for c in read_table(spark, base_dir, name).columns if c != "dt"])
+
+
 def trip_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips after every extract, newest version per trip (strictly newer versions win)."""
     return _merged(spark, base_dir, "trips", "trip_id", TRIP_COLUMNS)

@@ -32,8 +32,8 @@ def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> Spa
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged writes.
 
-    Uses ``spark.checkpoint.dir`` from the session; only when that is unset does it fall back
-    to a folder under the session's warehouse directory (and register it as checkpoint dir).
+    Uses ``spark.checkpoint.dir`` from the session. Only a session on a single machine may leave
+    it unset; then a folder under its warehouse directory serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,6 +42,8 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tallyline_work"
     try:

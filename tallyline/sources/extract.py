@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.sources.writers import path_exists
+
 
 def changed_between(source: DataFrame, column: str, start=None, end=None) -> DataFrame:
     """Rows with ``start <= column < end``; a missing bound leaves that side open (full mode)."""
@@ -36,6 +38,9 @@ def extract_changes(source: DataFrame, column: str, start, end, landing_path: st
     rows = changed_between(source, column, start, end).withColumn("dt", F.lit(extract_date).cast("date"))
     rows = rows.persist()
     n = rows.count()
+    folder = f"{landing_path.rstrip('/')}/dt={extract_date}"
+    if not n and path_exists(spark := source.sparkSession, folder):
+        spark.createDataFrame([], rows.drop("dt").schema).write.mode("overwrite").parquet(folder)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(landing_path)
     rows.unpersist()
     return n

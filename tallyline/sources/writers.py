@@ -22,12 +22,21 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def partition_folder(name: str, value: object) -> str:
+    """Folder of one partition; NULL has a folder of its own."""
+    return f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet table, clustered by partition columns and sorted inside files."""
+    """Write a Parquet table, clustered by partition columns and sorted inside files.
+
+    Here and below rows are rebalanced rather than repartitioned: small partitions go to one task
+    each, and one that is too large for a task is split over several.
+    """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*(list(partition_by or []) + list(sort_by)))
     writer = out.write.mode(mode)
@@ -46,14 +55,14 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     overwrite with no rows for a partition leaves it untouched.
     """
     if not path_exists(spark, path):
-        df.repartition(*partition_by).write.partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
         return
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     (
         staged.select(*df.columns)
-        .repartition(*partition_by)
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

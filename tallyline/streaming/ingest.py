@@ -16,9 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.operators import runlog
 from tallyline.operators.snapshot_load import KEY, conform_snapshot, latest_upload_per_key
 from tallyline.operators.table_merge import upsert_table
+from tallyline.operators.version_merge import newest_versions
 from tallyline.schemas import SNAPSHOT_COLUMNS
 from tallyline.sources.writers import overwrite_partitions, path_exists
 
+ID_BLOCK = 1_000_000
+
 
 def merge_snapshot_batch(spark: SparkSession, batch: DataFrame, table_path: str, log_path: str) -> None:
     """Merge landing rows of one or more uploads: per key the latest upload wins, and a stored row
@@ -26,7 +29,15 @@ def merge_snapshot_batch(spark: SparkSession, batch: DataFrame, table_path: str,
     conformed = conform_snapshot(batch)
     rows = conformed.where(F.col("company_code").isNotNull())
     incoming = latest_upload_per_key(rows).persist()
-    per_upload = {r["upload_date"]: r["count"] for r in rows.groupBy("upload_date").count().collect()}
+    rejected = {r["upload_date"]: r["count"] for r in conformed.where(F.col("company_code").isNull()).groupBy("upload_date").count().collect()}
+    known = spark.read.parquet(table_path).select(*KEY).withColumn("_known", F.lit(True)) if path_exists(spark, table_path) else \
+        incoming.select(*KEY).where(F.lit(False)).withColumn("_known", F.lit(True))
+    # A key counts as inserted in the first upload that carries it, and as updated in later ones.
+    firsts = rows.groupBy(*KEY).agg(F.min("upload_date").alias("_first")).join(known, list(KEY), "left")
+    seen = rows.select(*KEY, "upload_date").distinct().join(firsts, list(KEY))
+    new = F.col("_known").isNull() & (F.col("upload_date") == F.col("_first"))
+    per_upload = {r["upload_date"]: (r["new"], r["old"]) for r in seen.groupBy("upload_date").agg(
+        F.count_if(new).alias("new"), F.count_if(~new).alias("old")).collect()}
     if not per_upload:
         incoming.unpersist()
         return
@@ -41,7 +52,7 @@ def merge_snapshot_batch(spark: SparkSession, batch: DataFrame, table_path: str,
         merged = j.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"s_{c}")).alias(c) for c in SNAPSHOT_COLUMNS])
     overwrite_partitions(spark, merged, table_path, list(KEY[:1]))
     incoming.unpersist()
-    entries = [runlog.entry(d, "snapshot_stream", table_path, "SUCCESS", 0, n, 0) for d, n in sorted(per_upload.items())]
+    entries = [runlog.entry(d, "snapshot_stream", table_path, "SUCCESS", *n, rejected.get(d, 0)) for d, n in sorted(per_upload.items())]
     runlog.append(spark, log_path, entries)
 
 
@@ -63,7 +74,12 @@ def ingest_snapshots(spark: SparkSession, landing_dir: str, table_path: str, log
 
 def upsert_trip_stream(spark: SparkSession, landing_dir: str, table_path: str, log_path: str, checkpoint: str,
                        columns: list[str], max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start a stream that version-merges trip extracts into a month-partitioned trip table."""
+    """Start a stream that version-merges trip extracts into a month-partitioned trip table.
+
+    Which version wins depends on all extracts of a trip, and files of one extract may come in
+    different micro-batches. So every batch is also appended to ``table_path``_extracts, and each trip that it
+    touches is merged anew from all its rows there. Trip ids ascend, so ID_BLOCK ids to a folder keep that read short.
+    """
     schema = spark.read.parquet(landing_dir).schema
     reader = spark.readStream.schema(schema).option("basePath", landing_dir)
     if max_files_per_trigger:
@@ -74,8 +90,14 @@ def upsert_trip_stream(spark: SparkSession, landing_dir: str, table_path: str, l
         last = batch.agg(F.max("dt")).first()[0]
         if last is None:
             return
-        upsert_table(spark, batch, table_path, log_path, "trip_id", columns, last, "trip_stream",
-                     ("trip_month", F.date_format(F.col("trip_date"), "yyyy-MM")))
+        block = F.floor(F.col("trip_id") / ID_BLOCK)
+        rows = batch.where(F.col("trip_id").isNotNull()).withColumn("id_block", block)
+        rows.write.mode("append").partitionBy("id_block").parquet(f"{table_path}_extracts")
+        blocks = [r[0] for r in rows.select("id_block").distinct().collect()]
+        received = spark.read.schema(rows.schema).parquet(f"{table_path}_extracts").where(F.col("id_block").isin(blocks)) \
+            .join(rows.select("trip_id").distinct(), "trip_id", "left_semi")
+        upsert_table(spark, newest_versions(received, "trip_id", columns), table_path, log_path, "trip_id", columns, last, "trip_stream",
+                     ("trip_month", F.date_format(F.col("trip_date"), "yyyy-MM")), final=True)
 
     return (
         stream.writeStream.foreachBatch(merge)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import accounts as acc
 from tallyline.plans import checks, loads, source
-from tallyline.schemas import TRIP_COLUMNS
 from tallyline.session import fresh_path
-from tallyline.sources.tables import dt_range, read_table
+from tallyline.sources.tables import read_table
 
 
 import os
@@ -26,21 +25,19 @@ def test_nightly_merge_equals_set_wise_merge(spark, folder):
     """Initial load of all but the last extract date, then the nightly run: the stored trips
     equal the set-wise merge with every tombstone applied (also with NULL trip dates)."""
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    lo, hi = dt_range(read_table(spark, data_dir, "trips"))
+    loads.source_daily_merge(spark, data_dir)
+    lo, hi = loads._extract_range(spark, data_dir, [*loads.SOURCE_TABLES, "trip_tombstones"])
     warehouse = fresh_path(spark, "test_source")
     loads.merge_source_day(spark, data_dir, warehouse, hi - timedelta(days=1), start=lo)
     log = loads.merge_source_day(spark, data_dir, warehouse, hi).collect()
     assert {r.job_name for r in log} >= {"merge_trips", "merge_companies", "merge_app_logins", "tombstones"}
-    stored = spark.read.parquet(f"{warehouse}/trips").select(*TRIP_COLUMNS)
-    expected = source.tombstone_apply(spark, data_dir)
-    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
-    companies = spark.read.parquet(f"{warehouse}/companies")
-    assert companies.exceptAll(source.company_version_merge(spark, data_dir)).count() == 0
-    from tallyline.schemas import APP_LOGIN_COLUMNS
-
-    app = spark.read.parquet(f"{warehouse}/app_logins").select(*APP_LOGIN_COLUMNS)
-    expected_app = source.app_login_append(spark, data_dir)
-    assert app.exceptAll(expected_app).count() == 0 and expected_app.exceptAll(app).count() == 0
+    for name, expected in {
+        "trips": source.tombstone_apply, "companies": source.company_version_merge, "company_users": source.user_version_merge,
+        "payments": source.payment_version_merge, "admin_logins": source.admin_login_version_merge, "app_logins": source.app_login_append,
+    }.items():
+        want = expected(spark, data_dir)
+        stored = spark.read.parquet(f"{warehouse}/{name}").select(*want.columns)
+        assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0, name
 
 
 def _rank_ok(values: list[int], got: int, q: float) -> bool:

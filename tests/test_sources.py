@@ -72,22 +72,22 @@ def test_schedule_ledger_and_failures(spark):
     assert led == {1: ("success", 5000, "renewal"), 2: ("fail", 0, "renewal"), 3: ("fail", 0, "renewal"),
                    4: ("reserved", 0, "renewal")}
     fails = [tuple(r) for r in co.payment_failures(sched).collect()]
-    assert fails == [("card declined", 2, 2)]
+    assert fails == [("card declined", 2)]
 
 
 def test_purpose_and_department_checks(spark):
     trips = spark.createDataFrame([(1, "P1")] * 3 + [(2, "P1"), (2, "P9"), (3, None)], "company_seq long, purpose_code string")
     purposes = spark.createDataFrame(
-        [(1, "P1", "업무", "A"), (3, "P1", "출장", "D"), (2, "P2", "출퇴근", "A")],
-        "company_seq long, purpose_code string, purpose_name string, purpose_state string")
+        [(1, "P1", "업무", "A"), (3, "P1", "출장", "P9"), (2, "P2", "출퇴근", "P9")],
+        "company_seq long, purpose_code string, purpose_name string, purpose_type string")
     m = co.join_key_match(trips, purposes).first()
-    assert (m.trips_with_code, m.matched_code, m.matched_company_code, m.matched_live_company_code) == (5, 4, 3, 3)
+    assert m.asDict() == {"total_rows": 5, "match_by_code": 3, "match_by_type": 1, "match_by_name": 0, "match_by_code_only": 4}
     amb = co.ambiguous_codes(purposes).first()
-    assert (amb.purpose_code, amb.names, amb.sample_names) == ("P1", 2, ["업무", "출장"])
+    assert (amb.purpose_code, amb.distinct_names, amb.companies, amb.sample_names) == ("P1", 2, 2, ["업무", "출장"])
     deps = spark.createDataFrame([(1, 1, None, 0), (2, 1, 1, 1), (3, 2, 0, 0)],
                                  "department_seq long, company_seq long, parent_department_seq long, depth long")
     d = co.department_shape(deps).first()
-    assert (d.departments, d.companies, d.roots, d.max_depth) == (3, 2, 2, 1)
+    assert tuple(d) == (3, 2, 2, 1, 0, 0, 0, 1, 1)
 
 
 def test_reconcile_reports_sides(spark):
