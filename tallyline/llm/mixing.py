@@ -88,6 +88,7 @@ def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     source is a source. Rows that repeat an id are taken together. Runs on the same rows agree.
     """
     work_root(documents.sparkSession)
+    documents = documents.drop("size", "source_size", "target", "placements")
     order = F.xxhash64(F.lit(mix.seed), F.col(id_column))
     block = F.pmod(F.xxhash64(F.lit(mix.seed + 1), F.col(id_column)), F.lit(mix.blocks)).cast("int")
     slim = documents.select(F.col(source_column).alias("source"), block.alias("block"), order.alias("draw"),
@@ -116,14 +117,13 @@ def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column
         .groupBy("u.source", "u.block").agg(F.sort_array(F.collect_list(F.struct("unit", "shard", limit.alias("limit")))).alias("places"))
     table = dealt.where(F.col("pass") == 0).alias("d").join(
         places.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.block") == F.col("p.block")), "left") \
-        .select(F.col("d.source").alias("_source"), F.col("d.block").alias("_block"), "source_size", "target", "places").checkpoint()
+        .select(F.col("d.source").alias("_source"), F.col("d.block").alias("_block"), "source_size", "target", F.col("places").alias("_places")).checkpoint()
     if table.count() <= mix.broadcast_blocks:
         table = F.broadcast(table)
 
-    taken = F.filter(F.coalesce("places", F.array().cast("array<struct<unit:int,shard:int,limit:bigint>>")), lambda p: order <= p["limit"])
-    columns = [c for c in documents.columns if c not in ("size", "source_size", "target", "placements")]
+    taken = F.filter(F.coalesce("_places", F.array().cast("array<struct<unit:int,shard:int,limit:bigint>>")), lambda p: order <= p["limit"])
     return documents.join(table, F.col(source_column).eqNullSafe(F.col("_source")) & (block == F.col("_block"))).select(
-        *columns, word_count(F.col(text_column)).alias("size"), "source_size", "target",
+        *documents.columns, word_count(F.col(text_column)).alias("size"), "source_size", "target",
         F.transform(taken, lambda p: p["shard"]).alias("placements"))
 
 

@@ -22,7 +22,8 @@ def shingle_sets(texts: Texts, width: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     words = texts.hashes()
     full = words.copy()
     for k in range(1, width):
-        full[: len(words) - k] = full[: len(words) - k] * _STEP + words[k:]
+        n = max(len(words) - k, 0)
+        full[:n] = full[:n] * _STEP + words[k:]
     full = mix(full)
     counts = np.diff(texts.word_at)
     at = np.concatenate([[0], np.cumsum(np.where(counts >= width, counts - width + 1, np.minimum(counts, 1)))])
