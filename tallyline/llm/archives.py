@@ -105,9 +105,23 @@ def described(head: bytes, body: bytes) -> tuple:
             fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), key(fields.get("WARC-Refers-To")), int(sent[1]) if sent else len(body))
 
 
-def _row(values: tuple, names: list[str]) -> pa.RecordBatch:
+def _batched(rows: Iterator[tuple], names: list[str], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows to batches of a few hundred, or fewer if their binary values are large."""
     kinds = {"payload_bytes": pa.int64(), "offset": pa.int64(), "length": pa.int64(), "archive": pa.int32(), "member": pa.binary(), "payload": pa.binary()}
-    return pa.RecordBatch.from_arrays([pa.array([v], type=kinds.get(n, pa.string())) for v, n in zip(values, names, strict=True)], names=names)
+    held: list[tuple] = []
+    size = 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v, type=kinds.get(n, pa.string())) for v, n in zip(zip(*held, strict=True), names, strict=True)], names=names)
+
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, bytes))
+        if len(held) == 500 or size > most_bytes:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
 
 
 _NAMES = [f.split()[0] for f in _FIELDS.split(", ")]
@@ -115,11 +129,13 @@ _NAMES = [f.split()[0] for f in _FIELDS.split(", ")]
 
 def member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of archives to each record as a gzip member, and where it will lie in the new archive."""
-    archive, offset = TaskContext.get().partitionId(), 0
-    for head, body in records_of(batches):
-        member = gzip.compress(head + BREAK.encode() + body + BREAK.encode(), 6, mtime=0)
-        yield _row((archive, offset, len(member), member, *described(head, body)), ["archive", "offset", "length", "member", *_NAMES])
-        offset += len(member) + len(EMPTY_MEMBER)
+    def rows() -> Iterator[tuple]:
+        archive, offset = TaskContext.get().partitionId(), 0
+        for head, body in records_of(batches):
+            member = gzip.compress(head + BREAK.encode() + body + BREAK.encode(), 6, mtime=0)
+            yield archive, offset, len(member), member, *described(head, body)
+            offset += len(member) + len(EMPTY_MEMBER)
+    return _batched(rows(), ["archive", "offset", "length", "member", *_NAMES])
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
@@ -141,8 +157,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of a folder of gzipped archives, with the payload of those that have one."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for head, body in records_of(batches):
-            yield _row((*described(head, body), body.partition(BREAK.encode())[2]), [*_NAMES, "payload"])
+        found = ((*described(head, body), body.partition(BREAK.encode())[2]) for head, body in records_of(batches))
+        return _batched(found, [*_NAMES, "payload"])
     return _pieces(spark, path).mapInArrow(rows, f"{_FIELDS}, payload binary")
 
 
