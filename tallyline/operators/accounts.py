@@ -113,8 +113,7 @@ def test_flag(probe: Column, digits: Column | None, override: Column | None, rul
 def with_test_flag(df: DataFrame, overrides: DataFrame | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adds ``is_test_account``, ``manual_override`` and ``manual_override_reason``.
 
-    Overrides are a declared list with one row per code; they are joined with a broadcast
-    hint, since their size is bounded by the number of manual decisions people make.
+    Overrides are a declared list with one row per code.
     """
     out = df
     if "_name_nfkc" not in out.columns:
@@ -125,7 +124,7 @@ def with_test_flag(df: DataFrame, overrides: DataFrame | None, rules: Rules = DE
             F.col("override").alias("manual_override"),
             F.col("reason").alias("manual_override_reason"),
         )
-        out = out.join(F.broadcast(ov), "company_code", "left")
+        out = out.join(ov, "company_code", "left")
     else:
         out = out.withColumn("manual_override", F.lit(None).cast("string")).withColumn(
             "manual_override_reason", F.lit(None).cast("string"))

@@ -119,11 +119,11 @@ def link_accounts(population: DataFrame, export: DataFrame, decisions: DataFrame
 
 
 def review_candidates(population: DataFrame, components: DataFrame, export: DataFrame,
-                      decisions: DataFrame, new_since=None) -> DataFrame:
+                      decisions: DataFrame, new_since=None, new_until=None) -> DataFrame:
     """Same-name account pairs, prior signup earlier, not linked, at most one with a number, undecided.
 
-    ``new_since`` keeps only newer accounts signed up on or after that date (the weekly job
-    reviews the last two weeks), so the name join grows with the period's signups.
+    ``new_since`` and ``new_until`` keep only newer accounts signed up between these dates (the
+    weekly job reviews two weeks), so the name join grows with the period's signups.
     """
     acc = population.select("company_code", "company_name", "company_name_norm", "corporate_number_norm",
                             F.col("signup_date").alias("_signup")) \
@@ -133,6 +133,8 @@ def review_candidates(population: DataFrame, components: DataFrame, export: Data
     new = acc.select(*[F.col(c).alias(f"n_{c}") for c in acc.columns])
     if new_since is not None:
         new = new.where(F.to_date("n__signup") >= F.lit(new_since).cast("date"))
+    if new_until is not None:
+        new = new.where(F.to_date("n__signup") <= F.lit(new_until).cast("date"))
     old = acc.select(*[F.col(c).alias(f"p_{c}") for c in acc.columns])
     pairs = new.join(old, F.col("n_company_name_norm") == F.col("p_company_name_norm")).where(
         (F.col("p__signup") < F.col("n__signup"))

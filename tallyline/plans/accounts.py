@@ -133,8 +133,7 @@ def size_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _survivor_input(df: DataFrame, ov: DataFrame, rules: Rules) -> DataFrame:
     df = acc.with_identity(acc.with_plan(df), rules)
-    return df.join(
-        F.broadcast(ov.select("company_code", F.col("override").alias("manual_override"))), "company_code", "left")
+    return df.join(ov.select("company_code", F.col("override").alias("manual_override")), "company_code", "left")
 
 
 def latest_account_survivors(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

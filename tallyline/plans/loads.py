@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.config import DEFAULT_RULES, Rules
@@ -19,6 +19,8 @@ from tallyline.operators import runlog
 from tallyline.operators.history import latest_per_account
 from tallyline.operators.snapshot_load import load_snapshots
 from tallyline.operators.table_merge import mark_tombstones, upsert_table
+from tallyline.operators.version_merge import newest_versions
+from tallyline.plans import health
 from tallyline.plans import source as src
 from tallyline.schemas import (
     ADMIN_LOGIN_COLUMNS,
@@ -32,7 +34,7 @@ from tallyline.schemas import (
 )
 from tallyline.session import fresh_path
 from tallyline.sources.tables import dt_range, read_table, table_path
-from tallyline.sources.writers import overwrite_partitions, path_exists, write_table
+from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists, write_table
 
 # Product-database tables: (input table, key, columns, derived partition, append only).
 SOURCE_TABLES = {
@@ -135,6 +137,38 @@ def trip_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_table_job(spark, base_dir, "trips")
 
 
+def extract_runs(extracts: DataFrame, key: str, version: str = "updated_at", extract_col: str = "dt") -> DataFrame:
+    """What merging each extract in turn changes: (target_date, inserted_rows, updated_rows, rejected_rows).
+
+    A stored version only grows, so a key is updated where an extract's greatest version is over
+    all before it; a key that first came without a version never changes. One window over
+    (key, extract) pairs tells it for every run at once.
+    """
+    rejected = extracts.groupBy(F.col(extract_col).alias("target_date")).agg(F.count_if(F.col(key).isNull()).alias("rejected_rows"))
+    reduced = extracts.where(F.col(key).isNotNull()).groupBy(key, F.col(extract_col).alias("target_date")).agg(F.max(version).alias("_version"))
+    earlier = Window.partitionBy(key).orderBy("target_date").rowsBetween(Window.unboundedPreceding, -1)
+    runs = reduced.withColumn("_first", F.count("*").over(earlier) == 0) \
+        .withColumn("_versioned", F.first("_version").over(earlier).isNotNull()).withColumn("_stored", F.max("_version").over(earlier))
+    newer = ~F.col("_first") & F.col("_versioned") & (F.col("_version") > F.col("_stored"))
+    counts = runs.groupBy("target_date").agg(F.count_if("_first").alias("inserted_rows"), F.count_if(newer).alias("updated_rows"))
+    return rejected.join(counts, "target_date", "left").select(
+        "target_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted_rows", "updated_rows", "rejected_rows")])
+
+
+def trip_merge_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every trip extract into a new trip table kept by month; returns the log, one run per extract."""
+    extracts = read_table(spark, base_dir, "trips")
+    root = fresh_path(spark, "trip_runs")
+    table, log = f"{root}/trips", f"{root}/run_log"
+    with runlog.failures_logged(spark, log, dt_range(extracts)[1], "merge_trips", table):
+        month, expr = _partition_expr(SOURCE_TABLES["trips"][2])
+        write_table(newest_versions(extracts, "trip_id", list(TRIP_COLUMNS)).withColumn(month, expr), table, [month])
+        runlog.append_runs(extract_runs(extracts, "trip_id"), log, "merge_trips", table)
+    return runlog.read(spark, log).select(
+        F.col("target_date").alias("load_date"), F.col("inserted_rows").alias("inserted"), F.col("updated_rows").alias("updated"),
+        (F.col("inserted_rows") + F.col("updated_rows")).alias("affected_rows"), "status")
+
+
 def company_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The company table built by the nightly merge job (run log)."""
     return merge_table_job(spark, base_dir, "companies")
@@ -323,8 +357,6 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
     days = bound.select(F.explode(F.sequence(start, F.col("_last"))).alias("_day"))
     spine = companies.crossJoin(F.broadcast(days))
     df = spine.join(events, ["company_seq", "_day"], "left")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("company_seq").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
 
     def running(col: str):
@@ -342,12 +374,49 @@ def company_daily_rows(spark: SparkSession, base_dir: str, first_day: date = dat
 
 
 def company_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every (date, company) from 2024-01-01 with activity accumulated up to that date."""
-    return company_daily_rows(spark, base_dir)
+    """Write every (date, company) from 2024-01-01 with activity accumulated up to that date, one
+    partition and one run-log row per date; returns the stored table."""
+    root = fresh_path(spark, "company_daily")
+    table, log = f"{root}/company_daily", f"{root}/run_log"
+    with runlog.failures_logged(spark, log, date.today(), "company_daily", table):
+        rows = company_daily_rows(spark, base_dir)
+        write_table(rows, table, ["snapshot_date"])
+        stored = spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
+        zero = F.lit(0).cast("long")
+        runlog.append_runs(stored.groupBy(F.col("snapshot_date").alias("target_date")).agg(F.count("*").alias("inserted_rows"))
+                           .withColumn("updated_rows", zero).withColumn("rejected_rows", zero), log, "company_daily", table)
+    return stored
+
+
+def company_day_rows(spark: SparkSession, base_dir: str, day: date) -> DataFrame:
+    """One date of the company snapshot with current users, departments and contract beside the activity up to it."""
+    activity = company_daily_rows(spark, base_dir, first_day=day, last_day=day)
+    users = co.user_summary(src.company_version_merge(spark, base_dir), src.user_version_merge(spark, base_dir),
+                            src.payment_version_merge(spark, base_dir), F.lit(None).cast("timestamp_ntz"))
+    user_counts = ["user_count_total", "active_count", "pending_count", "withdrawn_count", "admin_count", "member_active_count"]
+    departments = health.company_onboarding_health(spark, base_dir).select("company_seq", "department_count")
+    contracts = health.company_contract_state(spark, base_dir, day).select(
+        "company_seq", "is_auto_pay", "contract_end_date", "days_to_contract_end")
+    attributes = ["snapshot_date", "company_seq", "plan_level", "enabled_state", "is_withdrawn"]
+    return activity.join(users.select("company_seq", *user_counts), "company_seq").join(departments, "company_seq") \
+        .join(contracts, "company_seq").select(
+            *attributes, *user_counts, "department_count", "is_auto_pay", "contract_end_date", "days_to_contract_end",
+            *[c for c in activity.columns if c not in attributes])
 
 
 def write_company_day(spark: SparkSession, base_dir: str, table: str, log_path: str, day: date) -> None:
-    """Replace the ``snapshot_date = day`` partition with a full recompute for that date."""
-    rows = company_daily_rows(spark, base_dir, first_day=day, last_day=day)
-    overwrite_partitions(spark, rows, table, ["snapshot_date"])
-    runlog.append(spark, log_path, [runlog.entry(day, "company_daily", table, "SUCCESS", 0, 0, 0)])
+    """Replace the ``snapshot_date = day`` partition with a full recompute for that date, and log it."""
+    with runlog.failures_logged(spark, log_path, day, "company_daily", table):
+        rows = src.materialize(spark, company_day_rows(spark, base_dir, day), "company_day")
+        written = rows.count()
+        emptied = [] if written else [partition_folder("snapshot_date", day)]
+        overwrite_partitions(spark, rows, table, ["snapshot_date"], emptied)
+        runlog.append(spark, log_path, [runlog.entry(day, "company_daily", table, "SUCCESS" if written else "EMPTY", written)])
+
+
+def company_snapshot_day(spark: SparkSession, base_dir: str, day: date = date(2026, 9, 30)) -> DataFrame:
+    """Store one day of the company snapshot in a new table and return that partition."""
+    root = fresh_path(spark, "company_day")
+    write_company_day(spark, base_dir, f"{root}/company_daily", f"{root}/run_log", day)
+    stored = spark.read.parquet(f"{root}/company_daily").where(F.col("snapshot_date") == F.lit(day))
+    return stored.select("snapshot_date", *[c for c in stored.columns if c != "snapshot_date"])

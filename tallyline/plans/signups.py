@@ -53,11 +53,11 @@ def account_components(spark: SparkSession, base_dir: str, snap=None, rules: Rul
 
 
 def review_candidates(spark: SparkSession, base_dir: str, snap=None, rules: Rules = DEFAULT_RULES,
-                      new_since=None) -> DataFrame:
-    """Pairs for a person to judge; ``new_since`` limits the newer side to recent signups."""
+                      new_since=None, new_until=None) -> DataFrame:
+    """Pairs for a person to judge; ``new_since`` and ``new_until`` bound the newer side's signup."""
     pop = population(spark, base_dir, snap, rules)
     return ident.review_candidates(pop, _components(spark, base_dir, pop), admin_export_clean(spark, base_dir),
-                                   read_table(spark, base_dir, "match_decisions"), new_since)
+                                   read_table(spark, base_dir, "match_decisions"), new_since, new_until)
 
 
 def _prior(spark: SparkSession, base_dir: str, pop: DataFrame, floor_date=None,
@@ -134,6 +134,13 @@ def weekly_signup_report(spark: SparkSession, base_dir: str, week=None, snap=Non
     return out.select("metric", "this_week", "last_week", (F.col("this_week") - F.col("last_week")).alias("change"))
 
 
+def review_candidates_window(spark: SparkSession, base_dir: str, week=None, snap=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The reviewer's weekly list: pairs whose newer account signed up in the report week or the one before."""
+    snap = snap or snapshot_date_range(spark, base_dir)[1]
+    start = report_week(snap, week)
+    return review_candidates(spark, base_dir, snap, rules, start - timedelta(days=7), start + timedelta(days=6))
+
+
 def publish_weekly_report(report: DataFrame, path: str, snap: date, week: date) -> None:
     """Write the report as ordered CSV, stamped with the snapshot date, week and policy version."""
     order = F.array_position(F.array(*[F.lit(m) for m in (

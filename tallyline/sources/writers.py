@@ -75,5 +75,6 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """Ordered CSV with a header; NULL cells are written blank. Part files follow the order."""
-    df.orderBy(*order_by).write.mode("overwrite").option("header", True).csv(path)
+    """Ordered CSV with a header in a new folder; NULL cells are written blank. Part files follow the
+    order; columns starting with _ only serve it and are left out."""
+    df.orderBy(*order_by).select(*[c for c in df.columns if not c.startswith("_")]).write.option("header", True).csv(path)

@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = (
     "account_snapshots", "companies", "company_users", "trips", "trip_tombstones", "payments",
     "admin_logins", "app_logins", "account_overrides", "match_decisions", "admin_export", "search_stats",
+    "pay_states", "departments", "trip_purposes", "pay_schedules",
 )
 
 

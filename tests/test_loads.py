@@ -169,10 +169,32 @@ def test_company_day_partition_is_replaced(spark, data_dir):
     day = date(2024, 3, 1)
     write_company_day(spark, data_dir, f"{root}/t", f"{root}/log", day)
     write_company_day(spark, data_dir, f"{root}/t", f"{root}/log", day)
-    got = spark.read.parquet(f"{root}/t").drop("snapshot_date")
+    stored = spark.read.parquet(f"{root}/t")
     full = company_daily_rows(spark, data_dir).where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-    assert got.exceptAll(full.select(*got.columns)).count() == 0 and full.select(*got.columns).exceptAll(got).count() == 0
-    assert runlog.read(spark, f"{root}/log").count() == 2
+    got = stored.select(*full.columns)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    assert [(r.status, r.inserted_rows) for r in runlog.read(spark, f"{root}/log").collect()] == [("SUCCESS", stored.count())] * 2
+
+
+def test_runs_of_extracts_equal_merging_them_in_turn(spark):
+    """Counts per extract against a plain loop; versions are missing, equal, older and newer."""
+    from tallyline.plans.loads import extract_runs
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, *range(12)]), date(2026, 1, 1 + rnd.randrange(9)),
+             rnd.choice([None, *(datetime(2026, 1, d) for d in range(1, 8))])) for _ in range(150)]
+    stored, want = {}, []
+    for day in sorted({r[1] for r in rows}):
+        batch = {}
+        for key, dt, version in rows:
+            if dt == day and key is not None:
+                batch[key] = max(batch.get(key) or datetime.min, version or datetime.min)
+        new = [k for k in batch if k not in stored]
+        changed = [k for k in batch if k in stored and stored[k] > datetime.min and batch[k] > stored[k]]
+        stored |= {k: batch[k] for k in new + changed}
+        want.append((day, len(new), len(changed), sum(1 for r in rows if r[1] == day and r[0] is None)))
+    got = extract_runs(spark.createDataFrame(rows, "trip_id long, dt date, updated_at timestamp_ntz"), "trip_id").collect()
+    assert sorted(tuple(r) for r in got) == want
 
 
 def test_reports_read_stored_tables(spark, data_dir):
