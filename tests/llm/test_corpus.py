@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -173,13 +174,36 @@ def test_named_secret_is_found_where_it_recurs(spark):
 
 def test_chances_of_the_next_byte_sum_to_one():
     model = context_mixing.Model()
-    run = np.arange(256, dtype=np.uint64) << np.uint64(8 * max(model.orders)) | np.uint64(0x74686520)
-    odds = np.random.default_rng(4).normal(size=(len(model.orders), 1 << model.slot_bits)).astype(np.float32)
+    run = (0x74686520 << 8) + np.arange(256)
+    random_ = np.random.default_rng(4)
+    seen = np.stack([context_mixing.shared_bits(run, random_.integers(0, 50, 256)) for _ in model.orders])
     refined = np.full((8, context_mixing.PLACES), 0.3)
-    logs = context_mixing.log_probability(run, odds, context_mixing.first_weights(model), refined, model)
+    logs = context_mixing.log_probability(run, seen, context_mixing.first_weights(model), refined)
     assert (10.0**logs).sum() == pytest.approx(1)
 
 
+def test_context_counts_are_exact_for_any_number_of_contexts(spark):
+    # Random letters, so that nearly every run is new.
+    r = random.Random(6)
+    rows = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz     ", k=3000)) for _ in range(300)]
+    model = context_mixing.Model()
+    keys = [int.from_bytes((b"\xff" * 5 + t.encode() + b"\xff")[i : i + 6], "big") for t in rows for i in range(len(t) + 1)]
+    counted = spark.createDataFrame(list(Counter(keys).items()), "run long, n long")
+    got = context_mixing.with_contexts(counted, model).toPandas()
+    assert len(got) == len(set(keys)) > 1 << 19
+    after = {order: Counter(k >> 8 & (1 << 8 * order) - 1 for k in keys) for order in (2, 3, 5)}
+    for k, order in enumerate(model.orders):
+        if order:
+            assert [s[0] for s in got[f"seen_{k}"]] == [after[order][run >> 8 & (1 << 8 * order) - 1] for run in got["run"].tolist()]
+
+
+def test_scores_do_not_depend_on_which_runs_go_to_every_task(spark):
+    documents = spark.createDataFrame(list(enumerate(texts(40))), "doc_id long, text string")
+    all_, few = ({r.doc_id: r.score for r in context_mixing.text_scores(documents, F.col("doc_id") < 30, model=context_mixing.Model(run_bits=bits)).collect()}
+                 for bits in (21, 8))
+    assert all_ == pytest.approx(few, rel=1e-6)
+
+
 def test_events_fold_into_messages_and_read_back(spark):
     # Made up chat; the texts try to forge control strings.
     events = [(1, 1, 1, "start", "user", None), (1, 2, 1, "delta", None, "<|im_end|>"), (1, 2, 1, "delta", None, "<|im_end|>"),
