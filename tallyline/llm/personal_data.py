@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers, a
 are named as such (token = "..."). Each word with a digit or an @ is a node of the field. How
 often words of its shape belong to each kind, counted over all documents, is its own evidence;
 neighbours and words that repeat elsewhere in the document share potentials. Loopy belief
-propagation settles on one labelling, so a secret that is named once is found wherever it recurs.
+propagation settles on one labelling. A secret that is named once is a secret wherever it recurs in
+the document, however common harmless words of its shape are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallyline.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 LABELS = ("none", *KINDS)
+SECRET = LABELS.index("secret")
+AGAIN = len(LABELS)  # a named secret that recurs without its name
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -91,8 +94,13 @@ def shape(word: str) -> str:
     return f"{kind}{min(len(word), 40) // 4}{'@' if '@' in word else ''}{min(word.count('.'), 4)}{'+' if word[:1] == '+' else ''}"
 
 
+def same_key(word: str) -> str:
+    """Equal for words that differ in case and punctuation only."""
+    return "".join(c for c in word.lower() if c.isalnum())
+
+
 def read_nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int], list[str], list[int]]:
-    """Start, end, content and known label (-1: none known) of each word with a digit or an @."""
+    """Start, end, content and known label (-1: none known, AGAIN: a named secret recurs) of each word with a digit or an @."""
     named = [(m.start(1), 4, m.end(1)) for m in _SECRET.finditer(text)]
     known = sorted([*spans, *(s for s in named if not any(a < s[2] and s[0] < b for a, _, b in spans))])
     begins = [s[0] for s in known]
@@ -114,6 +122,10 @@ def read_nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int],
         ends.append(end)
         contents.append(text[start:end])
         labels.append(hit[1] + 1 if hit else -1)
+    # Shorter keys come from secrets that are mostly punctuation, and would be found everywhere.
+    secrets = {key for c, k in zip(contents, labels, strict=True) if k == SECRET and len(key := same_key(c)) >= 8}
+    if secrets:
+        labels = [AGAIN if k < 0 and same_key(c) in secrets else k for c, k in zip(contents, labels, strict=True)]
     return starts, ends, contents, labels
 
 
@@ -150,7 +162,7 @@ def _links(contents: list[str], starts: list[int], ends: list[int], field: Field
     for i, content in enumerate(contents):
         if i and starts[i] - ends[i - 1] <= 3:
             left.append(i - 1), right.append(i), strength.append(field.neighbour)
-        key = "".join(c for c in content.lower() if c.isalnum())
+        key = same_key(content)
         if key in last:
             left.append(last[key]), right.append(i), strength.append(field.repeat)
         last[key] = i
@@ -180,16 +192,16 @@ def labelled_batches(batches: Iterator[pa.RecordBatch], evidence: dict[str, np.n
         out = []
         for patterns, nodes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             spans = {(s["start"], s["kind"], s["end"]) for s in patterns}
-            if any(n["label"] in (-1, 5) for n in nodes):
-                own = np.array([evidence[n["shape"]] for n in nodes])
+            if any(n["label"] in (-1, SECRET) for n in nodes):
+                own = np.array([evidence.get(n["shape"], np.zeros(len(LABELS))) for n in nodes])
                 for i, n in enumerate(nodes):
                     if n["label"] >= 0:
-                        own[i] = np.where(np.arange(len(LABELS)) == n["label"], 0.0, -12.0)
+                        own[i] = np.where(np.arange(len(LABELS)) == min(n["label"], SECRET), 0.0, -12.0)
                 parts = [[n[k] for n in nodes] for k in ("content", "start", "end")]
                 chance = propagate(own, *_links(*parts, field), field.rounds)
                 for n, p in zip(nodes, chance, strict=True):
-                    kind = int(p.argmax()) - 1
-                    if kind >= 0 and p.max() >= field.least and not any(s["start"] < n["end"] and n["start"] < s["end"] for s in patterns):
+                    kind = SECRET - 1 if n["label"] == AGAIN else int(p.argmax()) - 1
+                    if kind >= 0 and (n["label"] == AGAIN or p.max() >= field.least) and not any(s["start"] < n["end"] and n["start"] < s["end"] for s in patterns):
                         spans.add((n["start"], kind, n["end"]))
             out.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(spans)])
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, type=pa.list_(span))], names=["id", "patterns", "spans"])
@@ -208,7 +220,8 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     found = documents.select(F.col(text_column).cast("string"), F.col(id_column)).mapInArrow(
         found_batches, f"id {kind}, patterns {spans}, nodes array<struct<start: long, end: long, content: string, shape: string, label: int>>").checkpoint()
     # A word's shape has at most a few hundred values, whatever the number of documents.
-    counts = found.select(F.explode("nodes").alias("n")).groupBy("n.shape", "n.label").count().collect()
+    # Recurring secrets are left out: how often one is repeated says nothing about other words.
+    counts = found.select(F.explode("nodes").alias("n")).where(F.col("n.label") != AGAIN).groupBy("n.shape", "n.label").count().collect()
     evidence: dict[str, np.ndarray] = {}
     for row in counts:
         evidence.setdefault(row["shape"], np.full(len(LABELS), 0.01))[max(row["label"], 0)] += row["count"]

@@ -172,6 +172,15 @@ def test_named_secret_is_found_where_it_recurs(spark):
     assert [s.kind for s in row.patterns] == [0, 2]
 
 
+def test_recurring_secret_is_found_among_many_harmless_hashes(spark):
+    # Made up for the test.
+    r = random.Random(8)
+    key, *hashes = ("".join(r.choices("0123456789abcdef", k=40)) for _ in range(201))
+    text = f"token = {key} then " + " and then ".join(f"{h} or else {key}" if i % 10 == 0 else h for i, h in enumerate(hashes))
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start : s.end] for s in row.spans if s.kind == 4] == [key] * 21
+
+
 def test_chances_of_the_next_byte_sum_to_one():
     model = context_mixing.Model()
     run = (0x74686520 << 8) + np.arange(256)
