@@ -1,7 +1,7 @@
 """Personal data and secrets in text: patterns, extended by a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers, and secrets that
-are named as such (token = "..."). Each word with a digit or an @ is a node of the field. How
+are named as such (token = "..."). Each of these, and each other word with a digit or an @, is a node of the field. How
 often words of its shape belong to each kind, counted over all documents, is its own evidence;
 neighbours and words that repeat elsewhere in the document share potentials. Loopy belief
 propagation settles on one labelling. A secret that is named once is a secret wherever it recurs in
@@ -13,8 +13,9 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -99,29 +100,36 @@ def same_key(word: str) -> str:
     return "".join(c for c in word.lower() if c.isalnum())
 
 
+def _touching(spans: list[tuple[int, int, int]], inside: bool = False) -> Callable[[int, int], bool]:
+    """Tells whether a part of the text overlaps one of the sorted spans or, with inside, lies within one."""
+    begins = [s[0] for s in spans]
+    furthest = list(accumulate((s[2] for s in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        k = bisect_left(begins, start + 1 if inside else end)
+        return k > 0 and (furthest[k - 1] >= end if inside else furthest[k - 1] > start)
+
+    return test
+
+
 def read_nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int], list[str], list[int]]:
-    """Start, end, content and known label (-1: none known, AGAIN: a named secret recurs) of each word with a digit or an @."""
-    named = [(m.start(1), 4, m.end(1)) for m in _SECRET.finditer(text)]
-    known = sorted([*spans, *(s for s in named if not any(a < s[2] and s[0] < b for a, _, b in spans))])
-    begins = [s[0] for s in known]
-    starts, ends, contents, labels = [], [], [], []
+    """Start, end, content and known label (-1: none known, AGAIN: a named secret recurs) of each known span
+    and each other word with a digit or an @."""
+    covered = _touching(spans, inside=True)
+    known = sorted([*spans, *((a, SECRET - 1, b) for a, b in (m.span(1) for m in _SECRET.finditer(text)) if not covered(a, b))])
+    touched = _touching(known)
+    nodes = [(a, b, k + 1) for a, k, b in known]
     for m in _NODE.finditer(text):
         word = m[0]
         if not ("@" in word or any("0" <= c <= "9" for c in word)):
             continue
         core = word.strip(_EDGE)
-        if not core:
-            continue
         start = m.start() + word.index(core)
-        end = start + len(core)
-        k = bisect_left(begins, end) - 1
-        hit = known[k] if k >= 0 and known[k][2] > start else None
-        if hit and hit[1] == 4:
-            start, end = hit[0], hit[2]
-        starts.append(start)
-        ends.append(end)
-        contents.append(text[start:end])
-        labels.append(hit[1] + 1 if hit else -1)
+        if core and not touched(start, start + len(core)):
+            nodes.append((start, start + len(core), -1))
+    nodes.sort()
+    starts, ends, labels = ([n[i] for n in nodes] for i in range(3))
+    contents = [text[a:b] for a, b, _ in nodes]
     # Shorter keys come from secrets that are mostly punctuation, and would be found everywhere.
     secrets = {key for c, k in zip(contents, labels, strict=True) if k == SECRET and len(key := same_key(c)) >= 8}
     if secrets:
@@ -192,7 +200,8 @@ def labelled_batches(batches: Iterator[pa.RecordBatch], evidence: dict[str, np.n
         out = []
         for patterns, nodes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             spans = {(s["start"], s["kind"], s["end"]) for s in patterns}
-            if any(n["label"] in (-1, SECRET) for n in nodes):
+            spans |= {(n["start"], SECRET - 1, n["end"]) for n in nodes if n["label"] in (SECRET, AGAIN)}
+            if any(n["label"] == -1 for n in nodes):
                 own = np.array([evidence.get(n["shape"], np.zeros(len(LABELS))) for n in nodes])
                 for i, n in enumerate(nodes):
                     if n["label"] >= 0:
@@ -200,9 +209,8 @@ def labelled_batches(batches: Iterator[pa.RecordBatch], evidence: dict[str, np.n
                 parts = [[n[k] for n in nodes] for k in ("content", "start", "end")]
                 chance = propagate(own, *_links(*parts, field), field.rounds)
                 for n, p in zip(nodes, chance, strict=True):
-                    kind = SECRET - 1 if n["label"] == AGAIN else int(p.argmax()) - 1
-                    if kind >= 0 and (n["label"] == AGAIN or p.max() >= field.least) and not any(s["start"] < n["end"] and n["start"] < s["end"] for s in patterns):
-                        spans.add((n["start"], kind, n["end"]))
+                    if n["label"] == -1 and p.argmax() > 0 and p.max() >= field.least:
+                        spans.add((n["start"], int(p.argmax()) - 1, n["end"]))
             out.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(spans)])
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, type=pa.list_(span))], names=["id", "patterns", "spans"])
 

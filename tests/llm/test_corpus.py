@@ -181,6 +181,14 @@ def test_recurring_secret_is_found_among_many_harmless_hashes(spark):
     assert [text[s.start : s.end] for s in row.spans if s.kind == 4] == [key] * 21
 
 
+def test_every_named_secret_is_found(spark):
+    # Made up for the test.
+    rows = ["password=correcthorsebattery", '{"token":"abcd1234","password":"efgh5678"}', "secret: key4242424242424242 ends"]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [[rows[r.doc_id][s.start : s.end] for s in r.spans if s.kind == 4] for r in sorted(found)] == [
+        ["correcthorsebattery"], ["abcd1234", "efgh5678"], ["key4242424242424242"]]
+
+
 def test_chances_of_the_next_byte_sum_to_one():
     model = context_mixing.Model()
     run = (0x74686520 << 8) + np.arange(256)
