@@ -225,10 +225,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
         F.col("id").alias(id_column), "item_id", "m.first_word", "m.item_words", "m.edits")
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", search: Search = Search()) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay."""
-    found = contaminated(documents, benchmark, id_column, search=search).select(F.col(id_column).alias("_held")).distinct()
-    return documents.join(found, documents[id_column].eqNullSafe(F.col("_held")), "left_anti")
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text", search: Search = Search()) -> DataFrame:
+    """The documents that hold no benchmark item; all columns stay. Each row is judged by its own text, whatever its id."""
+    text_hash = F.xxhash64(documents[text_column].cast("string"))
+    hashed = documents.select(text_hash.alias("_held"), text_column)
+    found = contaminated(hashed, benchmark, "_held", text_column, search=search).select("_held").distinct()
+    return documents.join(found, text_hash == F.col("_held"), "left_anti")
 
 
 def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:

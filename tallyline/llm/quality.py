@@ -126,10 +126,10 @@ def fit_scores(unlabelled: np.ndarray, trusted: np.ndarray, prior: float, fit: F
 
 
 def score_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(id, statistics) to (id, score)."""
+    """(other columns..., statistics) to (the other columns..., score)."""
     for batch in batches:
-        score = np.clip((expand(_matrix(batch.column(1))) @ weights + 1) / 2, 0, 1)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["id", "score"])
+        score = np.clip((expand(_matrix(batch.column(batch.num_columns - 1))) @ weights + 1) / 2, 0, 1)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score)], names=[*batch.schema.names[:-1], "score"])
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -147,10 +147,17 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column,
     counts as empty, rows with a NULL id are scored like others, repeated rows get equal scores. An
     empty table gives an empty result; without any good label every score is 0.5.
     """
+    return _text_scores(documents, labels, learn_from, id_column, text_column, fit).select(id_column, "score")
+
+
+def _text_scores(documents: DataFrame, labels: DataFrame, learn_from: Column, id_column: str, text_column: str, fit: Fit) -> DataFrame:
+    """quality_scores with a hash of the text, which tells rows apart that share an id."""
     work_root(documents.sparkSession)
     known = labels.where(learn_from & F.col("quality").isNotNull()).groupBy(id_column).agg(F.max("quality").alias("quality"))
-    measured = documents.select(F.col(text_column).cast("string"), F.col(id_column)).mapInArrow(
-        statistic_batches, f"`{id_column}` {documents.schema[id_column].dataType.simpleString()}, statistics array<float>").checkpoint()
+    text = F.col(text_column).cast("string")
+    columns = f"`{id_column}` {documents.schema[id_column].dataType.simpleString()}, _text_hash long"
+    measured = documents.select(text, F.col(id_column), F.xxhash64(text).alias("_text_hash")).mapInArrow(
+        statistic_batches, f"{columns}, statistics array<float>").checkpoint()
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
     trusted = known.where("quality = 1").select(id_column, F.lit(True).alias("trusted"))
     sums = measured.where(learn_from).join(trusted, id_column, "left").select(F.coalesce("trusted", F.lit(False)).alias("trusted"), "statistics") \
@@ -161,16 +168,16 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column,
     weights = np.zeros(size)
     if moments[1, 0, 0]:
         weights = fit_scores(moments[0] / moments[0, 0, 0], moments[1] / moments[1, 0, 0], prior, fit)
-    return measured.mapInArrow(lambda batches: score_batches(batches, weights),
-                               f"`{id_column}` {documents.schema[id_column].dataType.simpleString()}, score double")
+    return measured.mapInArrow(lambda batches: score_batches(batches, weights), f"{columns}, score double")
 
 
 def without_poor_texts(documents: DataFrame, labels: DataFrame, learn_from: Column, id_column: str = "doc_id",
                        text_column: str = "text", least: float = 0.5) -> DataFrame:
-    """The documents that score at least least; all columns stay."""
-    poor = quality_scores(documents, labels, learn_from, id_column, text_column).where(F.col("score") < least)
-    poor = poor.select(F.col(id_column).alias("_poor")).distinct()
-    return documents.join(poor, documents[id_column].eqNullSafe(F.col("_poor")), "left_anti")
+    """The documents that score at least least; all columns stay. Rows that share an id, or have none, are judged one by one."""
+    poor = _text_scores(documents, labels, learn_from, id_column, text_column, Fit()).where(F.col("score") < least)
+    poor = poor.select(F.col(id_column).alias("_poor"), F.col("_text_hash").alias("_poor_text")).distinct()
+    same_text = F.xxhash64(documents[text_column].cast("string")) == F.col("_poor_text")
+    return documents.join(poor, documents[id_column].eqNullSafe(F.col("_poor")) & same_text, "left_anti")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

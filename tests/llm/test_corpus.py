@@ -150,6 +150,18 @@ def test_quality_and_content_on_held_out_labels(spark):
     assert np.mean([r.kept == bool(r.quality) for r in judged]) > 0.95
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    good, poor = texts(40, 21), ["#$% " * (20 + i) for i in range(40)]
+    rows = [(i, t) for i, t in enumerate(good[:30] + poor[:30])] + [(None, good[30]), (None, poor[30]), (99, good[31]), (99, poor[31])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60)], "doc_id long, quality int")
+    kept = quality.without_poor_texts(documents, labels, F.lit(True)).collect()
+    assert sorted(r.text for r in kept) == sorted(good[:32])
+    benchmark = spark.createDataFrame([(1, good[30]), (2, good[31])], "item_id long, text string")
+    kept = decontamination.without_benchmark(documents, benchmark).collect()
+    assert sorted(r.text for r in kept) == sorted(good[:30] + poor[:32])
+
+
 def test_viterbi_equals_trying_all_labellings():
     random_ = np.random.default_rng(1)
     votes, moves = random_.normal(size=(9, 2)), random_.normal(size=(2, 2))
