@@ -152,15 +152,18 @@ def _windows(ids: pa.Array, texts, words, last, starts, low, high, edits, search
     keys = walk_keys(cut(starts, high + edits), low, search)
     window, which = np.nonzero(known_keys[_slots(keys, search.table_bits)])
     text = np.searchsorted(texts.word_at, starts, side="right") - 1
-    # Shifted windows share keys with the same item; of those in a text that have a key, the one with most keys goes on.
+    # Shifted windows share keys with the same item. Of those that begin within a few words and have a key, the one
+    # with most keys goes on, with a region that holds what any of them could match.
+    shift = (starts - texts.word_at[text]) % (edits + 1)
+    place = starts - shift
     shared = np.bincount(window, minlength=len(starts))[window]
-    order = np.lexsort((-shared, keys[window, which], text[window]))
+    order = np.lexsort((-shared, keys[window, which], place[window]))
     window, which = window[order], which[order]
     first = np.ones(len(window), dtype=bool)
-    first[1:] = (text[window[1:]] != text[window[:-1]]) | (keys[window[1:], which[1:]] != keys[window[:-1], which[:-1]])
+    first[1:] = (place[window[1:]] != place[window[:-1]]) | (keys[window[1:], which[1:]] != keys[window[:-1], which[:-1]])
     window, which = window[first], which[first]
-    before = np.maximum(starts - edits, texts.word_at[text])
-    regions = cut(before, high + 3 * edits)[window]
+    before = np.maximum(place - edits, texts.word_at[text])
+    regions = cut(before, high + 4 * edits)[window]
     return pa.RecordBatch.from_arrays([
         ids.take(pa.array(texts.first + text[window])), pa.array((starts - texts.word_at[text])[window]),
         binary_array(regions.ravel(), np.arange(len(window) + 1) * regions.shape[1] * 8),

@@ -118,6 +118,22 @@ def test_benchmark_items_are_found_up_to_a_fifth_changed(spark):
     assert len(found) >= 190
 
 
+def test_edited_item_is_found_beside_similar_ones(spark):
+    r = random.Random(12)
+    common, gap = WORDS[:14], ["between"] * 12
+    items = [common + r.sample(WORDS[100:], 6) for _ in range(21)]
+    rows = []
+    for i in range(300):
+        edited = list(items[0])
+        for place in r.sample(range(20), 4):
+            edited[place] = f"changed{i}"
+        rows += [(2 * i, " ".join(gap + edited + gap)), (2 * i + 1, " ".join(sum((gap + w for w in items[1:]), gap + edited) + gap))]
+    found = {f.doc_id for f in decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).where("item_id = 0").collect()}
+    alone = {i for i in found if i % 2 == 0}
+    assert len(alone) > 280 and {i + 1 for i in alone} <= found
+
+
 def test_mix_meets_targets_and_repeats(spark):
     documents = spark.createDataFrame([(i, t, "ab"[i % 10 > 0]) for i, t in enumerate(texts(1000))], "doc_id long, text string, source string")
     first, again = (mixing.place_documents(documents).orderBy("doc_id").collect() for _ in range(2))
