@@ -10,6 +10,8 @@ Windows as long as the items start at every word of every text. Before walking,
 pass a count that no true match fails: d edits destroy at most 2d of an item's word pairs, so
 enough known pairs must be there. Only windows that then share a key with an item are sent on,
 and each is verified by its exact edit distance to that item.
+
+Items of a few words are like too much by chance; they are found word for word only.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 @dataclass(frozen=True)
 class Search:
-    """percent: least similarity, 100 - 100 * edits / item words. least_words: shorter items are left
-    out, as chance finds them everywhere. recall: wanted share of matches at that similarity, when two
+    """percent: least similarity, 100 - 100 * edits / item words. least_words: shorter items
+    must occur unchanged. recall: wanted share of matches at that similarity, when two
     walks agree in a share of agreement of their steps and samples of them form a key. table_bits: size
     of the two tables of known pairs and keys that every task gets, 2^table_bits entries each; with far
     more items they fill up, which costs time but no match."""
@@ -120,6 +122,41 @@ def item_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[
                         pa.array([low], type=pa.int32())], names=["item_id", "item", "pairs", "keys", "low"])
 
 
+def sequence_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the words from each place on, as many as length."""
+    n = max(len(words) - length + 1, 0)
+    key = np.full(n, length, dtype=np.uint64)
+    for k in range(length):
+        key = mix(key ^ words[k : k + n])
+    return key
+
+
+def short_item_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """(item id, text) to (item id, hash of all words, number of words) of the items under the least length."""
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            words, sizes = texts.hashes(), np.diff(texts.word_at)
+            for length in range(1, search.least_words):
+                some = np.flatnonzero(sizes == length)
+                if len(some):
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(some + texts.first)), pa.array(sequence_keys(words, length)[texts.word_at[some]].view(np.int64)),
+                        pa.array(np.full(len(some), length, dtype=np.int32))], names=["item_id", "v", "low"])
+
+
+def sequence_batches(batches: Iterator[pa.RecordBatch], search: Search, lengths: list[int], table) -> Iterator[pa.RecordBatch]:
+    """(document id, text) to (document id, first word, hash) of the word sequences that may be a short item."""
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            words, text = texts.hashes(), texts.text_of_word
+            for length in lengths:
+                key = sequence_keys(words, length)
+                at = np.flatnonzero((table.value[_slots(key, search.table_bits)] > 0) & (text[: len(key)] == text[length - 1 :][: len(key)]))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(text[at] + texts.first)), pa.array(at - texts.word_at[text[at]]), pa.array(key[at].view(np.int64))],
+                    names=["id", "first_word", "v"])
+
+
 def window_batches(batches: Iterator[pa.RecordBatch], search: Search, classes: list[int], pair_table, key_table) -> Iterator[pa.RecordBatch]:
     """(document id, text) to (document id, first word, region of word hashes, key) for each window
     that has enough known word pairs and shares a key with an item."""
@@ -199,23 +236,37 @@ def _table(spark: SparkSession, values: DataFrame, classes: list[int], bits: int
     return spark.sparkContext.broadcast(table)
 
 
+def _short_matches(documents: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame | None:
+    """The matches of items under the least length; None without such items."""
+    items = benchmark.mapInArrow(lambda batches: short_item_batches(batches, search), "item_id long, v long, low int").checkpoint()
+    lengths = sorted(r.low for r in items.select("low").distinct().collect())
+    if not lengths:
+        return None
+    table = _table(documents.sparkSession, items, lengths, search.table_bits)
+    found = documents.mapInArrow(lambda batches: sequence_batches(batches, search, lengths, table), "id long, first_word long, v long")
+    return found.groupBy("id", "v").agg(F.min("first_word").alias("first_word")).join(items, "v").select(
+        "id", "item_id", "first_word", F.col("low").cast("long").alias("item_words"), F.lit(0).cast("long").alias("edits"))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_column: str = "item_id", item_text_column: str = "text", search: Search = Search()) -> DataFrame:
     """(id, item_id, first_word, item_words, edits): one row for each document and benchmark item that
     it holds, at the place with the fewest edits.
 
-    Words are compared without regard to case or line breaks. NULL texts, and items under the least
-    length, match nothing; NULL ids are reported as they are. Rows that repeat an id count as one
+    Words are compared without regard to case or line breaks. Items under the least length must
+    occur word for word. NULL texts match nothing; NULL ids are reported as they are. Rows that repeat an id count as one
     document. Without items or documents the result is empty.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col(item_column).cast("long"), F.col(item_text_column).cast("string")).mapInArrow(
+    benchmark = benchmark.select(F.col(item_column).cast("long"), F.col(item_text_column).cast("string"))
+    documents = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    items = benchmark.mapInArrow(
         lambda batches: item_batches(batches, search),
         "item_id long, item binary, pairs array<long>, keys array<long>, low int").checkpoint()
     classes = sorted(r.low for r in items.select("low").distinct().collect())
     pairs = _table(spark, items.select(F.explode("pairs").alias("v"), "low"), classes, search.table_bits)
     keys = _table(spark, items.select(F.explode("keys").alias("v"), "low"), classes, search.table_bits)
-    windows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(
+    windows = documents.mapInArrow(
         lambda batches: window_batches(batches, search, classes, pairs, keys),
         "id long, first_word long, region binary, key long")
     candidates = windows.join(items.select("item_id", "item", F.explode("keys").alias("key")), "key") \
@@ -223,6 +274,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     matches = candidates.select("id", "first_word", "item_id", "item", "region").mapInArrow(
         lambda batches: verified_batches(batches, search),
         "id long, item_id long, first_word long, item_words long, edits long")
+    short = _short_matches(documents, benchmark, search)
+    if short is not None:
+        matches = matches.unionByName(short)
     best = F.min(F.struct("edits", "first_word", "item_words"))
     return matches.groupBy("id", "item_id").agg(best.alias("m")).select(
         F.col("id").alias(id_column), "item_id", "m.first_word", "m.item_words", "m.edits")

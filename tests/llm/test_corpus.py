@@ -134,6 +134,13 @@ def test_edited_item_is_found_beside_similar_ones(spark):
     assert len(alone) > 280 and {i + 1 for i in alone} <= found
 
 
+def test_short_items_are_found_word_for_word(spark):
+    documents = spark.createDataFrame([(1, "so what is the capital of France then"), (2, "what is the capital"), (3, "of France is it"), (4, "It")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "What is the capital of France"), (8, "it"), (9, "")], "item_id long, text string")
+    found = decontamination.contaminated(documents, benchmark).collect()
+    assert sorted(tuple(f) for f in found) == [(1, 7, 1, 6, 0), (3, 8, 3, 1, 0), (4, 8, 0, 1, 0)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     documents = spark.createDataFrame([(i, t, "ab"[i % 10 > 0]) for i, t in enumerate(texts(1000))], "doc_id long, text string, source string")
     first, again = (mixing.place_documents(documents).orderBy("doc_id").collect() for _ in range(2))
