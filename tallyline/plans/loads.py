@@ -19,7 +19,6 @@ from tallyline.operators import runlog
 from tallyline.operators.history import latest_per_account
 from tallyline.operators.snapshot_load import load_snapshots
 from tallyline.operators.table_merge import mark_tombstones, upsert_table
-from tallyline.operators.version_merge import newest_versions
 from tallyline.plans import health
 from tallyline.plans import source as src
 from tallyline.schemas import (
@@ -156,14 +155,13 @@ def extract_runs(extracts: DataFrame, key: str, version: str = "updated_at", ext
 
 
 def trip_merge_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load every trip extract into a new trip table kept by month; returns the log, one run per extract."""
+    """Merge every trip extract in turn into a new trip table kept by month; returns the log, one run per extract."""
     extracts = read_table(spark, base_dir, "trips")
     root = fresh_path(spark, "trip_runs")
     table, log = f"{root}/trips", f"{root}/run_log"
-    with runlog.failures_logged(spark, log, dt_range(extracts)[1], "merge_trips", table):
-        month, expr = _partition_expr(SOURCE_TABLES["trips"][2])
-        write_table(newest_versions(extracts, "trip_id", list(TRIP_COLUMNS)).withColumn(month, expr), table, [month])
-        runlog.append_runs(extract_runs(extracts, "trip_id"), log, "merge_trips", table)
+    for day in sorted((r.dt for r in extracts.select("dt").distinct().collect()), key=lambda d: (d is not None, d)):
+        upsert_table(spark, extracts.where(F.col("dt").eqNullSafe(F.lit(day))), table, log, "trip_id", list(TRIP_COLUMNS), day,
+                     "merge_trips", _partition_expr(SOURCE_TABLES["trips"][2]))
     return runlog.read(spark, log).select(
         F.col("target_date").alias("load_date"), F.col("inserted_rows").alias("inserted"), F.col("updated_rows").alias("updated"),
         (F.col("inserted_rows") + F.col("updated_rows")).alias("affected_rows"), "status")

@@ -197,6 +197,21 @@ def test_runs_of_extracts_equal_merging_them_in_turn(spark):
     assert sorted(tuple(r) for r in got) == want
 
 
+def test_every_trip_extract_is_merged_into_the_stored_table(spark, data_dir, monkeypatch):
+    """One stored merge for each extract; the log has what each reports."""
+    from tallyline.plans import loads
+
+    extracts = loads.read_table(spark, data_dir, "trips")
+    days = sorted(r.dt for r in extracts.select("dt").distinct().collect())[:3]
+    extracts = extracts.where(F.col("dt").isin(days)).persist()
+    monkeypatch.setattr(loads, "read_table", lambda *_: extracts)
+    merged, upsert = [], loads.upsert_table
+    monkeypatch.setattr(loads, "upsert_table", lambda *a: merged.append(a[6]) or upsert(*a))
+    log = sorted((r.load_date, r.inserted, r.updated) for r in loads.trip_merge_runs(spark, data_dir).collect())
+    assert merged == days
+    assert log == sorted((r.target_date, r.inserted_rows, r.updated_rows) for r in loads.extract_runs(extracts, "trip_id").collect())
+
+
 def test_reports_read_stored_tables(spark, data_dir):
     """With stored tables named in the session, reports read them and give the same result."""
     from tallyline.plans import checks, loads, monthly
