@@ -22,6 +22,7 @@ _CODES = np.random.Generator(np.random.PCG64(20240229)).integers(0, 1 << 63, 256
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _LOWER_CODES = _CODES[_LOWER]
+_SECOND_CODES = np.random.Generator(np.random.PCG64(20240301)).integers(0, 1 << 63, 256, dtype=np.uint64)[_LOWER] * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,11 +79,12 @@ class Texts:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.n), np.diff(self.word_at))
 
-    def hashes(self, lower: bool = True) -> np.ndarray:
-        """A 64-bit hash of each word; with lower, A-Z count as a-z."""
+    def hashes(self, lower: bool = True, second: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word; with lower, A-Z count as a-z. second: another hash, independent of the first."""
         up, down = _POWER_TABLE.reach(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_CODES if lower else _CODES)[self.data] * up[:-1], out=sums[1:])
+        codes = _SECOND_CODES if second else _LOWER_CODES if lower else _CODES
+        np.cumsum(codes[self.data] * up[:-1], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
 
 
@@ -98,8 +100,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> Texts:
     return Texts(first, data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The texts of an Arrow column in slices of about slice_bytes; NULL counts as an empty text."""
+def letter_table(kept: bytes) -> np.ndarray:
+    """A byte table that lower-cases A-Z and turns ASCII characters into spaces, but for those in kept (in lower case)."""
+    table = _LOWER.astype(np.uint8)
+    table[:128][~np.isin(table[:128], list(kept))] = 32
+    return table
+
+
+def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, table: np.ndarray | None = None) -> Iterator[Texts]:
+    """The texts of an Arrow column in slices of about slice_bytes; NULL counts as an empty text. table: replaces
+    each byte before words are looked for."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -114,5 +124,6 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     low = 0
     while low < n:
         high = max(low + 1, int(np.searchsorted(at, at[low] + slice_bytes, side="right")) - 1)
-        yield split_words(raw[at[low] : at[high]], at[low : high + 1] - at[low], low)
+        part = raw[at[low] : at[high]]
+        yield split_words(part if table is None else table[part], at[low : high + 1] - at[low], low)
         low = high
