@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators import runlog
+from tallyline.operators.key_places import add_places, find_places, in_partitions
 from tallyline.operators.version_merge import insert_new, newest_versions
 from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists
 
@@ -60,33 +61,66 @@ def replace_rows(stored: DataFrame | None, rows: DataFrame, key: str, columns: l
     return new.join(old, key, "left").select(*columns, F.when(F.col("_old").isNull(), "insert").when(same, "keep").otherwise("update").alias("_action"))
 
 
+def extract_runs(extracts: DataFrame, key: str, version: str = "updated_at", extract_col: str = "dt",
+                 stored: DataFrame | None = None) -> DataFrame:
+    """What merging each extract in turn changes: (target_date, inserted_rows, updated_rows, rejected_rows).
+    stored has the keys and versions that the table holds before.
+
+    A stored version only grows, so a key is updated where an extract's greatest version is over
+    all before it; a key that first came without a version never changes. One window over
+    (key, extract) pairs tells it for every run at once.
+    """
+    rejected = extracts.groupBy(F.col(extract_col).alias("target_date")).agg(F.count_if(F.col(key).isNull()).alias("rejected_rows"))
+    reduced = extracts.where(F.col(key).isNotNull()).groupBy(key, F.col(extract_col).alias("target_date")) \
+        .agg(F.max(version).alias("_version")).withColumn("_run", F.lit(1))
+    if stored is not None:
+        reduced = reduced.unionByName(stored.select(key, F.lit(None).cast("date").alias("target_date"), F.col(version).alias("_version"), F.lit(0).alias("_run")))
+    earlier = Window.partitionBy(key).orderBy("_run", "target_date").rowsBetween(Window.unboundedPreceding, -1)
+    runs = reduced.withColumn("_first", F.count("*").over(earlier) == 0) \
+        .withColumn("_versioned", F.first("_version").over(earlier).isNotNull()).withColumn("_stored", F.max("_version").over(earlier))
+    newer = ~F.col("_first") & F.col("_versioned") & (F.col("_version") > F.col("_stored"))
+    counts = runs.where("_run = 1").groupBy("target_date").agg(F.count_if("_first").alias("inserted_rows"), F.count_if(newer).alias("updated_rows"))
+    return rejected.join(counts, rejected["target_date"].eqNullSafe(counts["target_date"]), "left").select(
+        rejected["target_date"], *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted_rows", "updated_rows", "rejected_rows")])
+
+
 def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_path: str, key: str,
                  columns: list[str], run_date: date, job: str, partition: tuple[str, Column] | None = None,
-                 version: str = "updated_at", append_only: bool = False, final: bool = False) -> dict:
+                 version: str = "updated_at", append_only: bool = False, final: bool = False,
+                 sort_by: list[str] | None = None, log_extracts: bool = False) -> dict:
     """Merge ``extracts`` into the table at ``table_path`` and log affected rows.
 
     ``partition`` is (column name, expression) for a derived partition column such as the month
-    of ``trip_date``. Rows with a NULL key are rejected and counted. With ``append_only`` stored
+    of ``trip_date``; only partitions that hold batch keys are then read and written, and their rows are arranged by
+    ``sort_by``. Rows with a NULL key are rejected and counted. With ``append_only`` stored
     keys are never updated (first arrival wins). With ``final`` there is one row per key, already
-    merged, that replaces the stored one. Returns the logged counts.
+    merged, that replaces the stored one. With ``log_extracts`` the log gets a row for each extract date, as if
+    each had been merged in turn, instead of one for the batch. Returns the batch's counts.
     """
     try:
         rejected = extracts.where(F.col(key).isNull()).count()
-        extracts = extracts.where(F.col(key).isNotNull())
-        exists = path_exists(spark, table_path)
-        stored = spark.read.parquet(table_path) if exists else None
+        all_extracts, extracts = extracts, extracts.where(F.col(key).isNotNull())
+        stored = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
+        places = None
+        if partition is not None and stored is not None:
+            places = find_places(spark, table_path, extracts, key, partition[0]).persist()
+            stored = stored.where(in_partitions(partition[0], [r[0] for r in places.select(partition[0]).distinct().collect()]))
         stored_rows = stored.select(*columns) if stored is not None else None
-        batch_keys = extracts.select(key).distinct()
+        old = stored_rows.join(extracts.select(key).distinct(), key, "left_semi") if stored_rows is not None else None
         if append_only:
-            merged = insert_new(stored_rows, extracts, key, columns).withColumn("_action", F.lit("insert"))
+            merged = insert_new(old, extracts, key, columns).withColumn("_action", F.lit("insert"))
         elif final:
-            merged = replace_rows(stored_rows, extracts, key, columns)
+            merged = replace_rows(old, extracts, key, columns)
         else:
-            old = stored_rows.join(batch_keys, key, "left_semi") if stored_rows is not None else None
             merged = merge_extracts(old, extracts, key, columns, version)
         merged = merged.persist()
         counts = {r["_action"]: r["count"] for r in merged.groupBy("_action").count().collect()}
         inserted, updated = counts.get("insert", 0), counts.get("update", 0)
+        status = "SUCCESS" if inserted + updated > 0 else "EMPTY"
+        entries = [runlog.entry(run_date, job, table_path, status, inserted, updated, rejected)]
+        if log_extracts:  # before the write, which changes what is stored
+            runs = extract_runs(all_extracts, key, version, stored=old).collect()
+            entries = [runlog.entry(r[0], job, table_path, "SUCCESS" if r[1] + r[2] else "EMPTY", *r[1:]) for r in runs]
         changed = merged.where(F.col("_action") != "keep").drop("_action")
         if inserted + updated > 0:
             if partition is None:
@@ -94,32 +128,36 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
                 full = changed if base is None else base.unionByName(changed)
                 _replace_unpartitioned(spark, full, table_path)
             else:
-                name, expr = partition
-                changed = changed.withColumn(name, expr)
-                touched_new = [r[0] for r in changed.select(name).distinct().collect()]
-                touched_old = []
-                if stored is not None:
-                    touched_old = [r[0] for r in stored.join(changed.select(key), key, "left_semi")
-                                   .select(name).distinct().collect()]
-                touched = sorted(set(touched_new) | set(touched_old), key=lambda v: (v is None, v))
-                if stored is not None:
-                    keep = stored.where(F.col(name).isin([t for t in touched if t is not None]) |
-                                        (F.col(name).isNull() if None in touched else F.lit(False))) \
-                        .join(changed.select(key), key, "left_anti").select(*columns, name)
-                    rewrite = keep.unionByName(changed.select(*columns, name))
-                else:
-                    rewrite = changed.select(*columns, name)
-                emptied = [partition_folder(name, t) for t in set(touched_old) - set(touched_new)]
-                overwrite_partitions(spark, rewrite, table_path, [name], emptied=_still_empty(rewrite, name, emptied))
+                _replace_in_partitions(spark, stored, changed.withColumn(*partition), places, table_path, key, partition[0], sort_by)
         merged.unpersist()
-        status = "SUCCESS" if inserted + updated > 0 else "EMPTY"
-        runlog.append(spark, log_path, [runlog.entry(run_date, job, table_path, status, inserted, updated, rejected)])
+        if places is not None:
+            places.unpersist()
+        runlog.append(spark, log_path, entries)
         return {"table": table_path, "status": status, "inserted": inserted, "updated": updated, "rejected": rejected}
     except Exception as exc:
         runlog.append(spark, log_path, [runlog.entry(run_date, job, table_path, "FAIL", 0, 0, 0, str(exc))])
         raise
 
 
+def _replace_in_partitions(spark: SparkSession, stored: DataFrame | None, changed: DataFrame, places: DataFrame | None,
+                           table_path: str, key: str, name: str, sort_by: list[str] | None) -> None:
+    """Write changed rows into their partitions and take their old versions out of others."""
+    new = [r[0] for r in changed.select(name).distinct().collect()]
+    moved = changed.select(key, name)
+    if stored is None:
+        add_places(moved, table_path, key, name)
+        overwrite_partitions(spark, changed, table_path, [name], sort_by=sort_by)
+        return
+    old = [r[0] for r in places.join(changed.select(key), key, "left_semi").select(name).distinct().collect()]
+    known = places.select(F.col(key).alias("_key"), F.col(name).alias("_place"))
+    add_places(moved.join(known, (F.col(key) == F.col("_key")) & F.col(name).eqNullSafe(F.col("_place")), "left_anti"), table_path, key, name)
+    # Partitions without any batch key are in new only; their rows stay, so they are read here too.
+    touched = spark.read.parquet(table_path).where(in_partitions(name, [*{*old, *new}]))
+    rewrite = touched.join(changed.select(key), key, "left_anti").select(*changed.columns).unionByName(changed)
+    emptied = [partition_folder(name, t) for t in set(old) - set(new)]
+    overwrite_partitions(spark, rewrite, table_path, [name], emptied=_still_empty(rewrite, name, emptied), sort_by=sort_by)
+
+
 def _still_empty(rewrite: DataFrame, name: str, candidates: list[str]) -> list[str]:
     if not candidates:
         return []
@@ -140,28 +178,22 @@ def _replace_unpartitioned(spark: SparkSession, df: DataFrame, table_path: str)
 
 
 def mark_tombstones(spark: SparkSession, tombstones: DataFrame, trips_path: str, log_path: str,
-                    run_date: date, month_col: str = "trip_month") -> int:
+                    run_date: date, month_col: str = "trip_month", sort_by: list[str] | None = None) -> int:
     """Set ``is_deleted`` on stored trips whose id appears in ``tombstones`` (all tombstones, so a
     later trip update cannot undo an earlier deletion). Only affected months are rewritten."""
     if not path_exists(spark, trips_path):
         runlog.append(spark, log_path, [runlog.entry(run_date, "tombstones", trips_path, "EMPTY")])
         return 0
-    stored = spark.read.parquet(trips_path)
     dead = tombstones.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+    places = find_places(spark, trips_path, dead, "trip_id", month_col)
+    stored = spark.read.parquet(trips_path).where(in_partitions(month_col, [r[0] for r in places.select(month_col).distinct().collect()]))
     hit = stored.join(dead, "trip_id", "left_semi").where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
-    months = [r[0] for r in hit.select(month_col).distinct().collect()]
-    affected = 0
+    months = {r[month_col]: r["count"] for r in hit.groupBy(month_col).count().collect()}
+    affected = sum(months.values())
     if months:
-        known = [m for m in months if m is not None]
-        in_months = F.col(month_col).isin(known) if known else F.lit(False)
-        if None in months:
-            in_months = in_months | F.col(month_col).isNull()
-        part = stored.where(in_months)
-        dead_flag = dead.withColumn("_dead", F.lit(True))
-        updated = part.join(dead_flag, "trip_id", "left").withColumn(
-            "is_deleted", F.when(F.col("_dead"), F.lit(True)).otherwise(F.col("is_deleted"))).drop("_dead")
-        affected = hit.count()
-        overwrite_partitions(spark, updated.select(*stored.columns), trips_path, [month_col])
+        updated = stored.where(in_partitions(month_col, [*months])).join(dead.withColumn("_dead", F.lit(True)), "trip_id", "left") \
+            .withColumn("is_deleted", F.when(F.col("_dead"), F.lit(True)).otherwise(F.col("is_deleted"))).drop("_dead")
+        overwrite_partitions(spark, updated.select(*stored.columns), trips_path, [month_col], sort_by=sort_by)
     runlog.append(spark, log_path, [runlog.entry(run_date, "tombstones", trips_path,
                                                  "SUCCESS" if affected else "EMPTY", 0, affected, 0)])
     return affected

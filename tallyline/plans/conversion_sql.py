@@ -64,33 +64,28 @@ def _repaired_body() -> str:
     upper(coalesce(pricing_plan, '')) IN ('PLUS', 'PREMIUM') AND NOT coalesce(is_trial_active, false) AS paid,
     starts_with(coalesce(contract_type, ''), '계좌') AND coalesce(snapshot_date - CAST(signup_date AS DATE) + 1 <= 2, false)
       AS instant_bank,
-    coalesce(vehicle_count, 0) AS vehicles
+    coalesce(vehicle_count, 0) AS vehicles, snapshot_date - CAST(signup_date AS DATE) + 1 AS day_no
   FROM snap WHERE company_code NOT IN (SELECT company_code FROM tests)
 ),
-seq AS (
-  SELECT *, last_value(trial IGNORE NULLS) OVER (PARTITION BY company_code ORDER BY snapshot_date
-              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_trial,
-    lag(paid) OVER (PARTITION BY company_code ORDER BY snapshot_date) AS prev_paid,
-    row_number() OVER (PARTITION BY company_code ORDER BY snapshot_date) AS rn,
-    (SELECT min(snapshot_date) FROM snap) AS ws
-  FROM rep
+starts AS (
+  SELECT company_code, min(snapshot_date) AS first_date, arg_min(paid AND instant_bank, snapshot_date) AS instant,
+    min(snapshot_date) FILTER (WHERE trial) AS t, arg_min(vehicles, snapshot_date) FILTER (WHERE trial) AS tv,
+    min(snapshot_date) FILTER (WHERE paid) AS p, arg_min(vehicles, snapshot_date) FILTER (WHERE paid) AS pv,
+    arg_min(day_no, snapshot_date) FILTER (WHERE paid) AS pn, (SELECT min(snapshot_date) FROM snap) AS ws
+  FROM rep GROUP BY company_code
 ),
-fa AS (
-  SELECT company_code,
-    min(snapshot_date) FILTER (WHERE trial AND (prev_trial = false OR (prev_trial IS NULL AND snapshot_date > ws))) AS trial_start,
-    arg_min(vehicles, snapshot_date) FILTER (WHERE trial AND (prev_trial = false OR (prev_trial IS NULL AND snapshot_date > ws)))
-      AS trial_vehicles,
-    min(snapshot_date) FILTER (WHERE paid AND (prev_paid = false OR (prev_paid IS NULL AND snapshot_date > ws))
-                               AND NOT (rn = 1 AND instant_bank)) AS paid_start,
-    arg_min(vehicles, snapshot_date) FILTER (WHERE paid AND (prev_paid = false OR (prev_paid IS NULL AND snapshot_date > ws))
-                               AND NOT (rn = 1 AND instant_bank)) AS paid_vehicles,
-    bool_or(rn = 1 AND paid AND instant_bank) AS is_partner
-  FROM seq GROUP BY company_code
-)"""
+fa_all AS (
+  SELECT company_code, CASE WHEN t > ws THEN t END AS trial_start, CASE WHEN t > ws THEN tv END AS trial_vehicles,
+    CASE WHEN p > ws AND NOT (instant AND first_date > ws) THEN p END AS paid_start,
+    CASE WHEN p > ws AND NOT (instant AND first_date > ws) THEN pv END AS paid_vehicles,
+    instant AND first_date > ws AS is_partner, pn, first_date
+  FROM starts
+),
+fa AS (SELECT * FROM fa_all WHERE trial_start IS NOT NULL OR paid_start IS NOT NULL OR is_partner)"""
 
 
 FIRST_ACTIVATION_SQL = f"""WITH {SNAP_CTE}, {LATEST_CTE}, {TESTS_CTE}, {_repaired_body()}
-SELECT * FROM fa WHERE trial_start IS NOT NULL OR paid_start IS NOT NULL"""
+SELECT company_code, trial_start, trial_vehicles, paid_start, paid_vehicles, is_partner FROM fa"""
 
 
 def _override_sql(final: str) -> str:
@@ -203,12 +198,13 @@ newc AS (
   WHERE v4.kind = 'new' AND v4.signup_date BETWEEN (SELECT w0 FROM w0) AND (SELECT e FROM w0) GROUP BY 1
 ),
 src90 AS (SELECT f.* FROM fpp f JOIN pop p USING (company_code) WHERE f.pay_date - CAST(p.signup_date AS DATE) + 1 <= 90),
+inf90 AS (SELECT inf.* FROM inf JOIN fa USING (company_code) WHERE fa.pn <= 90),
 opp90 AS (
-  SELECT * FROM inf
+  SELECT * FROM inf90
   UNION ALL
   SELECT company_code, pay_date, vehicles, 'payments' FROM src90
   WHERE CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) IN (SELECT w FROM covered)
-    AND company_code IN (SELECT company_code FROM pop) AND company_code NOT IN (SELECT company_code FROM inf)
+    AND company_code IN (SELECT company_code FROM pop) AND company_code NOT IN (SELECT company_code FROM inf90)
 ),
 dt_base AS (
   SELECT company_code, snapshot_date, ({PLAN_DETAIL}) IN ('plus', 'premium') AS paid, coalesce(vehicle_count, 0) AS vehicles
@@ -233,10 +229,7 @@ opp_all AS (
     AND company_code IN (SELECT company_code FROM pop) AND company_code NOT IN (SELECT company_code FROM inf_all)
 ),
 moves AS (SELECT company_code, snapshot_date, vehicles - pv AS ch FROM dt_day WHERE pp AND paid AND vehicles <> pv),
-part AS (
-  SELECT company_code, min(snapshot_date) AS d FROM seq GROUP BY company_code
-  HAVING bool_or(rn = 1 AND paid AND instant_bank)
-),
+part AS (SELECT company_code, first_date AS d FROM fa WHERE is_partner),
 wk90 AS (SELECT CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,
            count(*) AS c, sum(vehicles) AS v FROM opp90 GROUP BY 1),
 wkall AS (SELECT CAST(pay_date - CAST((dayofweek(pay_date) + 3) % 7 AS INTEGER) AS DATE) AS week_start,

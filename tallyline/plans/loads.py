@@ -35,7 +35,7 @@ from tallyline.session import fresh_path
 from tallyline.sources.tables import dt_range, read_table, table_path
 from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists, write_table
 
-# Product-database tables: (input table, key, columns, derived partition, append only).
+# Product-database tables: key, columns, derived partition (column, source), whether they only grow.
 SOURCE_TABLES = {
     "trips": ("trip_id", TRIP_COLUMNS, ("trip_month", "trip_date"), False),
     "companies": ("company_seq", COMPANY_COLUMNS, None, False),
@@ -44,6 +44,8 @@ SOURCE_TABLES = {
     "admin_logins": ("login_id", ADMIN_LOGIN_COLUMNS, ("created_month", "created_at"), False),
     "app_logins": ("login_id", APP_LOGIN_COLUMNS, ("created_month", "created_at"), True),
 }
+# Rows of one customer lie together in these tables, so that reading a customer skips the others.
+STORED_ORDER = {"trips": ["company_seq", "trip_date"], "admin_logins": ["company_seq", "user_uid"], "app_logins": ["user_uid", "created_at"]}
 
 
 def snapshot_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,34 +103,39 @@ def merge_source_day(spark: SparkSession, base_dir: str, warehouse: str, day: da
     for name, (key, columns, part, append_only) in SOURCE_TABLES.items():
         extracts = read_table(spark, base_dir, name).where(F.col("dt").between(F.lit(start), F.lit(day)))
         upsert_table(spark, extracts, f"{warehouse}/{name}", log, key, list(columns), day, f"merge_{name}",
-                     _partition_expr(part), append_only=append_only)
+                     _partition_expr(part), append_only=append_only, sort_by=STORED_ORDER.get(name))
     tomb = read_table(spark, base_dir, "trip_tombstones").where(F.col("dt").between(F.lit(start), F.lit(day)))
     tomb_path = f"{warehouse}/trip_tombstones"
     upsert_table(spark, tomb, tomb_path, log, "trip_id", list(TOMBSTONE_COLUMNS), day, "merge_trip_tombstones")
     # Every stored tombstone is applied, so a later trip update cannot undo an earlier deletion.
     if path_exists(spark, tomb_path):
-        mark_tombstones(spark, spark.read.parquet(tomb_path), f"{warehouse}/trips", log, day)
+        mark_tombstones(spark, spark.read.parquet(tomb_path), f"{warehouse}/trips", log, day, sort_by=STORED_ORDER["trips"])
     else:
         runlog.append(spark, log, [runlog.entry(day, "tombstones", f"{warehouse}/trips", "EMPTY")])
     return runlog.read(spark, log).where(F.col("target_date") == F.lit(day))
 
 
-def merge_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def merge_table(spark: SparkSession, base_dir: str, name: str, log_extracts: bool = False) -> tuple[str, str]:
     """Load one product-database table the way the nightly job does: every extract but the last
-    date as one batch into a new table, then the last date as the nightly batch; returns the
-    stored table. Writes are partitioned as the table requires, NULL keys are rejected and
-    counted, and each run appends its affected-row counts to the table's run log."""
+    date as one batch into a new table, then the last date as the nightly batch; returns the paths of the
+    stored table and its run log. log_extracts: a log row for each extract date, not for each batch."""
     key, columns, part, append_only = SOURCE_TABLES[name]
     extracts = read_table(spark, base_dir, name)
     lo, hi = dt_range(extracts)
     root = fresh_path(spark, f"{name}_merge")
     table, log = f"{root}/{name}", f"{root}/run_log"
-    if lo < hi:
-        upsert_table(spark, extracts.where(F.col("dt") < F.lit(hi)), table, log, key, list(columns),
-                     hi - timedelta(days=1), f"merge_{name}", _partition_expr(part), append_only=append_only)
-    upsert_table(spark, extracts.where(F.col("dt") == F.lit(hi)), table, log, key, list(columns), hi,
-                 f"merge_{name}", _partition_expr(part), append_only=append_only)
-    return spark.read.parquet(table).select(*columns)
+    last = F.col("dt") == F.lit(hi)
+    for batch, day in ((extracts.where(~last), hi - timedelta(days=1)), (extracts.where(last), hi)):
+        if lo < hi or day == hi:
+            upsert_table(spark, batch, table, log, key, list(columns), day, f"merge_{name}", _partition_expr(part),
+                         append_only=append_only, sort_by=STORED_ORDER.get(name), log_extracts=log_extracts)
+    return table, log
+
+
+def merge_table_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The stored table after merge_table. Writes are partitioned as the table requires, NULL keys are rejected and
+    counted, and each run appends its affected-row counts to the table's run log."""
+    return spark.read.parquet(merge_table(spark, base_dir, name)[0]).select(*SOURCE_TABLES[name][1])
 
 
 def trip_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,32 +143,9 @@ def trip_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_table_job(spark, base_dir, "trips")
 
 
-def extract_runs(extracts: DataFrame, key: str, version: str = "updated_at", extract_col: str = "dt") -> DataFrame:
-    """What merging each extract in turn changes: (target_date, inserted_rows, updated_rows, rejected_rows).
-
-    A stored version only grows, so a key is updated where an extract's greatest version is over
-    all before it; a key that first came without a version never changes. One window over
-    (key, extract) pairs tells it for every run at once.
-    """
-    rejected = extracts.groupBy(F.col(extract_col).alias("target_date")).agg(F.count_if(F.col(key).isNull()).alias("rejected_rows"))
-    reduced = extracts.where(F.col(key).isNotNull()).groupBy(key, F.col(extract_col).alias("target_date")).agg(F.max(version).alias("_version"))
-    earlier = Window.partitionBy(key).orderBy("target_date").rowsBetween(Window.unboundedPreceding, -1)
-    runs = reduced.withColumn("_first", F.count("*").over(earlier) == 0) \
-        .withColumn("_versioned", F.first("_version").over(earlier).isNotNull()).withColumn("_stored", F.max("_version").over(earlier))
-    newer = ~F.col("_first") & F.col("_versioned") & (F.col("_version") > F.col("_stored"))
-    counts = runs.groupBy("target_date").agg(F.count_if("_first").alias("inserted_rows"), F.count_if(newer).alias("updated_rows"))
-    return rejected.join(counts, "target_date", "left").select(
-        "target_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted_rows", "updated_rows", "rejected_rows")])
-
-
 def trip_merge_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every trip extract in turn into a new trip table kept by month; returns the log, one run per extract."""
-    extracts = read_table(spark, base_dir, "trips")
-    root = fresh_path(spark, "trip_runs")
-    table, log = f"{root}/trips", f"{root}/run_log"
-    for day in sorted((r.dt for r in extracts.select("dt").distinct().collect()), key=lambda d: (d is not None, d)):
-        upsert_table(spark, extracts.where(F.col("dt").eqNullSafe(F.lit(day))), table, log, "trip_id", list(TRIP_COLUMNS), day,
-                     "merge_trips", _partition_expr(SOURCE_TABLES["trips"][2]))
+    """Merge all trip extracts into a new trip table kept by month; returns the log, one row for each extract."""
+    _, log = merge_table(spark, base_dir, "trips", log_extracts=True)
     return runlog.read(spark, log).select(
         F.col("target_date").alias("load_date"), F.col("inserted_rows").alias("inserted"), F.col("updated_rows").alias("updated"),
         (F.col("inserted_rows") + F.col("updated_rows")).alias("affected_rows"), "status")
@@ -204,13 +188,13 @@ def tombstone_job(spark: SparkSession, base_dir: str) -> DataFrame:
         key, columns, part, _ = SOURCE_TABLES["trips"]
         trips = read_table(spark, base_dir, "trips").where(F.col("dt").between(F.lit(start), F.lit(end)))
         upsert_table(spark, trips, f"{warehouse}/trips", f"{warehouse}/run_log", key, list(columns), end,
-                     "merge_trips", _partition_expr(part))
+                     "merge_trips", _partition_expr(part), sort_by=STORED_ORDER["trips"])
         tomb = read_table(spark, base_dir, "trip_tombstones").where(F.col("dt").between(F.lit(start), F.lit(end)))
         upsert_table(spark, tomb, f"{warehouse}/trip_tombstones", f"{warehouse}/run_log", "trip_id",
                      list(TOMBSTONE_COLUMNS), end, "merge_trip_tombstones")
         if path_exists(spark, f"{warehouse}/trip_tombstones"):
             mark_tombstones(spark, spark.read.parquet(f"{warehouse}/trip_tombstones"), f"{warehouse}/trips",
-                            f"{warehouse}/run_log", end)
+                            f"{warehouse}/run_log", end, sort_by=STORED_ORDER["trips"])
     return spark.read.parquet(f"{warehouse}/trips").select(*TRIP_COLUMNS)
 
 

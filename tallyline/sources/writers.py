@@ -27,26 +27,30 @@ def partition_folder(name: str, value: object) -> str:
     return f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet table, clustered by partition columns and sorted inside files.
+def arranged(df: DataFrame, partition_by: list[str], sort_by: list[str] | None = None) -> DataFrame:
+    """Rows ready to be written by partition.
 
-    Here and below rows are rebalanced rather than repartitioned: small partitions go to one task
-    each, and one that is too large for a task is split over several.
+    With sort_by each file holds one stretch of the order, so that a filter on these columns skips nearly all
+    files, row groups and pages by their statistics. Otherwise rows are rebalanced: small partitions go to
+    one task each. Either way a partition that is too large for a task is split over several.
     """
-    out = df
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*(list(partition_by or []) + list(sort_by)))
-    writer = out.write.mode(mode)
+        order = [*partition_by, *sort_by]
+        return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write a Parquet table by partition, its rows arranged by sort_by."""
+    writer = arranged(df, partition_by or [], sort_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str],
-                         emptied: list[str] | None = None) -> None:
+                         emptied: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are.
 
     ``df`` may read from ``path`` itself, so it is first staged next to the table and then
@@ -55,19 +59,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     overwrite with no rows for a partition leaves it untouched.
     """
     if not path_exists(spark, path):
-        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        arranged(df, partition_by, sort_by).write.partitionBy(*partition_by).parquet(path)
         return
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
-    (
-        staged.select(*df.columns)
-        .hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    arranged(staged.select(*df.columns), partition_by, sort_by).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     for folder in emptied or []:
         empty = spark.createDataFrame([], staged.drop(*partition_by).schema)
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import date, datetime, timedelta
 
 from hypothesis import given, settings
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import runlog
 from tallyline.operators.identity import connected_components
+from tallyline.operators.key_places import find_places, in_partitions
 from tallyline.operators.snapshot_load import load_snapshots, snapshot_table
 from tallyline.operators.table_merge import merge_extracts, upsert_table
 from tallyline.operators.version_merge import newest_versions
 from tallyline.plans.loads import sync_overrides
 from tallyline.session import fresh_path
 from tallyline.sources.tables import dt_range, read_table
+from tallyline.sources.writers import write_table
 
 
 def test_snapshot_load_twice_counts_and_keeps(spark, data_dir):
@@ -178,7 +181,7 @@ def test_company_day_partition_is_replaced(spark, data_dir):
 
 def test_runs_of_extracts_equal_merging_them_in_turn(spark):
     """Counts per extract against a plain loop; versions are missing, equal, older and newer."""
-    from tallyline.plans.loads import extract_runs
+    from tallyline.operators.table_merge import extract_runs
 
     rnd = random.Random(5)
     rows = [(rnd.choice([None, *range(12)]), date(2026, 1, 1 + rnd.randrange(9)),
@@ -197,19 +200,77 @@ def test_runs_of_extracts_equal_merging_them_in_turn(spark):
     assert sorted(tuple(r) for r in got) == want
 
 
-def test_every_trip_extract_is_merged_into_the_stored_table(spark, data_dir, monkeypatch):
-    """One stored merge for each extract; the log has what each reports."""
+def test_one_merge_of_many_extracts_logs_and_stores_what_merging_in_turn_does(spark, data_dir):
     from tallyline.plans import loads
 
-    extracts = loads.read_table(spark, data_dir, "trips")
-    days = sorted(r.dt for r in extracts.select("dt").distinct().collect())[:3]
+    key, columns, part, _ = loads.SOURCE_TABLES["trips"]
+    extracts = read_table(spark, data_dir, "trips")
+    days = sorted(r.dt for r in extracts.select("dt").distinct().collect())
+    days = [*days[:4], *days[-3:]]
     extracts = extracts.where(F.col("dt").isin(days)).persist()
-    monkeypatch.setattr(loads, "read_table", lambda *_: extracts)
-    merged, upsert = [], loads.upsert_table
-    monkeypatch.setattr(loads, "upsert_table", lambda *a: merged.append(a[6]) or upsert(*a))
-    log = sorted((r.load_date, r.inserted, r.updated) for r in loads.trip_merge_runs(spark, data_dir).collect())
-    assert merged == days
-    assert log == sorted((r.target_date, r.inserted_rows, r.updated_rows) for r in loads.extract_runs(extracts, "trip_id").collect())
+    root = fresh_path(spark, "turns")
+
+    def merge(batch, table: str, day: date, **options) -> None:
+        upsert_table(spark, batch, f"{root}/{table}", f"{root}/{table}_log", key, list(columns), day, "merge", loads._partition_expr(part), **options)
+
+    for day in days:
+        merge(extracts.where(F.col("dt") == F.lit(day)), "turns", day)
+    merge(extracts.where(F.col("dt") < F.lit(days[3])), "ranges", days[2], log_extracts=True)
+    merge(extracts.where(F.col("dt") >= F.lit(days[3])), "ranges", days[-1], log_extracts=True, sort_by=["company_seq", "trip_date"])
+    one, other = (spark.read.parquet(f"{root}/{t}").select(*columns) for t in ("turns", "ranges"))
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+    one, other = (sorted((r.target_date, r.inserted_rows, r.updated_rows, r.status) for r in runlog.read(spark, f"{root}/{t}_log").collect())
+                  for t in ("turns", "ranges"))
+    assert one == other and len(one) == len(days)
+
+
+def test_trip_merge_logs_every_extract(spark, data_dir):
+    from tallyline.plans import loads, source
+
+    log = loads.trip_merge_runs(spark, data_dir).collect()
+    trips = read_table(spark, data_dir, "trips")
+    assert len(log) == trips.select("dt").distinct().count()
+    assert sum(r.inserted for r in log) == source.trip_version_merge(spark, data_dir).count()
+
+
+def test_nightly_merge_reads_only_partitions_with_its_keys(spark):
+    """Trips of three months; the batch edits one of May, moves another from March to April and adds a new one."""
+    schema = "trip_id long, trip_date date, updated_at timestamp_ntz, dt date"
+    root, month = fresh_path(spark, "places"), ("trip_month", F.date_format("trip_date", "yyyy-MM"))
+    columns = ["trip_id", "trip_date", "updated_at"]
+
+    def merge(rows: list[tuple]) -> None:
+        upsert_table(spark, spark.createDataFrame(rows, schema), f"{root}/t", f"{root}/log", "trip_id", columns, date(2026, 6, 1), "merge", month)
+
+    merge([(i, date(2026, m, 2), datetime(2026, 5, 1), date(2026, 5, 1)) for i, m in enumerate([2, 3, 3, 5, 5])])
+    edited = [(3, date(2026, 5, 9), datetime(2026, 5, 2), date(2026, 5, 2)), (1, date(2026, 4, 1), datetime(2026, 5, 2), date(2026, 5, 2)),
+              (9, None, None, date(2026, 5, 2))]
+    places = find_places(spark, f"{root}/t", spark.createDataFrame(edited, schema), "trip_id", "trip_month")
+    assert sorted(map(tuple, places.collect())) == [(1, "2026-03"), (3, "2026-05")]
+    some = spark.read.parquet(f"{root}/t").where(in_partitions("trip_month", ["2026-03", None]))
+    assert re.search(r"PartitionFilters: \[[^\]]*trip_month", some._jdf.queryExecution().executedPlan().toString())
+    files = {f for f in spark.read.parquet(f"{root}/t").inputFiles() if "2026-02" in f}
+    merge(edited)
+    assert files <= set(spark.read.parquet(f"{root}/t").inputFiles())
+    stored = {r.trip_id: (r.trip_month, r.trip_date) for r in spark.read.parquet(f"{root}/t").collect()}
+    assert stored == {0: ("2026-02", date(2026, 2, 2)), 1: ("2026-04", date(2026, 4, 1)), 2: ("2026-03", date(2026, 3, 2)),
+                      3: ("2026-05", date(2026, 5, 9)), 4: ("2026-05", date(2026, 5, 2)), 9: (None, None)}
+    merge(edited)
+    assert spark.read.parquet(f"{root}/t").count() == 6
+
+
+def test_reading_one_customer_of_a_sorted_table_skips_most_rows(spark):
+    path = fresh_path(spark, "sorted")
+    rows = spark.range(400_000).select((F.col("id") * 7919 % 1000).alias("company_seq"), F.lit("2026-05").alias("month"), "id")
+    write_table(rows, path, ["month"], ["company_seq", "id"])
+    one = spark.read.parquet(path).where("company_seq = 500")
+    assert one.count() == 400
+    plan = one.select("id")
+    plan.collect()
+    scan = plan._jdf.queryExecution().executedPlan()
+    while scan.children().size():
+        scan = scan.children().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_reports_read_stored_tables(spark, data_dir):

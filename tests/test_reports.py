@@ -80,16 +80,28 @@ def test_cohort_cells_are_null_until_observable(spark):
     assert first.median_lag == 3.0 and second.median_lag == 0.0
 
 
-def test_activation_window_start_and_partner(spark):
-    rows = [("A", date(2026, 7, 1), True, False, False, 1), ("A", date(2026, 7, 2), True, False, False, 1),
-            ("B", date(2026, 7, 5), False, True, True, 4), ("B", date(2026, 7, 6), False, True, False, 4),
-            ("C", date(2026, 7, 1), False, False, False, 1), ("C", date(2026, 7, 3), None, True, False, 2)]
-    df = spark.createDataFrame(rows, "company_code string, snapshot_date date, trial boolean, paid boolean, "
-                                     "instant_bank boolean, vehicles long")
-    out = {r.company_code: r for r in cv.activations(df, date(2026, 7, 1)).collect()}
-    assert out["A"].trial_start is None
-    assert out["B"].paid_start is None and out["B"].is_partner
-    assert out["C"].paid_start == date(2026, 7, 3) and out["C"].paid_vehicles == 2 and not out["C"].is_partner
+def test_only_first_starts_after_the_window_start_count(spark):
+    """(code, day, trial, paid, instant bank transfer, vehicles): A is on at the start, stops and starts again; B is a partner
+    without any start; C pays after a broken day; D is paid at once by bank, but since the start; E starts twice."""
+    rows = [("A", 1, True, True, False, 1), ("A", 2, False, False, False, 1), ("A", 3, True, True, False, 1),
+            ("B", 5, False, True, True, 4), ("B", 6, False, False, False, 4), ("B", 7, False, True, False, 4),
+            ("C", 1, False, False, False, 1), ("C", 3, None, True, False, 2), ("D", 1, False, True, True, 1),
+            ("E", 1, False, False, False, 1), ("E", 2, True, False, False, 3), ("E", 3, False, False, False, 4), ("E", 4, True, False, False, 5)]
+    df = spark.createDataFrame([(c, date(2026, 7, d), *r, d) for c, d, *r in rows], "company_code string, snapshot_date date, trial boolean, "
+                               "paid boolean, instant_bank boolean, vehicles long, day_no int")
+    out = {r.company_code: (r.trial_start, r.trial_vehicles, r.paid_start, r.paid_vehicles, r.is_partner)
+           for r in cv.activations(df, date(2026, 7, 1)).collect()}
+    assert out == {"A": (None, None, None, None, False), "B": (None, None, None, None, True), "C": (None, None, date(2026, 7, 3), 2, False),
+                   "D": (None, None, None, None, False), "E": (date(2026, 7, 2), 3, None, None, False)}
+
+
+def test_late_inferred_payments_drop_out_of_the_90_day_variant(spark, data_dir):
+    day = date(2019, 1, 3)  # a week without payment-system rows
+    acts = spark.createDataFrame([("in time", day, 1, 90), ("late", day, 1, 91), ("unknown signup", day, 1, None)],
+                                 "company_code string, paid_start date, paid_vehicles long, paid_day_no int")
+    for within, want in ((90, {"in time"}), (None, {"in time", "late", "unknown signup"})):
+        got = cv.payment_override_periods(spark, data_dir, within, acts=acts).where("source = 'inferred'")
+        assert {r.company_code for r in got.collect()} == want
 
 
 def test_gap_day_is_not_a_transition_but_is_a_paid_entry(spark):
