@@ -57,8 +57,8 @@ def trip_facts(trips: DataFrame) -> DataFrame:
     )
 
 
-def payment_ledger(payments: DataFrame) -> DataFrame:
-    """Result, attempt type, net amount, plan and event date of each payment."""
+def payment_ledger(payments: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Result, attempt type, net amount, plan and event date of each payment, and the columns in keep."""
     result = (
         F.when(F.col("state") == "Cancel", "cancel")
         .when(F.coalesce(F.col("refund_amount"), F.lit(0)) > 0, "refund")
@@ -79,6 +79,7 @@ def payment_ledger(payments: DataFrame) -> DataFrame:
         plan_name(F.col("plan_level")).alias("plan_name"),
         "license_count",
         F.to_date("created_at").alias("event_date"),
+        *(keep or []),
     )
 
 
@@ -306,27 +307,22 @@ def adoption_stage(milestones: DataFrame, nth: DataFrame, licence: DataFrame) ->
 SCHEDULE_STATUS = {"R": "reserved", "Y": "success", "C": "cancel", "E": "fail"}
 
 
-def schedule_ledger(schedules: DataFrame) -> DataFrame:
-    """Pay-schedule rows in ledger form: always renewals, net amount only when successful,
-    dated by the scheduled pay date."""
-    status = F.lit("pending")
-    for code, name in reversed(list(SCHEDULE_STATUS.items())):
-        status = F.when(F.col("status") == code, name).otherwise(status)
-    return schedules.select(
-        F.col("schedule_id").alias("payment_id"), "company_seq", status.alias("result"),
-        F.lit("renewal").alias("attempt_type"),
-        F.when(F.col("status") == "Y", F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0)).alias("net_amount"),
-        plan_name(F.col("plan_level")).alias("plan_name"), "license_count",
-        F.to_date("pay_date").alias("event_date"),
-    )
-
+def billing_ledger(payments: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Payments and scheduled renewals in one ledger, each row with its source.
 
-def payment_ledger_with_schedules(payments: DataFrame, schedules: DataFrame | None) -> DataFrame:
-    """The payment ledger, with scheduled renewals appended when a schedule extract exists."""
-    ledger = payment_ledger(payments)
-    if schedules is None:
-        return ledger
-    return ledger.unionByName(schedule_ledger(schedules).select(*ledger.columns))
+    A failed renewal leaves no payment, so it only shows as a schedule. A renewal that was paid may stand in both.
+    """
+    paid = payment_ledger(payments, keep=["amount"]).select(
+        F.lit("payment").alias("source"), F.col("payment_id").cast("string").alias("event_id"), "company_seq", "event_date", "attempt_type",
+        "result", "plan_name", "license_count", "amount", "net_amount", *[F.lit(None).cast("string").alias(c) for c in ("pay_cycle", "product_type", "error_message")])
+    result = F.lit(None).cast("string")
+    for code, name in SCHEDULE_STATUS.items():
+        result = F.when(F.col("status") == code, name).otherwise(result)
+    scheduled = schedules.select(
+        F.lit("schedule").alias("source"), F.col("schedule_id").cast("string").alias("event_id"), "company_seq", F.to_date("pay_date").alias("event_date"),
+        F.lit("renewal").alias("attempt_type"), result.alias("result"), plan_name(F.col("plan_level")).alias("plan_name"), "license_count", "amount",
+        F.when(F.col("status") == "Y", F.col("amount")).otherwise(F.lit(0)).cast("long").alias("net_amount"), "pay_cycle", "product_type", "error_message")
+    return paid.unionByName(scheduled)
 
 
 def payment_failures(schedules: DataFrame, top: int = 50) -> DataFrame:

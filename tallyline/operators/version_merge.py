@@ -85,9 +85,10 @@ def merge_newer(stored: DataFrame, batch: DataFrame, key: str, columns: list[str
 
 
 def first_seen(extracts: DataFrame, key: str, columns: list[str], extract_col: str = "dt") -> DataFrame:
-    """Append-only load: each key keeps the values of the earliest extract that carried it."""
+    """Append-only load: each key keeps the values of the earliest extract that carried it, the greatest
+    (column by column, NULL lowest) if its rows there differ."""
     rows = extracts.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(F.min(F.struct(F.col(extract_col).alias("__extract"), *[F.col(c) for c in columns])).alias("_r"))
+    agg = rows.groupBy(key).agg(F.max(F.struct((-_day_number(F.col(extract_col))).alias("__earliest"), *[F.col(c) for c in columns])).alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 

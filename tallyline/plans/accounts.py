@@ -118,6 +118,24 @@ def account_activity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
         flag(F.col("is_booking_date").isNotNull() & F.col("is_trial_active")).alias("is_pre_paid"))
 
 
+def account_overview(spark: SparkSession, base_dir: str, admin_page: str = "https://admin.example/company?seq=",
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per account as last seen: plan, size, activity, milestones, exclusion flags and a link to its admin page, an
+    address that ends in the account's sequence id."""
+    rows = acc.with_plan(latest_rows(spark, base_dir))
+    out = rows.select(
+        "company_code", "snapshot_date", "company_name", "plan_detail", "is_paid", "license_count_adjusted", "vehicle_count", "user_count",
+        "trip_count_total", F.datediff("snapshot_date", F.to_date("last_trip_date_start")).alias("days_since_last_trip"),
+        F.datediff("snapshot_date", F.to_date("pc_last_login_date")).alias("days_since_last_login"),
+        F.coalesce(F.col("user_count") == 0, F.lit(False)).alias("is_withdrawn"), F.concat(F.lit(admin_page), "sequence_id").alias("admin_url"))
+    return out.join(account_milestones(spark, base_dir).select("company_code", "signup_date", "paid_first_snapshot_date", "churned_date"), "company_code") \
+        .join(test_account_flags(spark, base_dir, rules).select("company_code", "is_test_account"), "company_code") \
+        .join(latest_account_survivors(spark, base_dir, rules).select("company_code", "duplicate_exclude_flag"), "company_code") \
+        .select("company_code", "snapshot_date", "company_name", "signup_date", "plan_detail", "is_paid", "license_count_adjusted", "vehicle_count",
+                "user_count", "trip_count_total", "days_since_last_trip", "days_since_last_login", "paid_first_snapshot_date", "churned_date",
+                "is_test_account", "is_withdrawn", "duplicate_exclude_flag", "admin_url")
+
+
 def annual_contract_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account snapshot: subscription status and contract term by the yearly load's rules."""
     return acc.with_annual_contract(snapshots(spark, base_dir)).select(

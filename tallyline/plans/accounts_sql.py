@@ -269,3 +269,32 @@ SELECT snapshot_date, company_code, company_key, key_source, n AS account_count,
        WHEN paid = 1 THEN NOT (is_paid OR coalesce(trip_count_recent_2w >= 14, false))
        ELSE keep_rank > 1 END AS duplicate_exclude_flag
 FROM g"""
+
+ACCOUNT_OVERVIEW_SQL = f"""WITH {SNAP_CTE}, {PLAN_CTE},
+latest AS (SELECT * FROM planned QUALIFY row_number() OVER (PARTITION BY company_code
+      ORDER BY snapshot_date DESC, data_collection_time DESC NULLS LAST) = 1),
+m AS ({ACCOUNT_MILESTONES_SQL}), t AS ({TEST_ACCOUNT_FLAGS_SQL}), s AS ({LATEST_ACCOUNT_SURVIVORS_SQL})
+SELECT l.company_code, l.snapshot_date, l.company_name, m.signup_date, l.plan_detail, l.is_paid, l.license_count_adjusted, l.vehicle_count,
+  l.user_count, l.trip_count_total, l.snapshot_date - l.last_trip_date_start::DATE AS days_since_last_trip,
+  l.snapshot_date - l.pc_last_login_date::DATE AS days_since_last_login, m.paid_first_snapshot_date, m.churned_date, t.is_test_account,
+  coalesce(l.user_count = 0, false) AS is_withdrawn, s.duplicate_exclude_flag, 'https://admin.example/company?seq=' || l.sequence_id AS admin_url
+FROM latest l JOIN m USING (company_code) JOIN t USING (company_code) JOIN s USING (company_code)"""
+
+
+def _revisions_sql() -> str:
+    values = [c for c in SNAPSHOT_COLUMNS if c not in ("snapshot_date", "company_code", "upload_date")]
+    state = ", ".join(values)
+    numbers = {"license_count", *SNAPSHOT_COUNTERS, *SNAPSHOT_DISTANCES}
+    parts = [f"""SELECT f.snapshot_date, '{c}' AS column_name, count(*) AS changed_accounts, {f"sum(l.{c} - f.{c})::BIGINT" if c in numbers else "NULL"} AS change_sum
+FROM f JOIN l USING (snapshot_date, company_code) WHERE f.{c} IS DISTINCT FROM l.{c} GROUP BY f.snapshot_date""" for c in values]
+    return f"""WITH u AS (SELECT DISTINCT {", ".join(SNAPSHOT_COLUMNS)} FROM (SELECT {_conform_cols()} FROM account_snapshots
+                                                 WHERE company_code IS NOT NULL AND snapshot_date IS NOT NULL)),
+e AS (SELECT *, min(upload_date) OVER k AS lo, max(upload_date) OVER k AS hi, count(*) OVER (PARTITION BY snapshot_date, company_code, upload_date) AS n
+      FROM u WINDOW k AS (PARTITION BY snapshot_date, company_code)),
+b AS (SELECT DISTINCT snapshot_date, company_code FROM e WHERE upload_date IN (lo, hi) AND n > 1),
+f AS (SELECT snapshot_date, company_code, {state} FROM e ANTI JOIN b USING (snapshot_date, company_code) WHERE upload_date = lo),
+l AS (SELECT snapshot_date, company_code, {state} FROM e ANTI JOIN b USING (snapshot_date, company_code) WHERE upload_date = hi)
+""" + "\nUNION ALL ".join(parts)
+
+
+UPLOAD_REVISIONS_SQL = _revisions_sql()

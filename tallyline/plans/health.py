@@ -17,7 +17,7 @@ def _counts(df: DataFrame, columns: list[str]) -> list[Column]:
     return [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in columns else F.col(c) for c in df.columns]
 
 
-def _month_ends(first: Column, last: Column) -> Column:
+def month_ends(first: Column, last: Column) -> Column:
     """One row for each month end between two month ends, both included."""
     months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
     return F.explode(F.transform(months, F.last_day)).alias("month_end")
@@ -94,7 +94,7 @@ def contracts_by_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     following = F.lead("_from").over(Window.partitionBy("pay_state_id").orderBy("_from"))
     until = F.coalesce(F.last_day(F.add_months("_next", -1)), F.col("_last"))
     known = monthly.withColumn("_next", following).crossJoin(F.broadcast(span)) \
-        .select("*", _month_ends(F.col("_from"), until)).where("company_seq is not null")
+        .select("*", month_ends(F.col("_from"), until)).where("company_seq is not null")
     state = known.groupBy("month_end", "company_seq").agg(
         F.max_by(F.struct("contract_begin_date", "contract_end_date", "is_auto_pay", "is_trial_active", "trial_end_date", "license_count"),
                  F.struct("updated_at", "pay_state_id")).alias("s")).select("month_end", "s.*")
@@ -105,11 +105,53 @@ def contracts_by_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("contract_end_date") < day).alias("lapsed"),
         F.count_if(F.col("is_trial_active") & (F.col("trial_end_date") >= day)).alias("on_trial"),
         F.sum(F.when(paying, F.col("license_count"))).alias("paying_licenses"))
-    calendar = span.where("_first is not null").select(_month_ends(F.col("_first"), F.col("_last")))
+    calendar = span.where("_first is not null").select(month_ends(F.col("_first"), F.col("_last")))
     out = calendar.join(counts, "month_end", "left")
     return out.select(_counts(out, out.columns[1:]))
 
 
+def contracts_by_enabled_state(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Per enabled state: companies, and how many still have a running or a lapsed contract or automatic payment.
+    Tells whether the state is a sound sign of withdrawal."""
+    states = company_contract_state(spark, base_dir, as_of)
+    left = F.col("days_to_contract_end")
+    return src.company_version_merge(spark, base_dir).select("company_seq", "enabled_state").join(states, "company_seq").groupBy("enabled_state").agg(
+        F.count("*").alias("companies"), F.count_if(left < 0).alias("contract_expired"), F.count_if(left >= 0).alias("contract_running"),
+        F.count_if("is_auto_pay").alias("auto_pay_on"))
+
+
+def company_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which each company kept its plan and state, rebuilt from all versions that the extracts brought."""
+    changes = read_table(spark, base_dir, "companies").where("updated_at is not null and company_seq is not null")
+    values = [F.col(c).desc_nulls_last() for c in changes.columns if c != "dt"]
+    kept = ["plan_level", "enabled_state", "is_withdrawn"]
+    version = F.row_number().over(Window.partitionBy("company_seq", "updated_at").orderBy("dt", *values))
+    in_time = Window.partitionBy("company_seq").orderBy("updated_at")
+    versions = changes.withColumn("_place", version).where("_place = 1").withColumn("_before", F.lag(F.struct(*kept)).over(in_time))
+    starts = versions.where(F.col("_before").isNull() | ~F.struct(*kept).eqNullSafe(F.col("_before")))
+    return starts.select("company_seq", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to"), *kept)
+
+
+def company_retention(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per signup month: the share of companies that record trips in each later calendar month.
+
+    Trips shrink to one row for each company and month before they meet the companies.
+    """
+    trips = src.trip_facts(spark, base_dir).where("is_countable and trip_date is not null") \
+        .groupBy("company_seq", F.trunc("trip_date", "month").alias("month")).agg(F.max("trip_date").alias("last_trip"))
+    companies = src.company_master(spark, base_dir, rules).where("signup_date is not null and not coalesce(is_test_account, false)") \
+        .select("company_seq", F.trunc("signup_date", "month").alias("cohort_month"))
+    span = trips.agg(F.min("month").alias("first"), F.max("month").alias("last"), F.max("last_trip").alias("last_trip"))
+    cohorts = companies.groupBy("cohort_month").agg(F.count("*").alias("cohort_size")).crossJoin(F.broadcast(span)).where("cohort_month <= last")
+    months = F.explode(F.sequence(F.greatest("cohort_month", "first"), F.col("last"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    active = companies.join(trips, "company_seq").groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    month_no = F.months_between("month", "cohort_month").cast("int")
+    return cohorts.select("cohort_month", "cohort_size", "last_trip", months).join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", month_no.alias("month_no"), "cohort_size", F.coalesce("active", F.lit(0)).cast("long").alias("active_companies"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention_rate"),
+        ((F.last_day("month") == F.last_day("last_trip")) & (F.col("last_trip") < F.last_day("last_trip"))).alias("is_partial"))
+
+
 def trip_purpose_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every trip with the purpose that its own company defined for the code, deleted purposes included."""
     purposes = src.current_rows(spark, base_dir, "trip_purposes", "purpose_seq").where("company_seq is not null and purpose_code is not null") \

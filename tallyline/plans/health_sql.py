@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from tallyline.plans.source_sql import ADMIN_CTE, APP_CTE, COMPANIES_CTE, COUNTABLE, TOMBSTONED_CTE, USERS_CTE, merged_cte
+from tallyline.plans.source_sql import (
+    ADMIN_CTE,
+    APP_CTE,
+    COMPANIES_CTE,
+    COMPANY_MASTER_SQL,
+    COUNTABLE,
+    FACTS_CTE,
+    TOMBSTONED_CTE,
+    USERS_CTE,
+    merged_cte,
+)
+from tallyline.schemas import COMPANY_COLUMNS
 
 PAY_STATE_COLUMNS = (
     "pay_state_id", "company_seq", "license_count", "pay_method", "previous_pay_method", "pay_cycle", "contract_begin_date",
@@ -70,3 +81,35 @@ p AS (SELECT * FROM mpurposes QUALIFY row_number() OVER (PARTITION BY company_se
 SELECT t.trip_id, t.company_seq, t.trip_date, t.distance, {COUNTABLE} AS is_countable, t.purpose_code, p.purpose_name, p.purpose_type,
   p.is_general_business
 FROM ttrips t LEFT JOIN p ON p.company_seq = t.company_seq AND p.purpose_code = t.purpose_code"""
+
+
+CONTRACTS_BY_ENABLED_STATE_SQL = f"""WITH {COMPANIES_CTE}, {STATES_CTE},
+s AS (SELECT * FROM mstates QUALIFY row_number() OVER (PARTITION BY company_seq ORDER BY updated_at DESC NULLS LAST, pay_state_id DESC) = 1),
+d AS (SELECT max(updated_at)::DATE AS as_of FROM mstates)
+SELECT enabled_state, count(*) AS companies, count(*) FILTER (WHERE contract_end_date < as_of) AS contract_expired,
+  count(*) FILTER (WHERE contract_end_date >= as_of) AS contract_running, count(*) FILTER (WHERE is_auto_pay) AS auto_pay_on
+FROM mcompanies LEFT JOIN s USING (company_seq), d GROUP BY enabled_state"""
+
+COMPANY_HISTORY_SQL = f"""WITH v AS (
+  SELECT * FROM companies WHERE updated_at IS NOT NULL AND company_seq IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_seq, updated_at ORDER BY dt, {", ".join(f"{c} DESC NULLS LAST" for c in COMPANY_COLUMNS)}) = 1
+),
+n AS (
+  SELECT *, lag(plan_level) OVER w IS DISTINCT FROM plan_level OR lag(enabled_state) OVER w IS DISTINCT FROM enabled_state
+    OR lag(is_withdrawn) OVER w IS DISTINCT FROM is_withdrawn OR row_number() OVER w = 1 AS starts
+  FROM v WINDOW w AS (PARTITION BY company_seq ORDER BY updated_at)
+)
+SELECT company_seq, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY company_seq ORDER BY updated_at) AS valid_to,
+  plan_level, enabled_state, is_withdrawn
+FROM n WHERE starts"""
+
+COMPANY_RETENTION_SQL = f"""WITH {FACTS_CTE}, master AS ({COMPANY_MASTER_SQL}),
+t AS (SELECT DISTINCT company_seq, date_trunc('month', trip_date)::DATE AS month FROM facts WHERE is_countable AND trip_date IS NOT NULL),
+l AS (SELECT max(trip_date) AS day FROM facts WHERE is_countable),
+c AS (SELECT company_seq, date_trunc('month', signup_date)::DATE AS cohort_month FROM master WHERE signup_date IS NOT NULL AND NOT is_test_account),
+m AS (SELECT unnest(generate_series((SELECT min(month) FROM t), (SELECT max(month) FROM t), INTERVAL 1 MONTH))::DATE AS month)
+SELECT cohort_month, date_diff('month', cohort_month, m.month) AS month_no, count(*) AS cohort_size, count(t.month) AS active_companies,
+  count(t.month) / count(*) AS retention_rate,
+  m.month = date_trunc('month', (SELECT day FROM l)) AND (SELECT day <> last_day(day) FROM l) AS is_partial
+FROM c JOIN m ON m.month >= cohort_month LEFT JOIN t ON t.company_seq = c.company_seq AND t.month = m.month
+GROUP BY cohort_month, m.month"""

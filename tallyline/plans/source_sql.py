@@ -51,7 +51,7 @@ PAYMENTS_CTE = merged_cte("mpayments", "payments", "payment_id", PAYMENT_COLUMNS
 ADMIN_CTE = merged_cte("madmin", "admin_logins", "login_id", ADMIN_LOGIN_COLUMNS)
 APP_CTE = f"""mapp AS (
   SELECT {", ".join(APP_LOGIN_COLUMNS)} FROM app_logins WHERE login_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY login_id ORDER BY dt, {", ".join(c + " NULLS FIRST" for c in APP_LOGIN_COLUMNS)}) = 1
+  QUALIFY row_number() OVER (PARTITION BY login_id ORDER BY dt, {", ".join(c + " DESC NULLS LAST" for c in APP_LOGIN_COLUMNS)}) = 1
 )"""
 
 COUNTABLE = ("(NOT coalesce(is_deleted, false) AND (merge_parent_seq IS NULL OR merge_parent_seq = 0) "
@@ -193,3 +193,8 @@ SELECT nullif(regexp_extract(referer, '^https?://([^/]+)', 1), '') AS host, coun
   count(*) FILTER (WHERE regexp_matches(referer, '@|token|email|passwd|pwd|key=')) AS looks_sensitive
 FROM madmin WHERE created_at >= TIMESTAMP '2016-01-01' AND referer IS NOT NULL
 GROUP BY 1 ORDER BY row_cnt DESC, host NULLS LAST LIMIT 30"""
+
+EVENT_TABLES_SQL = f"""WITH {TOMBSTONED_CTE}, {ADMIN_CTE}, {APP_CTE}
+SELECT 'trips' AS table_name, date_trunc('month', trip_date)::DATE AS month, count(*) AS row_count, count(DISTINCT company_seq) AS owners FROM ttrips GROUP BY ALL
+UNION ALL SELECT 'admin_logins', date_trunc('month', created_at)::DATE, count(*), count(DISTINCT company_seq) FROM madmin GROUP BY ALL
+UNION ALL SELECT 'app_logins', date_trunc('month', created_at)::DATE, count(*), count(DISTINCT user_uid) FROM mapp GROUP BY ALL"""

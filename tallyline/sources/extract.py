@@ -1,8 +1,7 @@
 """Change extraction from the product database and side-input readers.
 
-``extract_changes`` takes any source DataFrame (for example ``spark.read.jdbc`` with a
-partition column, so the bound is pushed to the database and read in parallel key ranges),
-keeps rows changed in ``[start, end)`` and writes them as one ``dt=`` landing folder.
+``extract_changes`` takes any source DataFrame (for example ``read_jdbc_source``, so that the bound is
+pushed to the database and read in parallel key ranges), keeps rows changed in ``[start, end)`` and writes them as one ``dt=`` landing folder.
 ``standardize_source`` applies the column rules every extract goes through.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.writers import path_exists
+from tallyline.sources.writers import arranged
 
 
 def changed_between(source: DataFrame, column: str, start=None, end=None) -> DataFrame:
@@ -29,29 +28,51 @@ def changed_between(source: DataFrame, column: str, start=None, end=None) -> Dat
     return out
 
 
-def extract_changes(source: DataFrame, column: str, start, end, landing_path: str, extract_date: date) -> int:
+def extract_changes(source: DataFrame, column: str, start, end, landing_path: str, extract_date: date, slice_by: str | None = None) -> int:
     """Write the rows changed in ``[start, end)`` under ``landing_path/dt=<extract_date>``.
 
-    The folder of that date is replaced as a whole (dynamic partition overwrite), so rerunning
-    an extract never duplicates it. Returns the number of rows written.
+    The folder of that date is replaced as a whole, so rerunning an extract never duplicates it. slice_by is a date column; rows
+    are then written in a folder for each of its years, ``<slice_by>_year``. Returns the number of rows written.
     """
-    rows = changed_between(source, column, start, end).withColumn("dt", F.lit(extract_date).cast("date"))
-    rows = rows.persist()
-    n = rows.count()
     folder = f"{landing_path.rstrip('/')}/dt={extract_date}"
-    if not n and path_exists(spark := source.sparkSession, folder):
-        spark.createDataFrame([], rows.drop("dt").schema).write.mode("overwrite").parquet(folder)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(landing_path)
-    rows.unpersist()
-    return n
-
-
-def read_jdbc_source(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
-                     partitions: int, properties: dict | None = None) -> DataFrame:
-    """A database table read in parallel key ranges; filters applied afterwards are pushed to
-    the database by the JDBC source."""
-    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
-                           numPartitions=partitions, properties=properties or {})
+    rows, slices = changed_between(source, column, start, end), []
+    if slice_by:
+        slices = [f"{slice_by}_year"]
+        rows = arranged(rows.withColumn(slices[0], F.year(slice_by)), slices)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*slices).parquet(folder)
+    return source.sparkSession.read.schema(rows.schema).parquet(folder).count()
+
+
+def even_ranges(histogram: list[tuple[int, int]], partitions: int) -> list[tuple[int | None, int | None]]:
+    """Ranges low <= key < high of about equal row counts, from the rows of each stretch of keys: (its first key, rows).
+    The first range has no low end and the last no high end, so that new keys aren't lost."""
+    histogram = sorted(histogram)
+    wanted = sum(n for _, n in histogram) / max(partitions, 1)
+    cuts, held = [], 0
+    for low, n in histogram:
+        if held and held + n / 2 > wanted * (len(cuts) + 1) and len(cuts) < partitions - 1:
+            cuts.append(low)
+        held += n
+    return list(zip([None, *cuts], [*cuts, None], strict=True))
+
+
+def range_condition(column: str, low: int | None, high: int | None) -> str:
+    """SQL condition of one range; rows without a key belong to the first."""
+    parts = [f"{column} >= {low}"] * (low is not None) + [f"{column} < {high}"] * (high is not None)
+    condition = " AND ".join(parts) or "1 = 1"
+    return f"({condition}) OR {column} IS NULL" if low is None and high is not None else condition
+
+
+def read_jdbc_source(spark: SparkSession, url: str, table: str, key: str, partitions: int, stretch: int = 100_000,
+                     properties: dict | None = None) -> DataFrame:
+    """A database table read in parallel key ranges; filters applied afterwards are pushed to the database.
+
+    The database first counts the rows of each stretch of keys, so that ranges hold equally many rows, however the keys are spread.
+    """
+    first = f"FLOOR({key} / {stretch}) * {stretch}"
+    counts = spark.read.jdbc(url, f"(SELECT {first} AS low, COUNT(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY {first}) h", properties=properties or {})
+    ranges = even_ranges([(int(r["low"]), int(r["n"])) for r in counts.collect()], partitions)
+    return spark.read.jdbc(url, table, predicates=[range_condition(key, *r) for r in ranges], properties=properties or {})
 
 
 def snake_case(name: str) -> str:

@@ -74,11 +74,18 @@ def ingest_snapshots(spark: SparkSession, landing_dir: str, table_path: str, log
 
 def upsert_trip_stream(spark: SparkSession, landing_dir: str, table_path: str, log_path: str, checkpoint: str,
                        columns: list[str], max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start a stream that version-merges trip extracts into a month-partitioned trip table.
+    """Start a stream that version-merges trip extracts into a month-partitioned trip table."""
+    return upsert_stream(spark, landing_dir, table_path, log_path, checkpoint, "trip_id", columns, ("trip_month", "trip_date"),
+                         "trip_stream", max_files_per_trigger)
 
-    Which version wins depends on all extracts of a trip, and files of one extract may come in
-    different micro-batches. So every batch is also appended to ``table_path``_extracts, and each trip that it
-    touches is merged anew from all its rows there. Trip ids ascend, so ID_BLOCK ids to a folder keep that read short.
+
+def upsert_stream(spark: SparkSession, landing_dir: str, table_path: str, log_path: str, checkpoint: str, key: str, columns: list[str],
+                  month: tuple[str, str], job: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start a stream that version-merges extracts into a table partitioned by month, (its column, the date it comes from).
+
+    Which version wins depends on all extracts of a key, and files of one extract may come in
+    different micro-batches. So every batch is also appended to ``table_path``_extracts, and each key that it
+    touches is merged anew from all its rows there. Keys ascend, so ID_BLOCK keys to a folder keep that read short.
     """
     schema = spark.read.parquet(landing_dir).schema
     reader = spark.readStream.schema(schema).option("basePath", landing_dir)
@@ -90,14 +97,14 @@ def upsert_trip_stream(spark: SparkSession, landing_dir: str, table_path: str, l
         last = batch.agg(F.max("dt")).first()[0]
         if last is None:
             return
-        block = F.floor(F.col("trip_id") / ID_BLOCK)
-        rows = batch.where(F.col("trip_id").isNotNull()).withColumn("id_block", block)
+        block = F.floor(F.col(key) / ID_BLOCK)
+        rows = batch.where(F.col(key).isNotNull()).withColumn("id_block", block)
         rows.write.mode("append").partitionBy("id_block").parquet(f"{table_path}_extracts")
         blocks = [r[0] for r in rows.select("id_block").distinct().collect()]
         received = spark.read.schema(rows.schema).parquet(f"{table_path}_extracts").where(F.col("id_block").isin(blocks)) \
-            .join(rows.select("trip_id").distinct(), "trip_id", "left_semi")
-        upsert_table(spark, newest_versions(received, "trip_id", columns), table_path, log_path, "trip_id", columns, last, "trip_stream",
-                     ("trip_month", F.date_format(F.col("trip_date"), "yyyy-MM")), final=True)
+            .join(rows.select(key).distinct(), key, "left_semi")
+        upsert_table(spark, newest_versions(received, key, columns), table_path, log_path, key, columns, last, job,
+                     (month[0], F.date_format(month[1], "yyyy-MM")), final=True)
 
     return (
         stream.writeStream.foreachBatch(merge)
