@@ -10,7 +10,8 @@
 
 No step emits the pairs of a group: tasks compare them in memory and return one row per member.
 Buckets over a size are linked as a whole in step 2, without a comparison, which costs time in
-step 3 but no link; groups that are too large for one task are compared block against block.
+step 3 but no link. Groups that are too large for one task are compared in blocks that share a few members,
+and only what these leave apart is compared with all blocks.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from tallyline.sources.tables import read_table
 class Similarity:
     """percent: smallest Jaccard similarity of a link, in hundredths. miss: accepted chance, for
     each batch of hashes, that pruning drops a pair of just that similarity. bucket_rows: buckets
-    over this size are linked whole. block_shingles: about how many shingles one task compares at
-    once. flag_bits: 2^flag_bits bits tell every task which texts may be in a group. With 16 bands of 5 rows a pair of similarity 0.85 shares no band once in 12,000 times,
+    over this size are linked whole. block_shingles, block_sets: about how many shingles and sets one task compares at
+    once; larger groups are cut into blocks. common_sets: about how many members all blocks of a group get. flag_bits: 2^flag_bits bits tell every task which texts may be in a group. With 16 bands of 5 rows a pair of similarity 0.85 shares no band once in 12,000 times,
     one of 0.8 once in 600."""
 
     percent: int = 80
@@ -46,6 +47,8 @@ class Similarity:
     miss: float = 1e-5
     bucket_rows: int = 256
     block_shingles: int = 1 << 19
+    block_sets: int = 1024
+    common_sets: int = 16
     flag_bits: int = 26
 
 
@@ -179,6 +182,18 @@ def flagged_sets(batches: Iterator[pa.RecordBatch], flags, width: int) -> Iterat
     return set_batches(wanted(), width)
 
 
+def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """(u, v) rows that tie similar members of a group; members have id, root and meets, the numbers of the comparisons they take part in.
+    Only texts that may be among them are cut into sets and shuffled."""
+    slot = F.shiftrightunsigned(F.xxhash64("id"), 64 - similarity.flag_bits)
+    flags = texts.sparkSession.sparkContext.broadcast(_bitmap(members.select("id"), slot, similarity.flag_bits))
+    width, percent = similarity.width, similarity.percent
+    sets = texts.select("text", "id", slot.alias("slot")).mapInArrow(lambda batches: flagged_sets(batches, flags, width), "id long, shingles binary")
+    return sets.join(members, "id").select("root", "id", "shingles", F.explode("meets").alias("meeting")).groupBy("root", "meeting") \
+        .agg(F.collect_list(F.struct("id", "shingles")).alias("m")).select("m.id", "m.shingles") \
+        .mapInArrow(lambda batches: exact_links(batches, percent), "u long, v long")
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """(id, root) of every node of some edges."""
     nodes = edges.select(F.col("u").alias("company_code")).union(edges.select("v")).distinct()
@@ -196,7 +211,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     """
     work_root(documents.sparkSession)
     hasher = MinHasher(similarity.bands, similarity.rows)
-    width, percent = similarity.width, similarity.percent
+    width = similarity.width
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketched = texts.mapInArrow(
         lambda batches: sketch_batches(batches, hasher, width),
@@ -216,22 +231,31 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         .select(F.col("id").alias("u"), F.col("lowest").alias("v"))
     grouped = _components(compared.union(whole))
 
-    sized = grouped.join(classes.select(F.col("first_id").alias("id"), "n_shingles"), "id")
-    blocks = sized.groupBy("root").agg(F.ceil(F.sum("n_shingles") / similarity.block_shingles).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Only texts that may be in a group are cut into sets and shuffled.
-    slot = F.shiftrightunsigned(F.xxhash64("id"), 64 - similarity.flag_bits)
-    flags = documents.sparkSession.sparkContext.broadcast(_bitmap(grouped.select("id"), slot, similarity.flag_bits))
-    sets = texts.select("text", "id", slot.alias("slot")) \
-        .mapInArrow(lambda batches: flagged_sets(batches, flags, width), "id long, shingles binary") \
-        .join(grouped.join(blocks, "root"), "id").select("id", "root", "blocks", block.alias("block"), "shingles")
-    meets = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                  lambda other: F.struct(F.least(other, "block").alias("a"), F.greatest(other, "block").alias("b"))))
-    links = sets.select("root", "id", "shingles", meets.alias("meeting")).groupBy("root", "meeting") \
-        .agg(F.collect_list(F.struct("id", "shingles")).alias("m")).select("m.id", "m.shingles") \
-        .mapInArrow(lambda batches: exact_links(batches, percent), "u long, v long")
+    members = grouped.join(classes.select(F.col("first_id").alias("id"), "n_shingles"), "id")
+    sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("values"))
+    n_blocks = F.ceil(F.greatest(F.col("n") / similarity.block_sets, F.col("values") / similarity.block_shingles)).cast("int")
+    blocked = grouped.join(sizes.select("root", n_blocks.alias("blocks"), "n"), "root") \
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).checkpoint()
+    # Each block is compared in itself and with a few members that all blocks of the group get.
+    common = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("n") / similarity.common_sets)) == 0
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    links = _links(texts, blocked.withColumn("meets", F.when(common, every).otherwise(F.array("block"))), similarity)
     linked = _components(links)
 
+    # That joins most of a large group. What its largest part lacks is compared with all blocks.
+    large = blocked.where("blocks > 1").join(linked.withColumnRenamed("root", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parts = large.groupBy("root", "part").agg(F.count("*").alias("part_size"))
+    largest = parts.groupBy("root").agg(F.max_by("part", F.struct("part_size", "part")).alias("largest"), F.sum("part_size").alias("whole"),
+                                        F.max("part_size").alias("most")).where("most < whole")
+    rest = large.join(largest, "root").withColumn("apart", F.col("part") != F.col("largest")).checkpoint()
+    if rest.limit(1).count():
+        rest_blocks = F.ceil(F.col("blocks") * (F.col("whole") - F.col("most")) / F.col("whole")).cast("int")
+        own = F.pmod(F.xxhash64("id", F.lit(2)), rest_blocks).cast("int")
+        meets = F.transform(F.sequence(F.lit(0), rest_blocks - 1), lambda other: other * F.col("blocks") + F.col("block"))
+        row = F.transform(every, lambda other: own * F.col("blocks") + other)
+        links = _links(texts, rest.withColumn("meets", F.when(F.col("apart"), F.array_union(row, meets)).otherwise(meets)), similarity)
+        linked = _components(linked.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v")).union(links))
+
     named = classes.select(*equal, "first_id").join(linked.withColumnRenamed("id", "first_id"), "first_id", "left") \
         .select(*equal, F.coalesce("root", "first_id").alias("reached"))
     return sketched.select("id", *equal).join(named, equal, "left").select(
@@ -241,10 +265,25 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
 def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller id; all columns stay."""
-    groups = near_duplicate_groups(documents, id_column, text_column, similarity)
-    extra = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_extra"))
-    return documents.join(extra, documents[id_column] == F.col("_extra"), "left_anti")
+    """One document of each group of near-duplicates, the one with the smallest id; all columns stay.
+
+    Rows are judged by their texts, so repeated and NULL ids do no harm: no text is lost because another has its id, and of
+    equal rows one stays. Missing and blank texts all stay.
+    """
+    text_hash = F.xxhash64(F.col(text_column).cast("string"))
+    hashed = documents.select(text_hash.alias("_text"), F.col(text_column).alias("_words"), F.col(id_column).alias("_id"))
+    groups = near_duplicate_groups(hashed, "_text", "_words", similarity).where("n_shingles > 0").select("_text", "component_id").distinct()
+    texts = hashed.groupBy("_text", "_id").agg(F.count("*").alias("_rows")).groupBy("_text").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "_rows")).alias("_kept"), F.sum("_rows").alias("_rows")).join(groups, "_text")
+    first = texts.groupBy("component_id").agg(F.min(F.struct("_kept", "_text")).alias("_first"), F.sum("_rows").alias("_all")).where("_all > 1")
+    verdicts = texts.join(first, "component_id").select(
+        "_text", F.col("_kept._id").alias("_kept_id"), (F.col("_text") == F.col("_first._text")).alias("_stays"), (F.col("_kept._rows") > 1).alias("_repeated")).checkpoint()
+    judged = documents.withColumn("_text", text_hash).join(verdicts, "_text", "left") \
+        .where(F.col("_stays").isNull() | (F.col("_stays") & F.col(id_column).eqNullSafe(F.col("_kept_id"))))
+    if not verdicts.where("_stays and _repeated").limit(1).count():
+        return judged.select(documents.columns)
+    again = F.coalesce("_repeated", F.lit(False))
+    return judged.where(~again).union(judged.where(again).dropDuplicates(["_text"])).select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

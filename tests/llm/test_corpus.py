@@ -79,6 +79,28 @@ def test_empty_tables_give_empty_results(spark, odd, labels):
         assert df.count() == 0, name
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Repeated and NULL ids: a text of its own stays although another with its id goes, and of equal rows one stays."""
+    a, b, c = texts(3, seed=8)
+    rows = [(5, a), (5, a), (None, a), (7, a + " x"), (7, b), (None, c), (None, c), (9, c), (9, None), (9, None), (1, ""), (2, "")]
+    documents = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(rows)], "doc_id long, text string, _rows int")
+    got = [(r.doc_id, r.text) for r in near_duplicates.keep_one_per_group(documents).collect()]
+    assert sorted(got, key=str) == sorted([(5, a), (7, b), (9, c), (9, None), (9, None), (1, ""), (2, "")], key=str)
+
+
+def test_a_large_group_of_short_near_copies_is_one_group(spark):
+    """One template with two changing words, far more rows than one comparison takes, and a text that only a few copies are like."""
+    template = WORDS[:40]
+    rows = [(i, " ".join([*template[: i % 38 + 1], f"n{i}", *template[i % 38 + 1 :]])) for i in range(3000)]
+    rows += [(5000, " ".join([*template, "n37", "end"])), (5001, " ".join(reversed(template)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(documents, similarity=near_duplicates.Similarity(75, block_sets=200)).collect()
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    near = {i: {j for j in (0, 1, 2, 30, 37, 2999) if i != j and len(sets[i] & sets[j]) >= 0.75 * len(sets[i] | sets[j])} for i in sets}
+    groups = {r.doc_id: r.component_id for r in got}
+    assert all(groups[i] == groups[j] for i in near for j in near[i]) and groups[5001] == 5001 and groups[2999] == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r = random.Random(5)
     rows = []
@@ -97,7 +119,8 @@ def test_near_duplicates_equal_brute_force(spark):
                 want = [low if w == high else w for w in want]
     documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     # Small blocks and buckets take the paths for groups that are too large for one task.
-    for similarity in (near_duplicates.Similarity(85), near_duplicates.Similarity(85, bucket_rows=3, block_shingles=500)):
+    for similarity in (near_duplicates.Similarity(85), near_duplicates.Similarity(85, bucket_rows=3, block_shingles=500),
+                       near_duplicates.Similarity(85, bucket_rows=3, block_sets=4, common_sets=2)):
         got = near_duplicates.near_duplicate_groups(documents, similarity=similarity).collect()
         assert [r.component_id for r in sorted(got)] == want
 
