@@ -37,6 +37,7 @@ from tallyline.sources.tables import read_table
 
 END = 255  # a byte that UTF-8 never uses
 PLACES = 25  # of a prediction in the last table
+SLICE_BYTES = 1 << 20  # each byte of a slice takes about 100 bytes while its runs are looked up
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,7 @@ def run_batches(batches: Iterator[pa.RecordBatch], model: Model, most: int = 4_0
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         learn = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for texts in slices(batch.column(0)):
+        for texts in slices(batch.column(0), SLICE_BYTES):
             key, at = runs(texts, max(model.orders))
             codes, distinct = pd.factorize(key)
             held.append((distinct, np.bincount(codes, np.repeat(learn[texts.first : texts.first + texts.n], np.diff(at)), minlength=len(distinct))))
@@ -259,7 +260,7 @@ def chance_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray, refin
 def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts to (word hash, count), and how many texts there were under hash 0."""
     for batch in batches:
-        parts = [texts.hashes() for texts in slices(batch.column(0))]
+        parts = [texts.hashes() for texts in slices(batch.column(0), SLICE_BYTES)]
         words, times = np.unique(np.concatenate(parts), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(words, np.uint64(0)).view(np.int64)), pa.array(np.append(times, len(batch)))], names=["word", "n"])
 
@@ -283,7 +284,7 @@ def score_batches(batches: Iterator[pa.RecordBatch], common, frequent, model: Mo
     some_runs, chances = frequent.value
     logs = np.log10(counts + 1.0)
     for batch in batches:
-        for texts in slices(batch.column(0)):
+        for texts in slices(batch.column(0), SLICE_BYTES):
             key, at = runs(texts, max(model.orders))
             codes, distinct = pd.factorize(key)
             place, held = _found(distinct, some_runs)

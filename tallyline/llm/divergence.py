@@ -137,7 +137,7 @@ def count_batches(batches: Iterator[pa.RecordBatch], functions, bits: int, block
 
     for batch in batches:
         groups = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True))
-        for texts in slices(batch.column(0), table=LETTERS):
+        for texts in slices(batch.column(0), 1 << 20, LETTERS):
             keys, text = (texts.hashes(), texts.hashes(second=True)), texts.text_of_word
             number = {group: i for i, group in enumerate(dict.fromkeys(groups[texts.first : texts.first + texts.n]))}
             group = np.array([number[g] for g in groups[texts.first : texts.first + texts.n]])[text]
