@@ -195,9 +195,29 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """(id, root) of every node of some edges."""
+    """(id, root) of every node of some edges, which are worked out once."""
+    edges = edges.checkpoint()
     nodes = edges.select(F.col("u").alias("company_code")).union(edges.select("v")).distinct()
-    return connected_components(nodes, edges).select(F.col("company_code").alias("id"), F.col("component_id").alias("root"))
+    return connected_components(nodes, edges).select(F.col("company_code").alias("id"), F.col("component_id").alias("root")).checkpoint()
+
+
+def _joined_blocks(texts: DataFrame, blocked: DataFrame, linked: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of groups that were compared in blocks. The members that all blocks had in common join most of a group; what
+    its largest part lacks is now compared with all blocks."""
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    large = blocked.where("blocks > 1").join(linked.withColumnRenamed("root", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parts = large.groupBy("root", "part").agg(F.count("*").alias("part_size"))
+    largest = parts.groupBy("root").agg(F.max_by("part", F.struct("part_size", "part")).alias("largest"), F.sum("part_size").alias("whole"),
+                                        F.max("part_size").alias("most")).where("most < whole")
+    rest = large.join(largest, "root").withColumn("apart", F.col("part") != F.col("largest")).checkpoint()
+    if rest.limit(1).count():
+        rest_blocks = F.ceil(F.col("blocks") * (F.col("whole") - F.col("most")) / F.col("whole")).cast("int")
+        own = F.pmod(F.xxhash64("id", F.lit(2)), rest_blocks).cast("int")
+        meets = F.transform(F.sequence(F.lit(0), rest_blocks - 1), lambda other: other * F.col("blocks") + F.col("block"))
+        row = F.transform(every, lambda other: own * F.col("blocks") + other)
+        links = _links(texts, rest.withColumn("meets", F.when(F.col("apart"), F.array_union(row, meets)).otherwise(meets)), similarity)
+        linked = _components(linked.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v")).union(links))
+    return linked
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -242,19 +262,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     links = _links(texts, blocked.withColumn("meets", F.when(common, every).otherwise(F.array("block"))), similarity)
     linked = _components(links)
 
-    # That joins most of a large group. What its largest part lacks is compared with all blocks.
-    large = blocked.where("blocks > 1").join(linked.withColumnRenamed("root", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-    parts = large.groupBy("root", "part").agg(F.count("*").alias("part_size"))
-    largest = parts.groupBy("root").agg(F.max_by("part", F.struct("part_size", "part")).alias("largest"), F.sum("part_size").alias("whole"),
-                                        F.max("part_size").alias("most")).where("most < whole")
-    rest = large.join(largest, "root").withColumn("apart", F.col("part") != F.col("largest")).checkpoint()
-    if rest.limit(1).count():
-        rest_blocks = F.ceil(F.col("blocks") * (F.col("whole") - F.col("most")) / F.col("whole")).cast("int")
-        own = F.pmod(F.xxhash64("id", F.lit(2)), rest_blocks).cast("int")
-        meets = F.transform(F.sequence(F.lit(0), rest_blocks - 1), lambda other: other * F.col("blocks") + F.col("block"))
-        row = F.transform(every, lambda other: own * F.col("blocks") + other)
-        links = _links(texts, rest.withColumn("meets", F.when(F.col("apart"), F.array_union(row, meets)).otherwise(meets)), similarity)
-        linked = _components(linked.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v")).union(links))
+    if blocked.where("blocks > 1").limit(1).count():
+        linked = _joined_blocks(texts, blocked, linked, similarity)
 
     named = classes.select(*equal, "first_id").join(linked.withColumnRenamed("id", "first_id"), "first_id", "left") \
         .select(*equal, F.coalesce("root", "first_id").alias("reached"))
