@@ -7,6 +7,7 @@ the greatest version.
 
 from __future__ import annotations
 
+from tallyline.config import URL_CREDENTIAL, URL_HOST, URL_PERSONAL_DATA
 from tallyline.plans.accounts_sql import digits, generic_name, name_norm, nfkc
 from tallyline.schemas import (
     ADMIN_LOGIN_COLUMNS,
@@ -188,11 +189,11 @@ SELECT purpose_code, count(*) AS row_cnt, count(DISTINCT company_seq) AS compani
 FROM ttrips WHERE trip_date >= DATE '2016-01-01' GROUP BY 1 ORDER BY row_cnt DESC, purpose_code NULLS LAST LIMIT 40"""
 
 REFERER_EXPOSURE_SQL = f"""WITH {ADMIN_CTE}
-SELECT nullif(regexp_extract(referer, '^https?://([^/]+)', 1), '') AS host, count(*) AS row_cnt,
-  count(*) FILTER (WHERE regexp_matches(referer, '[?&]')) AS has_query_param,
-  count(*) FILTER (WHERE regexp_matches(referer, '@|token|email|passwd|pwd|key=')) AS looks_sensitive
+SELECT nullif(lower(regexp_extract(referer, '{URL_HOST}', 1)), '') AS host, count(*) AS logins, count(*) FILTER (WHERE contains(referer, '?')) AS with_parameters,
+  count(*) FILTER (WHERE regexp_matches(referer, '{URL_PERSONAL_DATA}')) AS with_personal_data,
+  count(*) FILTER (WHERE regexp_matches(referer, '{URL_CREDENTIAL}')) AS with_credentials
 FROM madmin WHERE created_at >= TIMESTAMP '2016-01-01' AND referer IS NOT NULL
-GROUP BY 1 ORDER BY row_cnt DESC, host NULLS LAST LIMIT 30"""
+GROUP BY 1 ORDER BY logins DESC, host NULLS LAST LIMIT 30"""
 
 EVENT_TABLES_SQL = f"""WITH {TOMBSTONED_CTE}, {ADMIN_CTE}, {APP_CTE}
 SELECT 'trips' AS table_name, date_trunc('month', trip_date)::DATE AS month, count(*) AS row_count, count(DISTINCT company_seq) AS owners FROM ttrips GROUP BY ALL
