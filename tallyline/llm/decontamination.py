@@ -282,11 +282,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
         F.col("id").alias(id_column), "item_id", "m.first_word", "m.item_words", "m.edits")
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text", search: Search = Search()) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay. Each row is judged by its own text, whatever its id."""
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text", telling_words: int = 5,
+                      search: Search = Search()) -> DataFrame:
+    """The documents that hold no benchmark item; all columns stay. Each row is judged by its own text, whatever its id.
+
+    Items of fewer than telling_words words occur in any text by chance and cost no document its place; contaminated() reports them.
+    """
     text_hash = F.xxhash64(documents[text_column].cast("string"))
     hashed = documents.select(text_hash.alias("_held"), text_column)
-    found = contaminated(hashed, benchmark, "_held", text_column, search=search).select("_held").distinct()
+    found = contaminated(hashed, benchmark, "_held", text_column, search=search).where(F.col("item_words") >= telling_words) \
+        .select("_held").distinct()
     return documents.join(found, text_hash == F.col("_held"), "left_anti")
 
 

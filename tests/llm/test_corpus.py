@@ -206,6 +206,8 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark):
     benchmark = spark.createDataFrame([(1, good[30]), (2, good[31])], "item_id long, text string")
     kept = decontamination.without_benchmark(documents, benchmark).collect()
     assert sorted(r.text for r in kept) == sorted(good[:30] + poor[:32])
+    word = spark.createDataFrame([(1, good[0].split()[3])], "item_id long, text string")
+    assert decontamination.contaminated(documents, word).count() and decontamination.without_benchmark(documents, word).count() == documents.count()
 
 
 def test_viterbi_equals_trying_all_labellings():
