@@ -13,8 +13,6 @@ version only ever grows, the final row is:
 * otherwise the reduced row of the earliest extract holding the key's greatest version.
 
 Both cases are resolved inside one sort per key, however many extracts there are.
-
-``merge_newer`` is the incremental form used by the nightly job: a stored table and one batch.
 """
 
 from __future__ import annotations
@@ -54,36 +52,6 @@ def newest_versions(extracts: DataFrame, key: str, columns: list[str], version:
     return ranked.where(F.col("__rank") == 1).select(*columns)
 
 
-def reduce_batch(batch: DataFrame, key: str, columns: list[str], version: str = "updated_at") -> DataFrame:
-    """One row per key of one extract: greatest version (NULL lowest), then greatest values."""
-    rows = batch.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(F.max(F.struct(F.col(version).alias("__version"), *[F.col(c) for c in columns])).alias("_r"))
-    return agg.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
-
-
-def merge_newer(stored: DataFrame, batch: DataFrame, key: str, columns: list[str],
-                version: str = "updated_at") -> DataFrame:
-    """Stored rows after merging one extract: insert new keys, replace on a strictly newer version.
-
-    Returns the merged rows with an ``_action`` column: ``insert``, ``update`` or ``keep``.
-    """
-    incoming = reduce_batch(batch, key, columns, version)
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in columns])
-    b = incoming.select(*[F.col(c).alias(f"b_{c}") for c in columns])
-    joined = s.join(b, F.col(f"s_{key}") == F.col(f"b_{key}"), "full")
-    newer = F.col(f"b_{version}") > F.col(f"s_{version}")
-    action = (
-        F.when(F.col(f"s_{key}").isNull(), "insert")
-        .when(F.col(f"b_{key}").isNotNull() & F.coalesce(newer, F.lit(False)), "update")
-        .otherwise("keep")
-    )
-    take_batch = action.isin("insert", "update")
-    return joined.select(
-        *[F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in columns],
-        action.alias("_action"),
-    )
-
-
 def first_seen(extracts: DataFrame, key: str, columns: list[str], extract_col: str = "dt") -> DataFrame:
     """Append-only load: each key keeps the values of the earliest extract that carried it, the greatest
     (column by column, NULL lowest) if its rows there differ."""

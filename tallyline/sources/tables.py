@@ -12,12 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = (
-    "account_snapshots", "companies", "company_users", "trips", "trip_tombstones", "payments",
-    "admin_logins", "app_logins", "account_overrides", "match_decisions", "admin_export", "search_stats",
-)
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
