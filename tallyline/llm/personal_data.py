@@ -1,18 +1,19 @@
 """Personal data and secrets in text: patterns, extended by a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers, and secrets that
-are named as such (token = "..."). Each of these, and each other word with a digit or an @, is a node of the field. How
-often words of its shape belong to each kind, counted over all documents, is its own evidence;
-neighbours and words that repeat elsewhere in the document share potentials. Loopy belief
-propagation settles on one labelling. A secret that is named once is a secret wherever it recurs in
-the document, however common harmless words of its shape are.
+are named as such (token = "..."). Each of these is a node of the field, and so is each value that the patterns pass
+over: other words with a digit or an @, phone numbers without a plus, addresses that are written out (joe [at] example
+dot com), and cards or phones that run into the number beside them. What share of the different values of its shape
+belongs to each kind, over all documents, is a node's own evidence. Neighbours, and values that repeat elsewhere in the
+document in any spelling, share potentials. Loopy belief propagation settles on one labelling, which adds the spans. A
+value that is known in one place is so found wherever it recurs, however common harmless words of its shape are.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -28,7 +29,8 @@ from tallyline.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "secret")
 LABELS = ("none", *KINDS)
 SECRET = LABELS.index("secret")
-AGAIN = len(LABELS)  # a named secret that recurs without its name
+UNKNOWN = -1
+AGAIN = -2  # unknown too, but equal to a known value of the text
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -37,15 +39,23 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\x20\"']{0,3}[:=][\x20\"']{0,3}([A-Za-z0-9+/_=-]{8,})")
+# A phone number in groups of digits, with or without a plus.
+_GROUPED = re.compile(r"(?<![0-9.+(-])\+?(?:[0-9]{1,3}[\x20.-])?\(?[0-9]{2,5}\)?(?:[\x20.-]{1,2}[0-9]{2,5}){1,4}(?![0-9])")
+_AT = re.compile(r"(?i)\x20?[\[(]at[\])]\x20?|\x20at\x20")
+_DOT = re.compile(r"(?i)\x20?[\[(](?:dot|\.)[\])]\x20?|\x20dot\x20")
+_WRITTEN_OUT = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?i:{_AT.pattern[4:]})[A-Za-z0-9-]+(?:(?i:\.|{_DOT.pattern[4:]})[A-Za-z0-9-]+)+")
 _NODE = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGE = "\"'()[]{}<>,;:!?.=%$#&*|"
 
 
 @dataclass(frozen=True)
 class Field:
-    """repeat, neighbour: log-odds that repeated or adjacent words share a label. least: chance from
-    which a label becomes a span. rounds: of message passing at most."""
+    """same, repeat, neighbour: log-odds that equal values of at least 8 characters, shorter ones, and adjacent
+    ones share a label. floor: the least log chance that evidence gives a label; same outweighs it. least:
+    chance from which a label becomes a span. rounds: of message passing at most."""
 
+    same: float = 12.0
+    floor: float = -7.0
     repeat: float = 3.0
     neighbour: float = 0.3
     least: float = 0.9
@@ -88,16 +98,40 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def shape(word: str) -> str:
-    """What a word looks like: its length and the characters that it is made of."""
-    digits = sum("0" <= c <= "9" for c in word)
-    kind = "d" if digits == len(word) else "x" if all(c in "0123456789abcdefABCDEF" for c in word) else "a" if word.isalnum() else "p"
-    return f"{kind}{min(len(word), 40) // 4}{'@' if '@' in word else ''}{min(word.count('.'), 4)}{'+' if word[:1] == '+' else ''}"
+def plain_form(value: str) -> str:
+    """An address with its signs: joe [at] example dot com is joe@example.com."""
+    return _DOT.sub(".", _AT.sub("@", value))
 
 
-def same_key(word: str) -> str:
-    """Equal for words that differ in case and punctuation only."""
-    return "".join(c for c in word.lower() if c.isalnum())
+def shape(value: str) -> str:
+    """What a value looks like, and whether numbers of its form pass their check.
+
+    Values that differ in spelling only have one shape: a phone number has it with and without a plus, an address
+    with and without brackets. Only where plain words stand for signs is the shape another, as in "look at example.com".
+    """
+    plain = plain_form(value)
+    if "@" in plain:
+        return f"{'address' if '@' in value or '[' in value or '(' in value else 'words'} {min(plain.count('.'), 4)}"
+    digits = "".join(c for c in plain if "0" <= c <= "9")
+    if not any(c.isalpha() for c in plain):
+        groups = re.findall("[0-9]+", plain)
+        if len(groups) == 4 and plain == ".".join(groups):
+            return f"parts {all(len(g) < 4 and int(g) <= 255 for g in groups)}"
+        if 14 <= len(digits) <= 19:
+            return f"number {len(digits)} {luhn(digits)}"
+        if len(groups) > 2:
+            return "groups " + re.sub("[0-9]+", lambda m: str(len(m[0])), re.search(r"[0-9]+[^0-9]+[0-9]+[^0-9]+[0-9]+[^0-9]*$", plain)[0])
+    kind = "digits" if len(digits) == len(plain) else "hex" if all(c in "0123456789abcdefABCDEF" for c in plain) else "letters" if plain.isalnum() else "mixed"
+    return f"{kind} {min(len(plain), 40) // 4} {min(plain.count('.'), 4)}{'+' if plain[:1] == '+' else ''}"
+
+
+def same_key(value: str) -> str:
+    """Equal for values that differ in case, punctuation and spelling only; phone numbers count by their last 9 digits."""
+    plain = plain_form(value).lower()
+    key = "".join(c for c in plain if c.isalnum())
+    if not key.isdecimal():
+        return key
+    return plain if plain.count(".") == 3 else f"phone {key[-9:]}" if 9 < len(key) < 14 else key
 
 
 def _touching(spans: list[tuple[int, int, int]], inside: bool = False) -> Callable[[int, int], bool]:
@@ -112,13 +146,30 @@ def _touching(spans: list[tuple[int, int, int]], inside: bool = False) -> Callab
     return test
 
 
+def _other_spellings(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of phone numbers and written-out addresses between the known spans."""
+    lower = text.lower()
+    addresses = " dot " in lower or any(sign in lower for sign in ("[at]", "(at)"))
+    begin = 0
+    for start, end in [*((a, b) for a, _, b in known), (len(text), len(text))]:
+        if start - begin >= 8:
+            written = [m.span() for m in _WRITTEN_OUT.finditer(text, begin, start)] if addresses else []
+            yield from written
+            for m in _GROUPED.finditer(text, begin, start):
+                if 9 < sum("0" <= c <= "9" for c in m[0]) < 16 and not any(a < m.end() and m.start() < b for a, b in written):
+                    yield m.span()
+        begin = max(begin, end)
+
+
 def read_nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int], list[str], list[int]]:
-    """Start, end, content and known label (-1: none known, AGAIN: a named secret recurs) of each known span
-    and each other word with a digit or an @."""
+    """Start, end, content and label of each known span, each value in another spelling and each other word with a
+    digit or an @. The label of those that aren't known is UNKNOWN or AGAIN."""
     covered = _touching(spans, inside=True)
     known = sorted([*spans, *((a, SECRET - 1, b) for a, b in (m.span(1) for m in _SECRET.finditer(text)) if not covered(a, b))])
-    touched = _touching(known)
     nodes = [(a, b, k + 1) for a, k, b in known]
+    others = list(_other_spellings(text, known))
+    nodes += [(a, b, UNKNOWN) for a, b in others]
+    touched = _touching(sorted([*known, *((a, 0, b) for a, b in others)]))
     for m in _NODE.finditer(text):
         word = m[0]
         if not ("@" in word or any("0" <= c <= "9" for c in word)):
@@ -126,14 +177,13 @@ def read_nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[int],
         core = word.strip(_EDGE)
         start = m.start() + word.index(core)
         if core and not touched(start, start + len(core)):
-            nodes.append((start, start + len(core), -1))
+            nodes.append((start, start + len(core), UNKNOWN))
     nodes.sort()
     starts, ends, labels = ([n[i] for n in nodes] for i in range(3))
     contents = [text[a:b] for a, b, _ in nodes]
-    # Shorter keys come from secrets that are mostly punctuation, and would be found everywhere.
-    secrets = {key for c, k in zip(contents, labels, strict=True) if k == SECRET and len(key := same_key(c)) >= 8}
-    if secrets:
-        labels = [AGAIN if k < 0 and same_key(c) in secrets else k for c, k in zip(contents, labels, strict=True)]
+    known_keys = {same_key(c) for c, k in zip(contents, labels, strict=True) if k > 0}
+    if known_keys:
+        labels = [AGAIN if k < 0 and same_key(c) in known_keys else k for c, k in zip(contents, labels, strict=True)]
     return starts, ends, contents, labels
 
 
@@ -162,19 +212,31 @@ def propagate(own: np.ndarray, left: np.ndarray, right: np.ndarray, strength: np
     return belief / belief.sum(axis=1, keepdims=True)
 
 
-def _links(contents: list[str], starts: list[int], ends: list[int], field: Field) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between adjacent words, and from each repeated word to the one before it that is equal
-    but for case and punctuation."""
+def text_graph(contents: list[str], starts: list[int], ends: list[int], labels: list[int], evidence: dict[str, np.ndarray],
+               field: Field) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The own evidence of a text's nodes and their links: between adjacent ones, and from each repeated value to its
+    first known place, or to its first if none is known.
+
+    Equal values share their evidence, as repeating a value says nothing new about it.
+    """
+    keys = [same_key(c) for c in contents]
+    times = Counter(keys)
+    hub: dict[str, int] = {}
+    for i, key in enumerate(keys):
+        if key not in hub or labels[i] > 0 > labels[hub[key]]:
+            hub[key] = i
+    own = np.zeros((len(keys), len(LABELS)))
     left, right, strength = [], [], []
-    last: dict[str, int] = {}
-    for i, content in enumerate(contents):
-        if i and starts[i] - ends[i - 1] <= 3:
+    for i, key in enumerate(keys):
+        if labels[i] > 0:
+            own[i] = np.where(np.arange(len(LABELS)) == labels[i], 0.0, -30.0)
+        else:
+            own[i] = evidence.get(shape(contents[i]), own[i]) / times[key]
+        if i and 0 <= starts[i] - ends[i - 1] <= 3:
             left.append(i - 1), right.append(i), strength.append(field.neighbour)
-        key = same_key(content)
-        if key in last:
-            left.append(last[key]), right.append(i), strength.append(field.repeat)
-        last[key] = i
-    return np.array(left, dtype=int), np.array(right, dtype=int), np.array(strength)
+        if hub[key] != i:
+            left.append(hub[key]), right.append(i), strength.append(field.same if len(key) >= 8 else field.repeat)
+    return own, np.array(left, dtype=int), np.array(right, dtype=int), np.array(strength)
 
 
 def found_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,16 +262,12 @@ def labelled_batches(batches: Iterator[pa.RecordBatch], evidence: dict[str, np.n
         out = []
         for patterns, nodes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             spans = {(s["start"], s["kind"], s["end"]) for s in patterns}
-            spans |= {(n["start"], SECRET - 1, n["end"]) for n in nodes if n["label"] in (SECRET, AGAIN)}
-            if any(n["label"] == -1 for n in nodes):
-                own = np.array([evidence.get(n["shape"], np.zeros(len(LABELS))) for n in nodes])
-                for i, n in enumerate(nodes):
-                    if n["label"] >= 0:
-                        own[i] = np.where(np.arange(len(LABELS)) == min(n["label"], SECRET), 0.0, -12.0)
-                parts = [[n[k] for n in nodes] for k in ("content", "start", "end")]
-                chance = propagate(own, *_links(*parts, field), field.rounds)
+            spans |= {(n["start"], SECRET - 1, n["end"]) for n in nodes if n["label"] == SECRET}
+            if any(n["label"] < 0 for n in nodes):
+                parts = [[n[k] for n in nodes] for k in ("content", "start", "end", "label")]
+                chance = propagate(*text_graph(*parts, evidence, field), field.rounds)
                 for n, p in zip(nodes, chance, strict=True):
-                    if n["label"] == -1 and p.argmax() > 0 and p.max() >= field.least:
+                    if n["label"] < 0 and p.argmax() > 0 and p.max() >= field.least:
                         spans.add((n["start"], int(p.argmax()) - 1, n["end"]))
             out.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(spans)])
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, type=pa.list_(span))], names=["id", "patterns", "spans"])
@@ -228,12 +286,13 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     found = documents.select(F.col(text_column).cast("string"), F.col(id_column)).mapInArrow(
         found_batches, f"id {kind}, patterns {spans}, nodes array<struct<start: long, end: long, content: string, shape: string, label: int>>").checkpoint()
     # A word's shape has at most a few hundred values, whatever the number of documents.
-    # Recurring secrets are left out: how often one is repeated says nothing about other words.
-    counts = found.select(F.explode("nodes").alias("n")).where(F.col("n.label") != AGAIN).groupBy("n.shape", "n.label").count().collect()
+    # Different values are counted, not places, so that copies of a document and repeats within one carry no weight.
+    counts = found.select(F.explode("nodes").alias("n")).where(F.col("n.label") != AGAIN).groupBy("n.shape", "n.label") \
+        .agg(F.approx_count_distinct("n.content").alias("count")).collect()
     evidence: dict[str, np.ndarray] = {}
     for row in counts:
         evidence.setdefault(row["shape"], np.full(len(LABELS), 0.01))[max(row["label"], 0)] += row["count"]
-    evidence = {name: np.log(n / n.sum()) for name, n in evidence.items()}
+    evidence = {name: np.maximum(np.log(n / n.sum()), field.floor) for name, n in evidence.items()}
     return found.mapInArrow(lambda batches: labelled_batches(batches, evidence, field), f"id {kind}, patterns {spans}, spans {spans}") \
         .withColumnRenamed("id", id_column)
 
@@ -244,8 +303,9 @@ def _written(spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Personal data in every document: how much the patterns find by kind, a digest of that, and all spans."""
+    """Personal data in every document: how much the patterns find by kind, a digest of that, and all spans with their number."""
     found = personal_data(read_table(spark, base_dir, "documents"))
     kinds = F.transform("patterns", lambda s: s["kind"])
     count = [(F.size("patterns") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
-    return found.select("doc_id", *count, F.sha2(_written(F.col("patterns")), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *count, F.sha2(_written(F.col("patterns")), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
