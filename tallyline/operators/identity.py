@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import days_between
 from tallyline.functions.text import regex_trim
+from tallyline.operators.hot_join import join_within_groups
 from tallyline.session import work_root
 
 EXPORT_COLUMNS = ("row_no", "signup_at", "company_name", "company_code", "login_id", "signup_type")
@@ -119,11 +120,12 @@ def link_accounts(population: DataFrame, export: DataFrame, decisions: DataFrame
 
 
 def review_candidates(population: DataFrame, components: DataFrame, export: DataFrame,
-                      decisions: DataFrame, new_since=None, new_until=None) -> DataFrame:
+                      decisions: DataFrame, new_since=None, new_until=None, part_rows: int = 20_000) -> DataFrame:
     """Same-name account pairs, prior signup earlier, not linked, at most one with a number, undecided.
 
     ``new_since`` and ``new_until`` keep only newer accounts signed up between these dates (the
-    weekly job reviews two weeks), so the name join grows with the period's signups.
+    weekly job reviews two weeks), so the name join grows with the period's signups. Names with
+    over ``part_rows`` accounts are compared in parts, each in a task of its own.
     """
     acc = population.select("company_code", "company_name", "company_name_norm", "corporate_number_norm",
                             F.col("signup_date").alias("_signup")) \
@@ -136,7 +138,7 @@ def review_candidates(population: DataFrame, components: DataFrame, export: Data
     if new_until is not None:
         new = new.where(F.to_date("n__signup") <= F.lit(new_until).cast("date"))
     old = acc.select(*[F.col(c).alias(f"p_{c}") for c in acc.columns])
-    pairs = new.join(old, F.col("n_company_name_norm") == F.col("p_company_name_norm")).where(
+    pairs = join_within_groups(new, old, "n_company_name_norm", "p_company_name_norm", "n_company_code", "p_company_code", part_rows).where(
         (F.col("p__signup") < F.col("n__signup"))
         & (F.col("n_component_id") != F.col("p_component_id"))
         & ~(F.col("n_corporate_number_norm").isNotNull() & F.col("p_corporate_number_norm").isNotNull())

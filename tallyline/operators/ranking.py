@@ -1,7 +1,7 @@
 """Row numbers within groups that stay balanced when one group holds a large share of rows.
 
 A plain ``row_number`` window sends every row of a group to one task. Here groups are first
-counted (a partial aggregate). Groups at or under ``hot_rows`` use the ordinary window. Rows of
+counted (a partial aggregate that reads the group columns only). Groups at or under ``hot_rows`` use the ordinary window. Rows of
 larger groups are range-partitioned on (group, order), which splits a hot group across many
 tasks; each row's rank is then its position inside its task plus the number of rows of the same
 group in earlier tasks. The per-(group, task) counts are tiny and joined back.
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import work_root
+
 
 def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column], out: str,
                    hot_rows: int = 1_000_000, aggregates: dict[str, Column] | None = None) -> DataFrame:
@@ -24,11 +26,6 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column], ou
     rank and the aggregates share one window partitioning, hence one shuffle.
     """
     aggregates = aggregates or {}
-    spark = df.sparkSession
-    # Materialise the input once (a reliable checkpoint in the shared folder): the size check
-    # below and the ranking both read it, so the upstream plan runs a single time.
-    _ensure_checkpoint_dir(spark)
-    df = df.checkpoint(eager=True)
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize"))
     is_hot = F.col("_gsize") > hot_rows
     whole = Window.partitionBy(*group_cols)
@@ -43,7 +40,10 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column], ou
     if sizes.where(is_hot).limit(1).count() == 0:
         return windowed(df)
 
-    hot_keys = sizes.where(is_hot).select(*group_cols)
+    # Both branches below read the input and must see the same rows, so it is worked out once.
+    work_root(df.sparkSession)
+    df = df.checkpoint()
+    hot_keys = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gsize")).where(is_hot).select(*group_cols)
     normal = df.join(hot_keys, list(group_cols), "left_anti")
     hot = df.join(hot_keys, list(group_cols), "left_semi")
 
@@ -69,9 +69,3 @@ def rank_in_groups(df: DataFrame, group_cols: list[str], order: list[Column], ou
         hot_ranked = hot_ranked.join(group_aggs, list(group_cols))
     normal_ranked = windowed(normal)
     return normal_ranked.unionByName(hot_ranked.select(*normal_ranked.columns))
-
-
-def _ensure_checkpoint_dir(spark) -> str:
-    from tallyline.session import work_root
-
-    return work_root(spark)

@@ -6,6 +6,9 @@ lazy DataFrame; the snapshot table itself is derived by the loader's latest-uplo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from tallyline.operators.history import account_milestones as milestones_of
 from tallyline.operators.history import latest_per_account, with_counter_delta
 from tallyline.operators.snapshot_load import snapshot_table
 from tallyline.operators.survivors import company_key, resolve_keyed, resolve_survivors
-from tallyline.sources.tables import read_table, stored_table
+from tallyline.session import fresh_path
+from tallyline.sources.tables import read_table, reusing, stored_table
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,6 +36,19 @@ def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_table(read_table(spark, base_dir, "account_snapshots"))
 
 
+def one_snapshot_table(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For reports that read the snapshots several times: derive them from the raw feed once and store them for the report."""
+    @wraps(report)
+    def run(spark: SparkSession, base_dir: str, *args, **kwargs) -> DataFrame:
+        if stored_table(spark, "snapshots") is not None:
+            return report(spark, base_dir, *args, **kwargs)
+        path = fresh_path(spark, "snapshots")
+        snapshots(spark, base_dir).write.parquet(path)
+        with reusing(snapshots=path):
+            return report(spark, base_dir, *args, **kwargs)
+    return run
+
+
 def snapshot_date_range(spark: SparkSession, base_dir: str):
     """First and last snapshot date of the feed; reads only two columns of the landing data."""
     landing = read_table(spark, base_dir, "account_snapshots").where(F.col("company_code").isNotNull())

@@ -153,13 +153,25 @@ def company_adoption_stage(spark: SparkSession, base_dir: str, rules: Rules = DE
     return materialize(spark, adoption_stage_rows(spark, base_dir, rules), "company_adoption_stage")
 
 
+ADOPTION_INPUTS = "adoption_inputs"
+
+
+def store_adoption_inputs(spark: SparkSession, base_dir: str, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Write the shared input of the adoption checks. They read it where the session names the path in
+    ``tallyline.table.adoption_inputs``, or within ``reusing(adoption_inputs=path)``."""
+    stage_inputs(spark, base_dir, rules).write.parquet(path)
+
+
 def stage_inputs(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adoption stage per non-test company with withdrawal, licences, trips by actor and
     member activation, the shared input of the adoption checks.
 
-    Each merged table is built once and passed down, so every sub-plan shares the same scans
-    and exchanges.
+    Read from the stored table when there is one (see ``store_adoption_inputs``). Otherwise each merged
+    table is built once and passed down, so every sub-plan shares the same scans and exchanges.
     """
+    stored = stored_table(spark, ADOPTION_INPUTS)
+    if stored is not None:
+        return stored
     companies = company_version_merge(spark, base_dir)
     users = user_version_merge(spark, base_dir)
     payments = payment_version_merge(spark, base_dir)

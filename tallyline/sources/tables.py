@@ -7,11 +7,17 @@ the scan is pruned to the requested uploads.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_REUSED: ContextVar[dict[str, str]] = ContextVar("reused", default={})
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,12 +45,22 @@ def dt_range(df: DataFrame) -> tuple[date, date]:
     return row["lo"], row["hi"]
 
 
+@contextmanager
+def reusing(**paths: str) -> Iterator[None]:
+    """Within the block, reports built by this thread read these stored tables (name to path) and don't derive them anew."""
+    token = _REUSED.set(_REUSED.get() | paths)
+    try:
+        yield
+    finally:
+        _REUSED.reset(token)
+
+
 def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
-    """A table already written by the load jobs, when the session names its path in
+    """A table that is already written, when a ``reusing`` block or the session names its path, the session in
     ``tallyline.table.<name>`` (for example ``tallyline.table.snapshots``); else None.
 
     Reports then read the stored table, with column and partition pruning, instead of
     re-deriving it from the raw uploads or extracts.
     """
-    path = spark.conf.get(f"tallyline.table.{name}", None)
+    path = _REUSED.get().get(name) or spark.conf.get(f"tallyline.table.{name}", None)
     return spark.read.parquet(path) if path else None

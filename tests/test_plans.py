@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from tallyline.plans import accounts, checks, monthly, search, source
+from tallyline.plans import accounts, checks, conversion, monthly, search, source
 from tallyline.sources.tables import read_landing
 
 QUERIES = {
@@ -53,3 +53,19 @@ def test_trip_rollups_reduce_before_windows(spark, data_dir):
     window_at = plan.index("Window [")
     assert "HashAggregate(keys=[company_seq" in plan[window_at:]
     assert "partial_count" in plan[window_at:]
+
+
+def test_adoption_checks_share_one_stored_input(spark, data_dir):
+    """Together the checks give what each gives by itself, and those without trip dates read no product table."""
+    small = os.path.join(os.path.dirname(data_dir), "sf0.001")
+    shared = checks.adoption_checks(spark, small)
+    for name in ("expansion_retention", "seat_matrix", "seat_segments"):
+        assert _plan(shared[name]).count("Scan parquet") == 1
+    for name in ("seat_matrix", "aha_threshold"):
+        assert sorted(map(str, shared[name].collect())) == sorted(map(str, getattr(checks, name)(spark, small).collect()))
+
+
+def test_cohorts_derive_the_snapshots_once(spark, data_dir):
+    """The report reads the raw feed for nothing but its stored snapshots."""
+    report = conversion.cohort_conversion(spark, os.path.join(os.path.dirname(data_dir), "sf0.001"))
+    assert "account_snapshots.parquet" not in report._jdf.queryExecution().toString()

@@ -97,6 +97,20 @@ def test_skewed_group_ranking_matches_window(spark):
     assert plain == skewed
 
 
+def test_pairs_of_a_hot_key_are_spread(spark):
+    """Split or not, the join gives the same pairs; split, no join key holds more than a few rows of the hot one."""
+    from tallyline.operators.hot_join import join_within_groups
+
+    rows = [(i, "hot" if i < 90 else None if i < 95 else f"n{i % 4}") for i in range(110)]
+    old = spark.createDataFrame(rows, "old_id int, old_name string")
+    for new_rows in (rows, rows[:3], rows[100:], []):
+        new = spark.createDataFrame(new_rows, "new_id int, new_name string")
+        pairs = join_within_groups(new, old, "new_name", "old_name", "new_id", "old_id", part_rows=10)
+        assert pairs.columns == ["new_id", "new_name", "old_id", "old_name"]
+        got = sorted((r.new_id, r.old_id) for r in pairs.collect())
+        assert got == sorted((a, b) for a, x in new_rows for b, y in rows if x is not None and x == y)
+
+
 def test_month_end_grace_row(spark):
     """A signup at 23:00 on 31 Jan first seen on 1 Feb counts in January with the 1 Feb row."""
     rows = [("A", date(2026, 1, 30), datetime(2025, 5, 1)), ("A", date(2026, 1, 31), datetime(2025, 5, 1)),
