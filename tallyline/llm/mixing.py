@@ -26,13 +26,14 @@ LARGEST_HASH = (1 << 63) - 1
 class Mix:
     """weights: given to the sources in code-point order, repeating, NULL last. share: words of the
     mix against those of the input. repeats: most times that a document is taken. blocks: blocks per
-    source. broadcast_blocks: the block table is broadcast up to this many rows of under 200 bytes."""
+    source. piece_words: about how many words of a shard lie together in a task. broadcast_blocks: the block table is broadcast up to this many rows of under 200 bytes."""
 
     weights: tuple[int, ...] = (1, 2, 3)
     share: float = 1.0
     repeats: int = 3
     shards: int = 16
     blocks: int = 128
+    piece_words: int = 1_000_000
     broadcast_blocks: int = 50_000
     seed: int = 23
 
@@ -78,6 +79,32 @@ def split_over_shards(units: DataFrame, mix: Mix) -> DataFrame:
     return tree.withColumnRenamed("low", "shard").drop("high")
 
 
+def last_taken(slim: DataFrame, cut: DataFrame) -> DataFrame:
+    """(source, block, last) of the blocks that a quota takes only in part: the last draw that still has room.
+
+    slim: source, block, draw and size of each document. cut: source, block and room, in words. A block is first summed up in
+    1,024 slices of its draws, and only the slice in which the room ends is looked at document by document.
+    """
+    same_block = F.col("s.source").eqNullSafe(F.col("c.source")) & (F.col("s.block") == F.col("c.block"))
+    piece = F.shiftright("draw", 54)
+    slices = slim.alias("s").join(cut.alias("c"), same_block).groupBy("s.source", "s.block", piece.alias("slice")) \
+        .agg(F.sum("size").alias("words"), F.max("draw").alias("top"), F.max("room").alias("room"))
+    in_order = Window.partitionBy("source", "block").orderBy("slice")
+    ends = slices.withColumn("before", F.sum("words").over(in_order) - F.col("words")).withColumn("full", F.lag("top").over(in_order)) \
+        .where((F.col("before") <= F.col("room")) & (F.col("room") < F.col("before") + F.col("words")))
+    in_slice = Window.partitionBy("source", "block").orderBy("draw")
+    running = slim.alias("s").join(ends.alias("c"), same_block & (piece == F.col("c.slice"))) \
+        .select("s.source", "s.block", "draw", "room", "full", (F.col("before") - F.col("size") / 2).alias("middle"), "size") \
+        .withColumn("middle", F.col("middle") + F.sum("size").over(in_slice))
+    return running.groupBy("source", "block").agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("room"), F.col("draw"))), F.max("full")).alias("last")) \
+        .where("last is not null")
+
+
+def _drawn(seed: int, id_column: str, text_column: str) -> Column:
+    """A hash of the id, or of the text where there is no id."""
+    return F.xxhash64(F.lit(seed), id_column, F.when(F.col(id_column).isNull(), F.col(text_column).cast("string")))
+
+
 def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     source_column: str = "source", mix: Mix = Mix()) -> DataFrame:
     """The documents with their place in the mix.
@@ -85,12 +112,17 @@ def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     Adds size (words), source_size and target (words of the source, and those the mix wants of
     it), and placements, one shard for each time the document is taken (an empty array if never).
     Other columns stay; columns with these names are replaced. A NULL text has size 0, a NULL
-    source is a source. Rows that repeat an id are taken together. Runs on the same rows agree.
+    source is a source. Rows that repeat an id are taken together, rows without an id if their texts are equal. Runs on the same rows agree.
     """
+    return _placed(documents, id_column, text_column, source_column, mix)[0]
+
+
+def _placed(documents: DataFrame, id_column: str, text_column: str, source_column: str, mix: Mix) -> tuple[DataFrame, float]:
+    """The documents with their place, and about how many words the mix has."""
     work_root(documents.sparkSession)
     documents = documents.drop("size", "source_size", "target", "placements")
-    order = F.xxhash64(F.lit(mix.seed), F.col(id_column))
-    block = F.pmod(F.xxhash64(F.lit(mix.seed + 1), F.col(id_column)), F.lit(mix.blocks)).cast("int")
+    order = _drawn(mix.seed, id_column, text_column)
+    block = F.pmod(_drawn(mix.seed + 1, id_column, text_column), F.lit(mix.blocks)).cast("int")
     slim = documents.select(F.col(source_column).alias("source"), block.alias("block"), order.alias("draw"),
                             word_count(F.col(text_column)).alias("size")).checkpoint()
     blocks = slim.groupBy("source", "block").agg(F.sum("size").alias("words")).checkpoint()
@@ -105,11 +137,7 @@ def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column
         .withColumn("room", F.col("target") - F.sum("words").over(sequence) + F.col("words"))
     quota = numbered.where((F.col("room") > 0) & (F.col("words") > 0)).checkpoint()
 
-    in_block = Window.partitionBy("source", "block").orderBy("draw")
-    cut = quota.where(F.col("room") < F.col("words")).select("source", "block", "room")
-    running = slim.alias("s").join(cut.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")) & (F.col("s.block") == F.col("c.block"))) \
-        .select("s.source", "s.block", "draw", "room", "size").withColumn("middle", F.sum("size").over(in_block) - F.col("size") / 2)
-    last = running.where(F.col("middle") <= F.col("room")).groupBy("source", "block").agg(F.max("draw").alias("last"))
+    last = last_taken(slim, quota.where(F.col("room") < F.col("words")).select("source", "block", "room"))
 
     shards = split_over_shards(quota.select("source", "unit", "block", (F.col("room") < F.col("words")).alias("partial")), mix)
     limit = F.when(F.col("partial"), F.coalesce("last", F.lit(-LARGEST_HASH - 1))).otherwise(F.lit(LARGEST_HASH))
@@ -122,18 +150,21 @@ def place_documents(documents: DataFrame, id_column: str = "doc_id", text_column
         table = F.broadcast(table)
 
     taken = F.filter(F.coalesce("_places", F.array().cast("array<struct<unit:int,shard:int,limit:bigint>>")), lambda p: order <= p["limit"])
-    return documents.join(table, F.col(source_column).eqNullSafe(F.col("_source")) & (block == F.col("_block"))).select(
+    words = (blocks.agg(F.sum("words")).first()[0] or 0) * mix.share
+    placed = documents.join(table, F.col(source_column).eqNullSafe(F.col("_source")) & (block == F.col("_block"))).select(
         *documents.columns, word_count(F.col(text_column)).alias("size"), "source_size", "target",
         F.transform(taken, lambda p: p["shard"]).alias("placements"))
+    return placed, words
 
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", mix: Mix = Mix()) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its shard, in random order within a task."""
-    placed = place_documents(documents, id_column, text_column, source_column, mix)
+    placed, words = _placed(documents, id_column, text_column, source_column, mix)
+    pieces = int(words / mix.shards / mix.piece_words) + 1
     columns = [c for c in placed.columns if c not in ("size", "source_size", "target", "placements", "shard")]
     rows = placed.select(*columns, F.posexplode("placements").alias("_copy", "shard"))
-    return rows.repartition("shard", F.pmod(F.xxhash64(id_column, "_copy"), F.lit(64))) \
+    return rows.repartition("shard", F.pmod(F.xxhash64(id_column, "_copy"), F.lit(pieces))) \
         .sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed + 3), id_column, "_copy")).drop("_copy")
 
 
