@@ -164,8 +164,9 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     pieces = int(words / mix.shards / mix.piece_words) + 1
     columns = [c for c in placed.columns if c not in ("size", "source_size", "target", "placements", "shard")]
     rows = placed.select(*columns, F.posexplode("placements").alias("_copy", "shard"))
-    return rows.repartition("shard", F.pmod(F.xxhash64(id_column, "_copy"), F.lit(pieces))) \
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed + 3), id_column, "_copy")).drop("_copy")
+    drawn = _drawn(mix.seed + 3, id_column, text_column)
+    return rows.repartition("shard", F.pmod(F.xxhash64(drawn, "_copy"), F.lit(pieces))) \
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(0), drawn, "_copy")).drop("_copy")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
