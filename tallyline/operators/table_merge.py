@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import runlog
 from tallyline.operators.key_places import add_places, find_places, in_partitions
 from tallyline.operators.version_merge import insert_new, newest_versions
+from tallyline.sources.tables import in_calendar
 from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists
 
 
@@ -119,7 +120,7 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
         status = "SUCCESS" if inserted + updated > 0 else "EMPTY"
         entries = [runlog.entry(run_date, job, table_path, status, inserted, updated, rejected)]
         if log_extracts:  # before the write, which changes what is stored
-            runs = extract_runs(all_extracts, key, version, stored=old).collect()
+            runs = extract_runs(all_extracts, key, version, stored=old).withColumn("target_date", in_calendar(F.col("target_date"))).collect()
             entries = [runlog.entry(r[0], job, table_path, "SUCCESS" if r[1] + r[2] else "EMPTY", *r[1:]) for r in runs]
         changed = merged.where(F.col("_action") != "keep").drop("_action")
         if inserted + updated > 0:

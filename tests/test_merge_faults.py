@@ -11,6 +11,7 @@ from tallyline.operators.table_merge import upsert_table
 from tallyline.operators.version_merge import newest_versions
 from tallyline.session import fresh_path
 from tallyline.sources.extract import extract_changes
+from tallyline.sources.tables import read_table
 from tallyline.sources.writers import overwrite_partitions
 from tallyline.streaming.ingest import upsert_trip_stream
 
@@ -68,3 +69,25 @@ def test_large_partitions_are_written_by_several_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     assert len(spark.read.parquet(target).inputFiles()) > 1
+
+
+@pytest.fixture
+def broken_date(spark, data_dir, monkeypatch):
+    """Three trips; two are deleted, one by an extract dated long before year 1, as a lost timestamp leaves it."""
+    from tallyline.plans import loads
+
+    types = dict(read_table(spark, data_dir, "trips").dtypes)
+    trips = spark.createDataFrame([(i, date(2026, 4, 1), date(2026, 5, min(i, 2))) for i in (1, 2, 3)], "trip_id long, trip_date date, dt date")
+    trips = trips.select(*[F.col(c) if c in trips.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+    dead = spark.createDataFrame([(1, 106_751_989), (3, 0)], "trip_id long, before int").selectExpr(
+        "trip_id", "1L as company_seq", "date'2026-04-01' as trip_date", "cast(null as timestamp_ntz) as updated_at", "date_sub(date'1970-01-01', before) as dt")
+    made = {"trips": trips, "trip_tombstones": dead}
+    monkeypatch.setattr(loads, "read_table", lambda spark, base, name: made[name] if name in made else read_table(spark, base, name).limit(0))
+    return loads
+
+
+def test_source_merge_takes_an_extract_with_a_broken_date(spark, data_dir, broken_date):
+    log = broken_date.source_daily_merge(spark, data_dir)
+    assert {r.job_name: r.inserted_rows for r in log.collect()}["merge_trips"] == 2
+    stored = [f for f in log.inputFiles()][0].rpartition("/run_log")[0]
+    assert spark.read.parquet(f"{stored}/trip_tombstones").count() == 2
