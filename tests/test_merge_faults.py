@@ -91,3 +91,7 @@ def test_source_merge_takes_an_extract_with_a_broken_date(spark, data_dir, broke
     assert {r.job_name: r.inserted_rows for r in log.collect()}["merge_trips"] == 2
     stored = [f for f in log.inputFiles()][0].rpartition("/run_log")[0]
     assert spark.read.parquet(f"{stored}/trip_tombstones").count() == 2
+
+
+def test_tombstone_with_a_broken_date_is_applied(spark, data_dir, broken_date):
+    assert {r.trip_id: r.is_deleted for r in broken_date.tombstone_job(spark, data_dir).collect()} == {1: True, 2: None, 3: True}
