@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tallyline.operators import runlog
 from tallyline.operators.key_places import add_places, find_places, in_partitions
 from tallyline.operators.version_merge import insert_new, newest_versions
+from tallyline.session import fresh_path
 from tallyline.sources.tables import in_calendar
-from tallyline.sources.writers import overwrite_partitions, partition_folder, path_exists
+from tallyline.sources.writers import _delete_own, overwrite_partitions, partition_folder, path_exists
 
 
 def _day_number(col: Column) -> Column:
@@ -87,15 +88,14 @@ def extract_runs(extracts: DataFrame, key: str, version: str = "updated_at", ext
 
 def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_path: str, key: str,
                  columns: list[str], run_date: date, job: str, partition: tuple[str, Column] | None = None,
-                 version: str = "updated_at", append_only: bool = False, final: bool = False,
+                 version: str = "updated_at", append_only: bool = False,
                  sort_by: list[str] | None = None, log_extracts: bool = False) -> dict:
     """Merge ``extracts`` into the table at ``table_path`` and log affected rows.
 
     ``partition`` is (column name, expression) for a derived partition column such as the month
     of ``trip_date``; only partitions that hold batch keys are then read and written, and their rows are arranged by
     ``sort_by``. Rows with a NULL key are rejected and counted. With ``append_only`` stored
-    keys are never updated (first arrival wins). With ``final`` there is one row per key, already
-    merged, that replaces the stored one. With ``log_extracts`` the log gets a row for each extract date, as if
+    keys are never updated (first arrival wins). With ``log_extracts`` the log gets a row for each extract date, as if
     each had been merged in turn, instead of one for the batch. Returns the batch's counts.
     """
     try:
@@ -110,8 +110,6 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
         old = stored_rows.join(extracts.select(key).distinct(), key, "left_semi") if stored_rows is not None else None
         if append_only:
             merged = insert_new(old, extracts, key, columns).withColumn("_action", F.lit("insert"))
-        elif final:
-            merged = replace_rows(old, extracts, key, columns)
         else:
             merged = merge_extracts(old, extracts, key, columns, version)
         merged = merged.persist()
@@ -140,6 +138,51 @@ def upsert_table(spark: SparkSession, extracts: DataFrame, table_path: str, log_
         raise
 
 
+def merge_received(spark: SparkSession, received: DataFrame, batch: Column, table_path: str, key: str, columns: list[str],
+                   partition: tuple[str, Column]) -> tuple[int, int]:
+    """Bring the keys of a batch up to date in a partitioned table, from all extract rows received so far; batch selects the new
+    ones. Returns how many rows were inserted and updated.
+
+    Most keys of a batch are new. They need only the batch itself; rows received before are looked up for the others
+    alone, so that the work follows the batch and not what is stored.
+    """
+    name, place = partition
+    rows = received.where(batch)
+    new_places = rows.select(key, place.alias(name)).distinct()
+    if not path_exists(spark, table_path):
+        add_places(new_places, table_path, key, name)
+        overwrite_partitions(spark, newest_versions(rows, key, columns).withColumn(name, place), table_path, [name])
+        return rows.select(key).distinct().count(), 0
+    # Both are written out: what is cached from the places or the table would be derived anew once these change.
+    work = fresh_path(spark, "merge_received")
+    known = _stored(spark, find_places(spark, table_path, rows, key, name), f"{work}/known")
+    blocks = [r[0] for r in rows.join(known, key, "left_semi").select("id_block").distinct().collect()]
+    stored = spark.read.parquet(table_path)
+    before = stored.where(in_partitions(name, [r[0] for r in known.select(name).distinct().collect()])).join(known, key, "left_semi")
+    again = newest_versions(received.where(F.col("id_block").isin(blocks)).join(known, key, "left_semi"), key, columns)
+    again = _stored(spark, replace_rows(before, again, key, columns).where("_action != 'keep'").withColumn(name, place), f"{work}/again")
+    counts = {r["_action"]: r["count"] for r in again.groupBy("_action").count().collect()}
+    first = rows.join(known, key, "left_anti")
+    inserted, updated = first.select(key).distinct().count() + counts.get("insert", 0), counts.get("update", 0)
+    if inserted + updated:
+        noted = known.select(F.col(key).alias("_key"), F.col(name).alias("_place"))
+        add_places(new_places.join(noted, (F.col(key) == F.col("_key")) & F.col(name).eqNullSafe(F.col("_place")), "left_anti"), table_path, key, name)
+        old = {r[0] for r in known.join(again.select(key), key, "left_semi").select(name).distinct().collect()}
+        moved = {r[0] for r in again.select(name).distinct().collect()}
+        may_gain = {r[0] for r in first.select(place.alias(name)).distinct().collect()}
+        stay = stored.where(in_partitions(name, [*{*old, *moved, *may_gain}])).join(again, key, "left_anti").select(*columns, name)
+        fresh = newest_versions(first, key, columns).withColumn(name, place)
+        emptied = _still_empty(fresh, name, _still_empty(stay, name, [partition_folder(name, t) for t in old - moved]))
+        overwrite_partitions(spark, stay.unionByName(fresh).unionByName(again.drop("_action")), table_path, [name], emptied)
+    _delete_own(spark, work)
+    return inserted, updated
+
+
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _replace_in_partitions(spark: SparkSession, stored: DataFrame | None, changed: DataFrame, places: DataFrame | None,
                            table_path: str, key: str, name: str, sort_by: list[str] | None) -> None:
     """Write changed rows into their partitions and take their old versions out of others."""
@@ -170,8 +213,6 @@ def _replace_unpartitioned(spark: SparkSession, df: DataFrame, table_path: str)
     """Replace a small current-state table: stage the new content, then overwrite."""
     import uuid
 
-    from tallyline.sources.writers import _delete_own
-
     staging = f"{table_path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators import runlog
 from tallyline.operators.snapshot_load import KEY, conform_snapshot, latest_upload_per_key
-from tallyline.operators.table_merge import upsert_table
-from tallyline.operators.version_merge import newest_versions
+from tallyline.operators.table_merge import merge_received
 from tallyline.schemas import SNAPSHOT_COLUMNS
+from tallyline.sources.tables import in_calendar
 from tallyline.sources.writers import overwrite_partitions, path_exists
 
 ID_BLOCK = 1_000_000
@@ -84,27 +84,28 @@ def upsert_stream(spark: SparkSession, landing_dir: str, table_path: str, log_pa
     """Start a stream that version-merges extracts into a table partitioned by month, (its column, the date it comes from).
 
     Which version wins depends on all extracts of a key, and files of one extract may come in
-    different micro-batches. So every batch is also appended to ``table_path``_extracts, and each key that it
-    touches is merged anew from all its rows there. Keys ascend, so ID_BLOCK keys to a folder keep that read short.
+    different micro-batches. So every batch is also appended to ``table_path``_extracts, and keys that came before
+    are merged anew from all their rows there. Keys ascend, so ID_BLOCK keys to a folder keep that read short.
     """
     schema = spark.read.parquet(landing_dir).schema
     reader = spark.readStream.schema(schema).option("basePath", landing_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
+    received_path = f"{table_path}_extracts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        last = batch.agg(F.max("dt")).first()[0]
+        rows = batch.where(F.col(key).isNotNull()).withColumn("batch", F.lit(batch_id).cast("long")).withColumn("id_block", F.floor(F.col(key) / ID_BLOCK))
+        last, rejected = batch.agg(in_calendar(F.max("dt")), F.count_if(F.col(key).isNull())).first()
         if last is None:
             return
-        block = F.floor(F.col(key) / ID_BLOCK)
-        rows = batch.where(F.col(key).isNotNull()).withColumn("id_block", block)
-        rows.write.mode("append").partitionBy("id_block").parquet(f"{table_path}_extracts")
-        blocks = [r[0] for r in rows.select("id_block").distinct().collect()]
-        received = spark.read.schema(rows.schema).parquet(f"{table_path}_extracts").where(F.col("id_block").isin(blocks)) \
-            .join(rows.select(key).distinct(), key, "left_semi")
-        upsert_table(spark, newest_versions(received, key, columns), table_path, log_path, key, columns, last, job,
-                     (month[0], F.date_format(month[1], "yyyy-MM")), final=True)
+        with runlog.failures_logged(spark, log_path, last, job, table_path):
+            rows.write.mode("append").option("compression", "zstd").partitionBy("id_block").parquet(received_path)
+            # Read back, a batch gives only the columns that a step needs.
+            received = spark.read.schema(rows.schema).parquet(received_path)
+            inserted, updated = merge_received(spark, received, F.col("batch") == batch_id, table_path, key, columns,
+                                               (month[0], F.date_format(month[1], "yyyy-MM")))
+            runlog.append(spark, log_path, [runlog.entry(last, job, table_path, "SUCCESS" if inserted + updated else "EMPTY", inserted, updated, rejected)])
 
     return (
         stream.writeStream.foreachBatch(merge)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators import runlog
 from tallyline.operators.table_merge import upsert_table
 from tallyline.operators.version_merge import newest_versions
 from tallyline.session import fresh_path
@@ -59,6 +60,24 @@ def test_trip_stream_ignores_how_files_fall_into_batches(spark, order):
     assert spark.read.parquet(f"{root}/trips").select(*COLUMNS).collect() == want
 
 
+def test_trip_stream_rewrites_only_what_a_batch_changes(spark):
+    """A second batch moves a trip from March to April, repeats one, adds one to May and has a row without an id."""
+    root = fresh_path(spark, "trip_changes")
+    days = [[(1, date(2026, 3, 1)), (2, date(2026, 2, 1)), (3, date(2026, 2, 2))], [(1, date(2026, 4, 1)), (2, date(2026, 2, 1)), (4, date(2026, 5, 1)), (None, None)]]
+    files = []
+    for n, rows in enumerate(days, 1):
+        at = datetime(2026, 6, 1)
+        spark.createDataFrame([(i, d, "x", at.replace(day=n) if i == 1 else at, date(2026, 6, n)) for i, d in rows], SCHEMA) \
+            .coalesce(1).write.mode("append").partitionBy("dt").parquet(f"{root}/landing")
+        upsert_trip_stream(spark, f"{root}/landing", f"{root}/trips", f"{root}/log", f"{root}/checkpoint", COLUMNS).awaitTermination()
+        files.append({f for f in spark.read.parquet(f"{root}/trips").inputFiles() if "2026-02" in f})
+    assert files[0] == files[1]
+    stored = spark.read.parquet(f"{root}/trips").select("trip_id", F.col("trip_month").cast("string"))
+    assert sorted(map(tuple, stored.collect())) == [(1, "2026-04"), (2, "2026-02"), (3, "2026-02"), (4, "2026-05")]
+    log = runlog.read(spark, f"{root}/log").orderBy("target_date").select("inserted_rows", "updated_rows", "rejected_rows")
+    assert list(map(tuple, log.collect())) == [(3, 0, 0), (1, 1, 1)]
+
+
 def test_large_partitions_are_written_by_several_tasks(spark):
     target = fresh_path(spark, "spread")
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
