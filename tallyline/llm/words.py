@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+HASH_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -81,11 +82,19 @@ class Texts:
 
     def hashes(self, lower: bool = True, second: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; with lower, A-Z count as a-z. second: another hash, independent of the first."""
-        up, down = _POWER_TABLE.reach(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         codes = _SECOND_CODES if second else _LOWER_CODES if lower else _CODES
-        np.cumsum(codes[self.data] * up[:-1], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        out = np.empty(len(self.starts), dtype=np.uint64)
+        low = 0
+        while low < len(out):  # a stretch of words at a time: the sums take 24 times the bytes that they cover
+            begin = self.starts[low]
+            high = max(low + 1, int(np.searchsorted(self.ends, begin + HASH_BYTES, side="right")))
+            starts, ends = self.starts[low:high] - begin, self.ends[low:high] - begin
+            up, down = _POWER_TABLE.reach(int(ends[-1]) + 1)
+            sums = np.zeros(len(up), dtype=np.uint64)
+            np.cumsum(codes[self.data[begin : begin + ends[-1]]] * up[:-1], out=sums[1:])
+            out[low:high] = mix((sums[ends] - sums[starts]) * down[starts])
+            low = high
+        return out
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> Texts:

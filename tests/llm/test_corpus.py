@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tallyline.llm import (
     personal_data,
     quality,
     sharding,
+    words,
 )
 from tallyline.session import fresh_path
 
@@ -125,6 +128,20 @@ def test_near_duplicates_equal_brute_force(spark):
         assert [r.component_id for r in sorted(got)] == want
 
 
+def test_hashing_words_takes_little_memory(monkeypatch):
+    """Sums cover a stretch of words at a time; a word has the same hash wherever a stretch begins."""
+    column = pa.array([" ".join(texts(400)), "", "one " + "long" * 50, None, "One"] * 20)
+    (part,) = words.slices(column, 1 << 30)
+    tracemalloc.start()
+    hashes = part.hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(part.data)
+    monkeypatch.setattr(words, "HASH_BYTES", 64)
+    assert (part.hashes() == hashes).all()
+    assert hashes[-1] == hashes[part.word_at[2]] and len(np.unique(hashes)) == len({w.lower() for t in column.to_pylist() for w in (t or "").split()})
+
+
 def test_benchmark_items_are_found_up_to_a_fifth_changed(spark):
     r = random.Random(2)
     items = [t.split()[: r.randrange(15, 60)] for t in texts(20, 9)]
