@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.shingles import SHINGLE_WORDS, MinHasher, set_batches, sketch_batches
-from tallyline.operators.identity import connected_components
+from tallyline.operators.identity import component_stars
 from tallyline.session import work_root
 from tallyline.sources.tables import read_table
 
@@ -164,11 +164,11 @@ def exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 def _bitmap(ids: DataFrame, slot: Column, bits: int) -> np.ndarray:
     """2^bits flags, one set for the slot of each id. Their size doesn't depend on the number of ids: the more
-    there are, the more other ids share a flag."""
+    there are, the more other ids share a flag. So they are fetched by one job, whatever the number of partitions."""
     flags = ids.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("flags"))
     out = np.zeros((max(1, (1 << bits) >> 15), 4096), dtype=np.uint8)
-    for row in flags.toLocalIterator():
+    for row in flags.collect():
         out[row["part"] - 1] = np.frombuffer(row["flags"], dtype=np.uint8)
     return out.ravel()
 
@@ -196,9 +196,8 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
 
 def _components(edges: DataFrame) -> DataFrame:
     """(id, root) of every node of some edges, which are worked out once."""
-    edges = edges.checkpoint()
-    nodes = edges.select(F.col("u").alias("company_code")).union(edges.select("v")).distinct()
-    return connected_components(nodes, edges).select(F.col("company_code").alias("id"), F.col("component_id").alias("root")).checkpoint()
+    stars = component_stars(edges)
+    return stars.select(F.col("v").alias("id"), F.col("u").alias("root")).union(stars.select("u", "u").distinct())
 
 
 def _joined_blocks(texts: DataFrame, blocked: DataFrame, linked: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ checkpointed so lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import days_between
@@ -50,53 +50,60 @@ def star_edges(df: DataFrame, keys: list[str]) -> DataFrame:
         F.col("company_code").alias("u"), F.col("_min").alias("v"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) \
-        .where(F.col("u") != F.col("v")).distinct()
+def _both_ends(first: Column, second: Column) -> Column:
+    """Two rows (u, v) from one, in a single pass over the edges."""
+    return F.inline(F.array(first, second))
+
+
+def _edge(u: str, v: str) -> Column:
+    return F.struct(F.col(u).alias("u"), F.col(v).alias("v"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star around its smallest vertex (edges stored smaller
     first): no vertex is the larger end of two edges, or both a larger and a smaller end. Such a
     graph is a fixed point of both star operations, so the rounds have converged."""
-    roles = edges.select(F.col("u").alias("n"), F.lit(1).alias("small"), F.lit(0).alias("big")).unionByName(
-        edges.select(F.col("v").alias("n"), F.lit(0).alias("small"), F.lit(1).alias("big")))
+    roles = edges.select(_both_ends(F.struct(F.col("u").alias("n"), F.lit(1).alias("small"), F.lit(0).alias("big")),
+                                    F.struct(F.col("v").alias("n"), F.lit(0).alias("small"), F.lit(1).alias("big"))))
     bad = roles.groupBy("n").agg(F.sum("small").alias("s"), F.sum("big").alias("b")) \
         .where((F.col("b") > 1) | ((F.col("b") >= 1) & (F.col("s") >= 1)))
     return bad.limit(1).count() == 0
 
 
+def _tied_to_lowest(edges: DataFrame) -> DataFrame:
+    """(u, v, low) for each edge, low being the smallest vertex among u and all that it has an edge to."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("u", "low"))
+    return edges.join(lowest, "u")
+
+
+def component_stars(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """The components of a graph as stars: (u, v) for each vertex v but the smallest of its component, which is u.
+
+    ``edges`` (``u``, ``v``) is worked out once. Raises if the rounds do not converge within ``max_rounds``.
+    """
+    work_root(edges.sparkSession)
+    e = edges.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")) \
+        .distinct().checkpoint(eager=True)
+    for _ in range(max_rounds):
+        if _is_star_forest(e):
+            return e
+        # Large star: every neighbour above u is re-attached to the smallest node around u.
+        large = _tied_to_lowest(e.select(_both_ends(_edge("u", "v"), _edge("v", "u")))).where(F.col("v") > F.col("u")) \
+            .select(F.col("v").alias("u"), F.col("low").alias("v"))
+        # Small star: u and its smaller neighbours, which are all that it has here, are attached to the smallest of them.
+        e = _tied_to_lowest(large).select(_both_ends(_edge("low", "v"), _edge("low", "u"))).where(F.col("u") != F.col("v")) \
+            .distinct().checkpoint(eager=True)
+    if _is_star_forest(e):
+        return e
+    raise RuntimeError(f"account linking did not converge within {max_rounds} rounds")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component id (the smallest vertex) of every vertex; ``edges`` has columns ``u``, ``v``.
 
     Raises if the rounds do not converge within ``max_rounds``.
     """
-    spark = vertices.sparkSession
-    work_root(spark)
-    e = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull())
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v")) \
-        .distinct().checkpoint(eager=True)
-    converged = _is_star_forest(e)
-    for _ in range(0 if converged else max_rounds):
-        # Large star: every neighbour above u is re-attached to the smallest node around u.
-        both = _both_ways(e)
-        m = both.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
-        large = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
-        # Small star: u and its smaller neighbours are attached to the smallest of them.
-        both = _both_ways(large)
-        low = both.where(F.col("v") <= F.col("u"))
-        m2 = low.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
-        small = low.join(m2, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).unionByName(
-            m2.select("u", F.col("_m").alias("v")))
-        e = small.where(F.col("u") != F.col("v")).select(
-            F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
-        if _is_star_forest(e):
-            converged = True
-            break
-    if not converged:
-        raise RuntimeError(f"account linking did not converge within {max_rounds} rounds")
-    # In a star forest each leaf has exactly one edge, to its component's smallest vertex.
-    parent = e.select(F.col("v").alias("_leaf"), F.col("u").alias("_root"))
+    parent = component_stars(edges, max_rounds).select(F.col("v").alias("_leaf"), F.col("u").alias("_root"))
     return vertices.join(parent, vertices["company_code"] == parent["_leaf"], "left").select(
         "company_code", F.coalesce(F.col("_root"), F.col("company_code")).alias("component_id"))
 

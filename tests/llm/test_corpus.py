@@ -128,6 +128,20 @@ def test_near_duplicates_equal_brute_force(spark):
         assert [r.component_id for r in sorted(got)] == want
 
 
+def test_flags_of_possible_duplicates_take_one_job(spark):
+    """However many partitions hold them."""
+    ids = spark.range(20_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("flags", "")
+    try:
+        flags = near_duplicates._bitmap(ids, F.col("id") * 50, 20)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert np.flatnonzero(np.unpackbits(flags, bitorder="little")).tolist() == list(range(0, 1_000_000, 50))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("flags")) <= 2  # the shuffle and its result
+
+
 def test_hashing_words_takes_little_memory(monkeypatch):
     """Sums cover a stretch of words at a time; a word has the same hash wherever a stretch begins."""
     column = pa.array([" ".join(texts(400)), "", "one " + "long" * 50, None, "One"] * 20)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.operators import runlog
-from tallyline.operators.identity import connected_components
+from tallyline.operators.identity import component_stars, connected_components
 from tallyline.operators.key_places import find_places, in_partitions
 from tallyline.operators.snapshot_load import load_snapshots, snapshot_table
 from tallyline.operators.table_merge import merge_extracts, upsert_table
@@ -164,6 +164,22 @@ def test_components_match_closure_on_random_graphs(spark):
         assert got == _closure(nodes, edges)
 
 
+def test_a_round_of_linking_reads_each_edge_once_a_step(spark):
+    """A chain that takes a few rounds; every step runs a task for each partition of the edges, not two."""
+    chain = spark.range(0, 40, 1, 16).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("linking", "")
+    try:
+        stars = component_stars(chain)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, stars.collect())) == [(0, n) for n in range(1, 41)]
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("linking") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 16
+
+
 def test_company_day_partition_is_replaced(spark, data_dir):
     """Writing one date twice leaves one copy, equal to that date's rows of the full table."""
     from tallyline.plans.loads import company_daily_rows, write_company_day
