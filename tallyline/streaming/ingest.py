@@ -21,6 +21,7 @@ from tallyline.sources.tables import in_calendar
 from tallyline.sources.writers import overwrite_partitions, path_exists
 
 ID_BLOCK = 1_000_000
+SPARSE_BLOCK = 100_000
 
 
 def merge_snapshot_batch(spark: SparkSession, batch: DataFrame, table_path: str, log_path: str) -> None:
@@ -86,6 +87,8 @@ def upsert_stream(spark: SparkSession, landing_dir: str, table_path: str, log_pa
     Which version wins depends on all extracts of a key, and files of one extract may come in
     different micro-batches. So every batch is also appended to ``table_path``_extracts, and keys that came before
     are merged anew from all their rows there. Keys ascend, so ID_BLOCK keys to a folder keep that read short.
+    Where keys lie far apart, a batch brings fewer than SPARSE_BLOCK rows to a folder. These are gathered first, since each
+    task would otherwise write a small file of its own to every folder.
     """
     schema = spark.read.parquet(landing_dir).schema
     reader = spark.readStream.schema(schema).option("basePath", landing_dir)
@@ -96,9 +99,12 @@ def upsert_stream(spark: SparkSession, landing_dir: str, table_path: str, log_pa
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(key).isNotNull()).withColumn("batch", F.lit(batch_id).cast("long")).withColumn("id_block", F.floor(F.col(key) / ID_BLOCK))
-        last, rejected = batch.agg(in_calendar(F.max("dt")), F.count_if(F.col(key).isNull())).first()
+        last, rejected, received_rows, blocks = batch.agg(
+            in_calendar(F.max("dt")), F.count_if(F.col(key).isNull()), F.count(key), F.count_distinct(F.floor(F.col(key) / ID_BLOCK))).first()
         if last is None:
             return
+        if received_rows < SPARSE_BLOCK * blocks:
+            rows = rows.hint("rebalance", "id_block")
         with runlog.failures_logged(spark, log_path, last, job, table_path):
             rows.write.mode("append").option("compression", "zstd").partitionBy("id_block").parquet(received_path)
             # Read back, a batch gives only the columns that a step needs.

@@ -78,6 +78,16 @@ def test_trip_stream_rewrites_only_what_a_batch_changes(spark):
     assert list(map(tuple, log.collect())) == [(3, 0, 0), (1, 1, 1)]
 
 
+def test_stream_keeps_one_file_for_each_range_of_ids_that_lie_far_apart(spark):
+    root = fresh_path(spark, "sparse_ids")
+    rows = spark.range(40, numPartitions=4).select((F.col("id") % 5 * 1_000_000_000 + F.col("id")).alias("trip_id"), F.lit(date(2026, 3, 1)).alias("trip_date"),
+                                                   F.lit("x").alias("note"), F.lit("2026-05-01").cast("timestamp_ntz").alias("updated_at"), F.lit(date(2026, 5, 2)).alias("dt"))
+    rows.write.partitionBy("dt").parquet(f"{root}/landing")
+    upsert_trip_stream(spark, f"{root}/landing", f"{root}/trips", f"{root}/log", f"{root}/checkpoint", COLUMNS).awaitTermination()
+    received = spark.read.parquet(f"{root}/trips_extracts")
+    assert len(received.inputFiles()) == 5 and received.count() == 40 and spark.read.parquet(f"{root}/trips").count() == 40
+
+
 def test_large_partitions_are_written_by_several_tasks(spark):
     target = fresh_path(spark, "spread")
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
